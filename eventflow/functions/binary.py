@@ -75,27 +75,28 @@ def le_float(data: Column, pos) -> Column:
     return F.when(sign == 1, -magnitude).otherwise(magnitude).cast("float")
 
 
-def varint(data: Column, pos, max_bytes: int) -> tuple[Column, Column]:
-    """Unsigned LEB128 varint at ``pos``: (value, number of bytes).
+def varint_struct(data: Column, pos, max_bytes: int) -> Column:
+    """Unsigned LEB128 varint at ``pos`` as ``struct<v: bigint, n: int>``
+    (value and byte count); NULL when the bytes run out or the varint is
+    longer than ``max_bytes`` (5 for Avro ``int``, 10 for ``long``)."""
+    def step(acc, i):
+        b = byte_at(data, _lit(pos) + i)
+        grown = F.struct(
+            (acc["v"] + F.call_function("shiftleft", b.bitwiseAND(F.lit(0x7F)).cast("bigint"), i * 7)).alias("v"),
+            (acc["n"] + 1).alias("n"),
+            (b < 128).alias("done"))
+        return F.when(acc["done"], acc).otherwise(grown)
+
+    init = F.struct(F.lit(0).cast("bigint").alias("v"), F.lit(0).alias("n"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(max_bytes - 1)), init, step,
+                       lambda acc: F.when(F.coalesce(acc["done"], F.lit(False)),
+                                          F.struct(acc["v"].alias("v"), acc["n"].alias("n"))))
 
-    Both are NULL when the bytes run out or the varint is longer than
-    ``max_bytes`` (5 for Avro ``int``, 10 for ``long``).
-    """
-    raw = [byte_at(data, _lit(pos) + F.lit(i)) for i in range(max_bytes)]
-    length = None
-    for i in reversed(range(max_bytes)):
-        inner = F.when(raw[i] < 128, F.lit(i + 1))
-        length = inner if length is None else inner.otherwise(length)
-    # Stop at the first byte without the continuation bit.
-    length = F.when(raw[0].isNull(), F.lit(None).cast("int")).otherwise(length)
-    cases = None
-    for n in range(1, max_bytes + 1):
-        total = None
-        for i in range(n):
-            part = F.shiftleft(raw[i].bitwiseAND(F.lit(0x7F)).cast("bigint"), 7 * i)
-            total = part if total is None else total + part
-        cases = F.when(length == n, total) if cases is None else cases.when(length == n, total)
-    return cases, length
+
+def varint(data: Column, pos, max_bytes: int) -> tuple[Column, Column]:
+    """(value, byte count) of the varint at ``pos``; see :func:`varint_struct`."""
+    s = varint_struct(data, pos, max_bytes)
+    return s["v"], s["n"]
 
 
 def zigzag_decode(n: Column) -> Column:
@@ -112,11 +113,9 @@ def zigzag_encode(n: Column) -> Column:
 def varint_bytes(n: Column, max_bytes: int = 10) -> Column:
     """LEB128 bytes of a non-negative value as BINARY."""
     n = n.cast("bigint")
-    count = None
-    for i in reversed(range(1, max_bytes)):
-        step = F.when(F.shiftrightunsigned(n, 7 * i) > 0, F.lit(i + 1))
-        count = step if count is None else step.otherwise(count)
-    count = count.otherwise(F.lit(1))
+    count = F.lit(1)
+    for i in range(1, max_bytes):
+        count = F.when(F.shiftrightunsigned(n, 7 * i) > 0, F.lit(i + 1)).otherwise(count)
     pieces = []
     for i in range(max_bytes):
         low = F.shiftrightunsigned(n, 7 * i).bitwiseAND(F.lit(0x7F))

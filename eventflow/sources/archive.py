@@ -11,6 +11,7 @@ and the source returns the same envelope columns.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +82,22 @@ def read_topic_stream(spark: SparkSession, folder: str, table: str, *,
     reader = spark.readStream
     if fmt == "kafka":
         return reader.format("kafka").options(**(options or {})).load()
-    schema = spark.read.parquet(table_path(folder, table)).schema
-    reader = reader.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    path = table_path(folder, table)
+    schema = spark.read.parquet(path).schema
+    reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.parquet(folder)
+    if _is_single_file(path):
+        # A one-file table: watch its folder, admitting only that file name.
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_single_file(path: str) -> bool:
+    local = path.replace("file:", "")
+    return ("://" not in path or path.startswith("file:")) and os.path.isfile(local)
 
 
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
