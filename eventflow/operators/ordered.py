@@ -110,3 +110,43 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
                     F.timestamp_micros(F.col("_lo")).alias("session_start"),
                     F.timestamp_micros(F.col("_hi")).alias("session_end"),
                     F.col("events").cast("bigint")))
+
+
+def change_runs(df: DataFrame, key: str, ts: str, tiebreak: str, values: Sequence[str], *,
+                bucket_seconds: int = 24 * 3600) -> DataFrame:
+    """Number the runs of unchanged ``values`` per key in (ts, tiebreak) order.
+
+    A new run starts at a key's first row and wherever ``values`` differ from
+    the previous row's (NULL equals NULL).  Adds ``run`` (1-based) to every
+    row.  Rows are cut into time buckets; inside a bucket a window compares
+    neighbours, and one summary row per bucket carries the last values and
+    the number of runs started into the next bucket, so a key with a huge
+    history is still processed by many tasks.
+    """
+    values = list(values)
+    rows = df.withColumn("_b", _bucket(F.unix_micros(F.col(ts)), bucket_seconds * 1_000_000))
+    w = Window.partitionBy(key, "_b").orderBy(ts, tiebreak)
+    packed = F.struct(*[F.col(v) for v in values])
+    prev = F.lag(packed).over(w)
+    rows = rows.withColumn("_vals", packed).withColumn("_prev", prev)
+    inner_change = F.col("_prev").isNotNull() & ~F.col("_vals").eqNullSafe(F.col("_prev"))
+    rows = rows.withColumn("_inner", inner_change.cast("int"))
+    order = F.struct(F.col(ts), F.col(tiebreak))
+    summary = rows.groupBy(key, "_b").agg(
+        F.min_by(F.col("_vals"), order).alias("_first"),
+        F.max_by(F.col("_vals"), order).alias("_last"),
+        F.sum("_inner").alias("_inner_runs"))
+    bw = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last").over(bw)
+    summary = summary.withColumn(
+        "_first_starts", (prev_last.isNull() | ~F.col("_first").eqNullSafe(prev_last)).cast("int"))
+    summary = summary.withColumn("_starts", F.col("_first_starts") + F.col("_inner_runs"))
+    summary = summary.withColumn(
+        "_before", F.coalesce(F.sum("_starts").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    rows = rows.join(summary.select(key, "_b", "_first_starts", "_before"), [key, "_b"])
+    is_first = F.col("_prev").isNull()
+    start = F.when(is_first, F.col("_first_starts")).otherwise(F.col("_inner"))
+    rows = rows.withColumn("_start", start)
+    running = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("run", (F.col("_before") + running).cast("int"))
+            .drop("_b", "_vals", "_prev", "_inner", "_first_starts", "_before", "_start"))

@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 
 
 def merge_latest(rows: DataFrame, keys: list[str], order: list[str], values: list[str],
-                 counts: dict[str, str] | None = None) -> DataFrame:
+                 counts: dict[str, str] | None = None, mins: list[str] | None = None) -> DataFrame:
     """Per key: the ``values`` of the row with the greatest ``order`` tuple, plus
-    sums of the ``counts`` columns (``{output: input}``).  ``order`` columns are
-    returned too so results can be merged again."""
+    sums of the ``counts`` columns (``{output: input}``) and least values of the
+    ``mins`` columns.  ``order`` columns are returned too so results can be
+    merged again."""
     counts = counts or {}
+    mins = mins or []
     packed = F.struct(*[F.col(c) for c in order + [v for v in values if v not in order]])
     aggs = [F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("_latest")]
     aggs += [F.sum(src).alias(out) for out, src in counts.items()]
+    aggs += [F.min(c).alias(c) for c in mins]
     merged = rows.groupBy(*keys).agg(*aggs)
     cols = list(dict.fromkeys(order + values))
     return merged.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols],
-                         *[F.col(out).cast("bigint").alias(out) for out in counts])
+                         *[F.col(out).cast("bigint").alias(out) for out in counts], *mins)
 
 
 def _versions(path: str) -> list[int]:
@@ -51,7 +54,8 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-           order: list[str], values: list[str], count_col: str | None = None) -> DataFrame:
+           order: list[str], values: list[str], count_col: str | None = None,
+           mins: list[str] | None = None) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path`` and return the new version.
 
     ``updates`` rows are single events; the table's rows carry their running
@@ -60,11 +64,12 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     if count_col:
         updates = updates.withColumn(count_col, F.lit(1).cast("bigint"))
     current = read_current(spark, path)
-    cols = list(dict.fromkeys(keys + order + values + ([count_col] if count_col else [])))
+    mins = mins or []
+    cols = list(dict.fromkeys(keys + order + values + ([count_col] if count_col else []) + mins))
     rows = updates.select(*cols)
     if current is not None:
         rows = current.select(*cols).unionByName(rows)
-    merged = merge_latest(rows, keys, order, values, {count_col: count_col} if count_col else None)
+    merged = merge_latest(rows, keys, order, values, {count_col: count_col} if count_col else None, mins)
     versions = _versions(path)
     nxt = (versions[-1] + 1) if versions else 0
     merged.write.mode("overwrite").parquet(f"{path}/version={nxt}")
