@@ -235,3 +235,12 @@ def payment_anomaly_model(spark: SparkSession, folder: str, min_history: int = 5
     score = F.greatest(z("la", "mu_a", "sd_a"), z("li", "mu_i", "sd_i"))
     return scored.select(*RECORD_ID, "userId", "totalAmount", "nbOfItems", score.alias("anomaly_score"),
                          (score > 3.0).alias("is_anomaly"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+PAYMENT_RETRY_COPIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM payment_records WHERE key IS NOT NULL)
+SELECT decode(key) AS transaction_id, count(*) AS copies, count(DISTINCT {'v': value}) AS distinct_values,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM r GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -269,3 +269,38 @@ def state_amount_forecast(spark: SparkSession, folder: str, history_days: int =
         (F.lit(dt.datetime.combine(next_day, dt.time(), dt.timezone.utc)) + F.make_interval(hours=F.col("hod"))).alias("forecast_hour"),
         (F.col("mean_orders") * trend).alias("orders_forecast"),
         (F.col("mean_amount") * trend).alias("amount_forecast"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+_DISTINCT_STATE_RECORDS = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM state_amounts'
+
+ORDERS_PER_STATE_SQL = """
+WITH r AS (""" + _DISTINCT_STATE_RECORDS + """)
+SELECT decode(key) AS state, count(*) AS records
+FROM r WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY 1
+"""
+
+STATE_KEY_QUALITY_SQL = """
+WITH r AS (""" + _DISTINCT_STATE_RECORDS + """),
+k AS (SELECT decode(key) AS raw_key, count(*) AS records FROM r GROUP BY 1)
+SELECT raw_key, records,
+       CASE WHEN upper(trim(raw_key)) IN (""" + ", ".join(f"'{s}'" for s in US_STATES) + """)
+            THEN upper(trim(raw_key)) END AS canonical,
+       coalesce(raw_key = upper(trim(raw_key)) AND upper(trim(raw_key)) IN (""" + ", ".join(f"'{s}'" for s in US_STATES) + """), false) AS exact_match
+FROM k
+"""
+
+COMPACT_STATE_TOPIC_SQL = """
+WITH r AS (""" + _DISTINCT_STATE_RECORDS + """ WHERE key IS NOT NULL),
+l AS (SELECT key, value, "partition", "offset",
+             row_number() OVER (PARTITION BY key, "partition" ORDER BY "offset" DESC) AS rn FROM r)
+SELECT key, value, "partition", "offset" FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+REPLAY_FROM_TIME_SQL = """
+WITH r AS (""" + _DISTINCT_STATE_RECORDS + """),
+s AS (SELECT "partition", min("offset") AS start_offset FROM r
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY "partition")
+SELECT r."partition", r."offset", r.key, r.value, r."timestamp"
+FROM r JOIN s ON r."partition" = s."partition" WHERE r."offset" >= s.start_offset
+"""

@@ -86,3 +86,53 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
             .select("group_id", "topic", "partition", "committed_offset", "committed_at", "end_offset",
                     (F.col("end_offset") - F.col("committed_offset")).alias("lag"),
                     F.coalesce(F.col("behind"), F.lit(0)).cast("bigint").alias("behind")))
+
+
+# Reference SQL (DuckDB dialect) over the archive tables registered as views.
+_ALL_ARCHIVES = """(SELECT key, value, topic, "partition", "offset", "timestamp" FROM state_amounts
+   UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp" FROM change_records
+   UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp" FROM payment_records
+   UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp" FROM text_records)"""
+
+TOPIC_PARTITION_STATS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM """ + _ALL_ARCHIVES + """ a)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes
+FROM r GROUP BY topic, "partition"
+"""
+
+ARCHIVE_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT {'k': key, 'v': value, 't': "timestamp"}) = 1 AS same_content
+FROM """ + _ALL_ARCHIVES + """ a
+GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM """ + _ALL_ARCHIVES + """ a),
+l AS (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM l WHERE nxt > "offset" + 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM subscriber_offsets),
+c AS (SELECT group_id, topic, "partition", committed_offset, committed_at FROM ranked WHERE rn = 1),
+r AS (SELECT DISTINCT topic, "partition", "offset" FROM """ + _ALL_ARCHIVES + """ a),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r GROUP BY topic, "partition"),
+b AS (SELECT c.group_id, c.topic, c."partition", count(r."offset") AS behind
+      FROM c LEFT JOIN r ON r.topic = c.topic AND r."partition" = c."partition"
+                          AND r."offset" >= c.committed_offset
+      GROUP BY c.group_id, c.topic, c."partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.committed_at, e.end_offset,
+       e.end_offset - c.committed_offset AS lag, b.behind
+FROM c LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
+JOIN b ON b.group_id = c.group_id AND b.topic = c.topic AND b."partition" = c."partition"
+"""

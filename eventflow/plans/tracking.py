@@ -169,3 +169,39 @@ def tracking_user_history(spark: SparkSession, folder: str) -> DataFrame:
     return (versions.join(following, ["userId", "version"], "left")
             .select("userId", F.col("version").cast("int"), "valid_from", "valid_to", "username",
                     "dateOfBirth", "events"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+_DISTINCT_EVENTS = "SELECT DISTINCT ON (event_id) * FROM tracking_events"
+
+TRACKING_DAILY_ACTIVE_USERS_SQL = """
+WITH e AS (""" + _DISTINCT_EVENTS + """)
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS events,
+       count(DISTINCT internalUser.userId) AS users
+FROM e GROUP BY 1
+"""
+
+TRACKING_CONTRACT_REJECTS_SQL = """
+WITH e AS (""" + _DISTINCT_EVENTS + """),
+c AS (SELECT event_id, CASE
+        WHEN internalUser IS NULL OR internalUser.userId IS NULL OR internalUser.username IS NULL
+             OR internalUser.dateOfBirth IS NULL THEN 'missing_user_field'
+        WHEN internalProduct IS NULL THEN 'missing_product'
+        WHEN NOT coalesce(internalProduct.color IN ('GREEN', 'BLUE', 'PURPLE'), false) THEN 'bad_color'
+        WHEN NOT coalesce(internalProduct.productType IN ('TSHIRT', 'DESIGN'), false) THEN 'bad_product_type'
+        WHEN NOT coalesce(internalProduct.designType IN ('NONE', 'SUITCASE', 'CAR', 'WARNING'), false)
+             THEN 'bad_design_type'
+      END AS reason FROM e)
+SELECT event_id, reason FROM c WHERE reason IS NOT NULL
+"""
+
+TRACKING_USER_PROFILES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, created_at, internalUser.userId AS userId,
+                  internalUser.username AS username, internalUser.dateOfBirth AS dateOfBirth
+           FROM tracking_events),
+r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY created_at DESC, event_id DESC) AS rn,
+             min(created_at) OVER (PARTITION BY userId) AS first_seen,
+             count(*) OVER (PARTITION BY userId) AS events
+      FROM e WHERE userId IS NOT NULL)
+SELECT userId, username, dateOfBirth, created_at AS updated_at, first_seen, events FROM r WHERE rn = 1
+"""
