@@ -10,7 +10,7 @@ from eventflow.operators import changes as C
 from eventflow.operators.graph import components, star_edges
 from eventflow.operators.ordered import sessions
 from eventflow.operators.sketches import distinct_estimate, rank_quantiles
-from eventflow.session import configure, run_folder
+from eventflow.session import configure, materialize, run_folder
 from eventflow.sinks.documents import read_store, upsert_documents
 from eventflow.sinks.tables import upsert
 from eventflow.sinks.topics import quarantine
@@ -27,9 +27,19 @@ def change_view(spark: SparkSession, folder: str) -> DataFrame:
     return C.change_view(records(spark, folder, CHANGE_TOPIC, ["value", "timestamp"]))
 
 
+TYPED = [*C.FLAT_COLUMNS, "label", "reject_reason", "loose_wiki", "minor", "comment", "server_name"]
+
+
+def typed_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct change record parsed once into typed columns, labels and
+    reasons, stored so that later filters read values instead of re-parsing."""
+    view = change_view(spark, folder)
+    return materialize(view.select(*TYPED, F.col("doc").isNotNull().alias("is_object")))
+
+
 def changes(spark: SparkSession, folder: str) -> DataFrame:
     """The typed change table (records that are exactly one JSON object)."""
-    return C.flatten(change_view(spark, folder))
+    return typed_view(spark, folder).where(F.col("is_object")).select(*C.FLAT_COLUMNS)
 
 
 def classify_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,16 +49,15 @@ def classify_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed change table and quarantine non-object records."""
-    view = change_view(spark, folder)
     out = run_folder(spark, "flatten_changes")
-    C.flatten(view).write.mode("overwrite").parquet(f"{out}/changes")
-    quarantine(C.not_objects(view), f"{out}/quarantine")
+    changes(spark, folder).write.mode("overwrite").parquet(f"{out}/changes")
+    quarantine(C.not_objects(change_view(spark, folder)), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/changes")
 
 
 def bot_share_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
     """Per wiki: bot and non-bot changes and the bot share."""
-    v = change_view(spark, folder).where(F.col("label").isin(C.BOT, C.NON_BOT) & F.col("loose_wiki").isNotNull())
+    v = typed_view(spark, folder).where(F.col("label").isin(C.BOT, C.NON_BOT) & F.col("loose_wiki").isNotNull())
     agg = v.groupBy(F.col("loose_wiki").alias("wiki")).agg(
         F.sum(F.when(F.col("label") == C.BOT, 1).otherwise(0)).cast("bigint").alias("bot_changes"),
         F.sum(F.when(F.col("label") == C.NON_BOT, 1).otherwise(0)).cast("bigint").alias("non_bot_changes"))
@@ -129,7 +138,7 @@ def page_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
 
 def editor_bot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose changes carry both bot and non-bot labels."""
-    v = change_view(spark, folder).where(F.col("user").isNotNull() & F.col("label").isin(C.BOT, C.NON_BOT))
+    v = typed_view(spark, folder).where(F.col("user").isNotNull() & F.col("label").isin(C.BOT, C.NON_BOT))
     agg = v.groupBy("user").agg(
         F.sum(F.when(F.col("label") == C.BOT, 1).otherwise(0)).cast("bigint").alias("bot_changes"),
         F.sum(F.when(F.col("label") == C.NON_BOT, 1).otherwise(0)).cast("bigint").alias("non_bot_changes"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.joins import join_lookup
 from eventflow.operators.weather import parse_responses
-from eventflow.session import configure, run_folder, table_path
+from eventflow.session import configure, materialize, run_folder, table_path
 from eventflow.sinks.tables import upsert
 from eventflow.sinks.topics import quarantine
 
@@ -22,7 +22,9 @@ def polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_responses(polls(spark, folder))
+    """Every poll parsed once into typed columns (stored, so that filters on
+    the outcome do not re-run the parse)."""
+    return materialize(parse_responses(polls(spark, folder)))
 
 
 def accepted(spark: SparkSession, folder: str) -> DataFrame:

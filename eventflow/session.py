@@ -84,3 +84,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, table: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return f"{folder.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the
+    stored copy.
+
+    Used after expensive row-wise parsing: later filters on parsed columns
+    then read stored values instead of being pushed below the parse, where
+    they would repeat it once per referenced field.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
