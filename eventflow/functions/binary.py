@@ -75,30 +75,6 @@ def le_float(data: Column, pos) -> Column:
     return F.when(sign == 1, -magnitude).otherwise(magnitude).cast("float")
 
 
-def varint_struct(data: Column, pos, max_bytes: int) -> Column:
-    """Unsigned LEB128 varint at ``pos`` as ``struct<v: bigint, n: int>``
-    (value and byte count); NULL when the bytes run out or the varint is
-    longer than ``max_bytes`` (5 for Avro ``int``, 10 for ``long``)."""
-    def step(acc, i):
-        b = byte_at(data, _lit(pos) + i)
-        grown = F.struct(
-            (acc["v"] + F.call_function("shiftleft", b.bitwiseAND(F.lit(0x7F)).cast("bigint"), i * 7)).alias("v"),
-            (acc["n"] + 1).alias("n"),
-            (b < 128).alias("done"))
-        return F.when(acc["done"], acc).otherwise(grown)
-
-    init = F.struct(F.lit(0).cast("bigint").alias("v"), F.lit(0).alias("n"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(max_bytes - 1)), init, step,
-                       lambda acc: F.when(F.coalesce(acc["done"], F.lit(False)),
-                                          F.struct(acc["v"].alias("v"), acc["n"].alias("n"))))
-
-
-def varint(data: Column, pos, max_bytes: int) -> tuple[Column, Column]:
-    """(value, byte count) of the varint at ``pos``; see :func:`varint_struct`."""
-    s = varint_struct(data, pos, max_bytes)
-    return s["v"], s["n"]
-
-
 def zigzag_decode(n: Column) -> Column:
     """Avro zigzag: 0, 1, 2, 3 -> 0, -1, 1, -2."""
     return F.shiftright(n, 1).bitwiseXOR(-(n.bitwiseAND(F.lit(1))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.joins import join_lookup
 from eventflow.operators.ordered import value_gaps
 from eventflow.session import configure, run_folder, table_path
-from eventflow.sources.archive import ARCHIVE_TABLES, RECORD_ID, all_archives, distinct_records, write_archive
+from eventflow.sources.archive import ARCHIVE_TABLES, RECORD_ID, all_archives, dedupe_archive, distinct_records
 
 
 def topic_partition_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +47,7 @@ def archive_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     out = run_folder(spark, "archive_duplicates")
     for table in ARCHIVE_TABLES:
-        write_archive(distinct_records(spark.read.parquet(table_path(folder, table))),
-                      f"{out}/{table}", mode="overwrite")
+        dedupe_archive(spark, folder, table, f"{out}/{table}")
     rows = all_archives(spark, folder, ["key", "value", "timestamp"]).select(
         *RECORD_ID,
         F.xxhash64(F.col("key").isNull(), "key", F.col("value").isNull(), "value", "timestamp").alias("h1"),

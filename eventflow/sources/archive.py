@@ -116,7 +116,3 @@ def dedupe_archive(spark: SparkSession, folder: str, table: str, out_path: str)
     write_archive(records(spark, folder, table), out_path, mode="overwrite")
     return spark.read.parquet(out_path)
 
-
-def utc_timestamp(col="timestamp"):
-    """The record timestamp as a TIMESTAMP column."""
-    return F.col(col).cast("timestamp")
