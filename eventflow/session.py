@@ -8,7 +8,6 @@ as in a local test session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,8 +75,9 @@ def scratch_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the scratch root."""
     path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
     return path
 
 

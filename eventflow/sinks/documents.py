@@ -9,12 +9,12 @@ after a crash between write and commit) leaves the store unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from eventflow import fs
+
 STORE_SCHEMA = StructType([
     StructField("id", StringType()),
     StructField("source", StringType()),
@@ -24,14 +24,9 @@ STORE_SCHEMA = StructType([
 ])
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "")
-    return os.path.exists(os.path.join(local, "_SUCCESS")) if "://" not in path or path.startswith("file:") else True
-
-
 def ensure_store(spark: SparkSession, path: str) -> None:
     """Create the store (an empty partitioned table) when it is absent."""
-    if not _exists(path):
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
         (spark.createDataFrame([], STORE_SCHEMA).write.mode("append")
          .partitionBy("topic", "partition").parquet(path))
 

@@ -9,12 +9,13 @@ leaves the previous version intact.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow import fs
+
 
 def merge_latest(rows: DataFrame, keys: list[str], order: list[str], values: list[str],
                  counts: dict[str, str] | None = None, mins: list[str] | None = None) -> DataFrame:
@@ -34,20 +35,18 @@ def merge_latest(rows: DataFrame, keys: list[str], order: list[str], values: lis
                          *[F.col(out).cast("bigint").alias(out) for out in counts], *mins)
 
 
-def _versions(path: str) -> list[int]:
-    local = path.replace("file:", "")
-    if not os.path.isdir(local):
-        return []
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete versions of a table (those whose write finished)."""
     found = []
-    for name in os.listdir(local):
+    for name in fs.list_names(spark, path):
         m = re.fullmatch(r"version=(\d+)", name)
-        if m and os.path.exists(os.path.join(local, name, "_SUCCESS")):
+        if m and fs.exists(spark, f"{path}/{name}/_SUCCESS"):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         return None
     return spark.read.parquet(f"{path}/version={versions[-1]}")
@@ -70,7 +69,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     if current is not None:
         rows = current.select(*cols).unionByName(rows)
     merged = merge_latest(rows, keys, order, values, {count_col: count_col} if count_col else None, mins)
-    versions = _versions(path)
+    versions = _versions(spark, path)
     nxt = (versions[-1] + 1) if versions else 0
     merged.write.mode("overwrite").parquet(f"{path}/version={nxt}")
     return spark.read.parquet(f"{path}/version={nxt}")

@@ -11,12 +11,12 @@ and the source returns the same envelope columns.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow import fs
 from eventflow.session import configure, table_path
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -89,17 +89,12 @@ def read_topic_stream(spark: SparkSession, folder: str, table: str, *,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    if _is_single_file(path):
+    if fs.is_file(spark, path):
         # A one-file table: watch its folder, admitting only that file name.
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
-def _is_single_file(path: str) -> bool:
-    local = path.replace("file:", "")
-    return ("://" not in path or path.startswith("file:")) and os.path.isfile(local)
-
-
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to an archive (Parquet) in the envelope layout.
 
