@@ -13,8 +13,8 @@ from eventflow.operators.joins import join_lookup
 from eventflow.operators.ordered import running_index
 from eventflow.operators.sketches import rank_quantiles
 from eventflow.plans.topics import latest_commits
-from eventflow.session import configure, run_folder, table_path
-from eventflow.sources.archive import RECORD_ID, read_topic_stream, records
+from eventflow.session import configure, materialize, run_folder, table_path
+from eventflow.sources.archive import RECORD_ID, read_archive, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 
 STATE_TOPIC = "state_amounts"
@@ -152,8 +152,9 @@ def replay_from_time(spark: SparkSession, folder: str,
     configure(spark)
     r = records(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])
     ts = F.col("timestamp").cast("timestamp")
-    starts = (r.where(ts >= F.lit(start)).groupBy("partition")
-              .agg(F.min("offset").alias("start_offset")))
+    # Copies do not change a minimum, so the start offsets skip de-duplication.
+    starts = (read_archive(spark, folder, STATE_TOPIC, ["timestamp"]).where(ts >= F.lit(start))
+              .groupBy("partition").agg(F.min("offset").alias("start_offset")))
     return (join_lookup(r, starts, ["partition"])
             .where(F.col("offset") >= F.col("start_offset"))
             .select("partition", "offset", "key", "value", ts.alias("timestamp")))
@@ -245,8 +246,8 @@ def state_amount_forecast(spark: SparkSession, folder: str, history_days: int =
     It is learnt from hourly aggregates only and saved as a table.
     """
     v = valid_orders(decoded(spark, folder)).withColumn("ts", F.col("timestamp").cast("timestamp"))
-    hourly = v.groupBy("state", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
+    hourly = materialize(v.groupBy("state", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
     last_day = hourly.agg(F.max(F.to_date("hour")).alias("d")).first()["d"]  # one aggregate row
     if last_day is None:
         return spark.createDataFrame([], "state string, forecast_hour timestamp, orders_forecast double, amount_forecast double")

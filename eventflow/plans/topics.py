@@ -75,7 +75,9 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     commits = latest_commits(spark.read.parquet(table_path(folder, "subscriber_offsets")))
     offsets = distinct_records(all_archives(spark, folder, []))
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    # Copies do not change a maximum, so the partition ends skip de-duplication.
+    ends = all_archives(spark, folder, []).groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end_offset"))
     positions = commits.select("group_id", "topic", "partition", "committed_offset")
     behind = (join_lookup(offsets, positions, ["topic", "partition"])
               .where(F.col("offset") >= F.col("committed_offset"))
