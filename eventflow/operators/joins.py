@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.session import materialize
+
 # Lookups up to this many rows are shipped to every task; larger ones take a
 # shuffled join.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -14,11 +16,13 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with a lookup table that is usually small.
 
-    The lookup is counted first; it is broadcast only when it has at most
-    ``max_rows`` rows, otherwise Spark plans a shuffled join (with adaptive
-    skew handling).  Lookups here are per-partition or per-group metadata
-    (offsets, positions), whose size follows the topic layout, not the data.
+    The lookup is computed once into the checkpoint folder and counted; it is
+    broadcast only when it has at most ``max_rows`` rows, otherwise Spark plans
+    a shuffled join (with adaptive skew handling).  Lookups here are
+    per-partition or per-group metadata (offsets, positions), whose size
+    follows the topic layout, not the data.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
+    stored = materialize(small)
+    n = stored.count()
+    side = F.broadcast(stored) if n <= max_rows else stored
     return big.join(side, on, how)
