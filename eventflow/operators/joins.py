@@ -9,7 +9,7 @@ from eventflow.session import materialize
 
 # Lookups up to this many rows are shipped to every task; larger ones take a
 # shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",

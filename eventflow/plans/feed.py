@@ -35,7 +35,9 @@ def publish_change_feed(spark: SparkSession, folder: str, *, fmt: str = "parquet
     """
     records = change_feed_records(spark, folder)
     out = run_folder(spark, "publish_change_feed")
-    ordered = records.repartition("stream").sortWithinPartitions("stream", "seq")
+    # Range partitioning keeps each file a contiguous run of one stream's
+    # sequence, so feed order is kept without sending a stream to one task.
+    ordered = records.repartitionByRange("stream", "seq").sortWithinPartitions("stream", "seq")
     ordered.write.mode("overwrite").parquet(f"{out}/records")
     written = spark.read.parquet(f"{out}/records")
     append_topic(written.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value")),

@@ -98,10 +98,12 @@ def read_topic_stream(spark: SparkSession, folder: str, table: str, *,
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to an archive (Parquet) in the envelope layout.
 
-    Records are clustered by topic and partition and ordered by offset within
-    each file, so later offset-range reads skip most row groups.
+    Records are range-partitioned on (topic, partition, offset) and sorted, so
+    each file holds a contiguous offset range (later offset-range reads skip
+    most files and row groups) and a partition holding most of the records is
+    still written by many tasks.
     """
-    (df.repartition("topic", "partition")
+    (df.repartitionByRange("topic", "partition", "offset")
        .sortWithinPartitions("topic", "partition", "offset")
        .write.mode(mode).parquet(path))
 
