@@ -138,3 +138,58 @@ def payment_registry(folder: str) -> dict[int, list[tuple[str, str]]]:
         if r["subject"] == "payments-value":
             reg[r["schema_id"]] = [(f["name"], f["type"]) for f in json.loads(r["schema"])["fields"]]
     return reg
+
+
+def _weather_number(v, whole):
+    """(present, readable value) of a number that may be a numeric string."""
+    if v is None:
+        return False, None
+    if isinstance(v, bool):
+        return True, None
+    if isinstance(v, (int, float)):
+        num = v
+    elif isinstance(v, str):
+        try:
+            num = float(v.strip()) if v.strip() == v else None
+        except ValueError:
+            num = None
+        if num is None:
+            return True, None
+    else:
+        return True, None
+    if whole and num != int(num):
+        return True, None
+    return True, num
+
+
+def weather_reason(status: int, body: str):
+    """Reject reason of one stored weather response (None when accepted)."""
+    if status != 200:
+        return "http_status"
+    try:
+        doc = json.loads(body, parse_constant=_no_constants)
+    except (ValueError, _Reject):
+        return "bad_json"
+    if not isinstance(doc, dict):
+        return "bad_json"
+    main = doc.get("main")
+    weather = doc.get("weather")
+    required = [doc.get("id"), doc.get("name"), weather, main]
+    if any(v is None for v in required) or not isinstance(main, dict) or not isinstance(weather, list):
+        return "missing_field"
+    if any(main.get(k) is None for k in ("temp", "pressure", "humidity", "temp_min", "temp_max")):
+        return "missing_field"
+    for e in weather:
+        if not isinstance(e, dict) or any(e.get(k) is None for k in ("id", "main", "description", "icon")):
+            return "missing_field"
+    checks = [(doc.get("id"), True), (main["temp"], False), (main["pressure"], True), (main["humidity"], True),
+              (main["temp_min"], False), (main["temp_max"], False), (doc.get("dt"), True)]
+    checks += [(e["id"], True) for e in weather]
+    wind = doc.get("wind")
+    if isinstance(wind, dict):
+        checks += [(wind.get("speed"), False), (wind.get("deg"), True)]
+    for v, whole in checks:
+        present, num = _weather_number(v, whole)
+        if present and num is None:
+            return "bad_number"
+    return None

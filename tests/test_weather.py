@@ -33,3 +33,48 @@ def test_acceptance_rules(spark):
     assert got[5].wind is None and got[6].wind.deg is None and got[6].wind.speed == 1.5
     assert got[1].observed_at == dt.datetime(2026, 3, 2, 6, 20)
     assert got[10].weather == []
+
+
+def test_reasons_match_reference(spark, sf001, odd):
+    from eventflow.plans import weather as W
+    from tests.reference import rows, weather_reason
+    for folder in (sf001, odd):
+        want = {r["poll_id"]: weather_reason(r["status"], r["body"]) for r in rows(folder, "weather_polls")}
+        got = {r.poll_id: r.reject_reason for r in W.parse_weather_responses(spark, folder).collect()}
+        assert got == want
+
+
+def test_weather_reports(spark, sf001):
+    import json
+    from collections import Counter, defaultdict
+
+    from eventflow.plans import weather as W
+    from tests.reference import rows, weather_reason
+    accepted = [r for r in rows(sf001, "weather_polls") if weather_reason(r["status"], r["body"]) is None]
+    readings = defaultdict(list)
+    conditions, condition_polls = Counter(), defaultdict(set)
+    for r in accepted:
+        doc = json.loads(r["body"])
+        if doc.get("dt") is not None:
+            readings[(int(float(doc["id"])), int(doc["dt"]))].append(r)
+        for e in doc["weather"]:
+            conditions[(int(float(e["id"])), e["main"])] += 1
+            condition_polls[(int(float(e["id"])), e["main"])].add(r["poll_id"])
+    got = W.weather_distinct_readings(spark, sf001).collect()
+    assert len(got) == len(readings)
+    for g in got:
+        group = readings[(g.city_id, int(g.observed_at.replace(tzinfo=dt.timezone.utc).timestamp()))]
+        first = min(group, key=lambda r: (r["requested_at"], r["poll_id"]))
+        assert g.poll_id == first["poll_id"] and g.polls == len(group)
+        assert g.variants == len({r["body"] for r in group})
+    got = {(g.condition_id, g.main): (g.occurrences, g.polls) for g in W.weather_condition_counts(spark, sf001).collect()}
+    assert got == {k: (v, len(condition_polls[k])) for k, v in conditions.items()}
+    latest = {}
+    for r in accepted:
+        doc = json.loads(r["body"])
+        key = (doc.get("dt") is not None, doc.get("dt") or 0, r["requested_at"], r["poll_id"])
+        cid = int(float(doc["id"]))
+        if cid not in latest or key > latest[cid][0]:
+            latest[cid] = (key, r["poll_id"])
+    got = {g.city_id: g.poll_id for g in W.weather_latest_by_city(spark, sf001).collect()}
+    assert got == {k: v[1] for k, v in latest.items()}
