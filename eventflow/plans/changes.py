@@ -224,7 +224,7 @@ def change_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_folder(spark, "change_rate_per_minute")
     _, view = _stream_view(spark, folder)
-    flat = view.where(F.col("doc").isNotNull() & F.col("event_time").isNotNull())
+    flat = C.flatten(view).where(F.col("event_time").isNotNull())
     counts = (flat.groupBy(F.window("event_time", "1 minute").start.alias("window_start"), "change_type")
               .agg(F.count(F.lit(1)).alias("changes"),
                    F.sum(F.when(F.col("is_bot"), 1).otherwise(0)).cast("bigint").alias("bot_changes")))

@@ -50,6 +50,3 @@ def quarantine(df: DataFrame, target: str) -> None:
     """Append rejected rows (with their ``reject_reason``) to a quarantine table."""
     df.write.mode("append").parquet(target)
 
-
-def write_table(df: DataFrame, target: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(target)

@@ -52,3 +52,15 @@ def test_every_receipt_found(spark, sf001):
     got = S.delivery_receipts(spark, sf001)
     assert got.count() == len(distinct_records(sf001, "state_amounts"))
     assert got.where("status != 'delivered'").count() == 0
+
+
+def test_subscribers_resume_independently(spark, odd):
+    from eventflow.session import run_folder
+    out = run_folder(spark, "subscribers")
+    first = S.run_subscriber(spark, odd, "finance-consumer", out)
+    n = spark.read.parquet(first).count()
+    assert n == len(distinct_records(odd, "state_amounts"))
+    S.run_subscriber(spark, odd, "finance-consumer", out)
+    assert spark.read.parquet(first).count() == n
+    other = S.run_subscriber(spark, odd, "audit-consumer", out)
+    assert spark.read.parquet(other).count() == n
