@@ -95,6 +95,25 @@ def read_topic_stream(spark: SparkSession, folder: str, table: str, *,
     return reader.parquet(path)
 
 
+def start_latest(spark: SparkSession, stream: DataFrame, folder: str, table: str,
+                 positions_path: str) -> DataFrame:
+    """Let a new subscriber see only records that arrive after it starts.
+
+    The first start saves each partition's greatest archived offset next to
+    the query's checkpoint; later starts read the saved positions back, so a
+    restart neither skips nor repeats records.  Partitions that did not exist
+    at the first start are read from their beginning.  (A Kafka source gets
+    the same with ``startingOffsets="latest"``.)
+    """
+    if not fs.exists(spark, f"{positions_path}/_SUCCESS"):
+        (read_archive(spark, folder, table, []).groupBy("topic", "partition")
+         .agg(F.max("offset").alias("_start_after")).write.mode("overwrite").parquet(positions_path))
+    positions = spark.read.parquet(positions_path)
+    return (stream.join(F.broadcast(positions), ["topic", "partition"], "left")
+            .where(F.col("_start_after").isNull() | (F.col("offset") > F.col("_start_after")))
+            .drop("_start_after"))
+
+
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to an archive (Parquet) in the envelope layout.
 

@@ -64,3 +64,27 @@ def test_subscribers_resume_independently(spark, odd):
     assert spark.read.parquet(first).count() == n
     other = S.run_subscriber(spark, odd, "audit-consumer", out)
     assert spark.read.parquet(other).count() == n
+
+
+def test_latest_start_sees_only_new_records(spark, odd):
+    from pyspark.sql import functions as F
+
+    from eventflow.session import run_folder
+    from eventflow.sources.archive import read_topic_stream, start_latest
+    from eventflow.streaming.runner import drain
+    out = run_folder(spark, "latest")
+    landing = f"{out}/landing"
+    arch = spark.read.parquet(f"{odd}/state_amounts.parquet")
+    cut = arch.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    arch.where(F.col("offset") <= cut).write.parquet(f"{landing}/state_amounts.parquet")
+    stream = start_latest(spark, read_topic_stream(spark, landing, "state_amounts"), landing, "state_amounts",
+                          f"{out}/positions")
+    drain(stream, checkpoint=f"{out}/cp", output_mode="append", path=f"{out}/seen")
+    arch.where(F.col("offset") > cut).write.mode("append").parquet(f"{landing}/state_amounts.parquet")
+    stream = start_latest(spark, read_topic_stream(spark, landing, "state_amounts"), landing, "state_amounts",
+                          f"{out}/positions")
+    drain(stream, checkpoint=f"{out}/cp", output_mode="append", path=f"{out}/seen")
+    seen = spark.read.parquet(f"{out}/seen")
+    first_max = arch.where(F.col("offset") <= cut).groupBy("partition").agg(F.max("offset").alias("m"))
+    want = arch.join(first_max, "partition", "left").where(F.col("m").isNull() | (F.col("offset") > F.col("m")))
+    assert seen.count() == want.count()
