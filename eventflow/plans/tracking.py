@@ -117,7 +117,7 @@ def tracking_contract_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def decode_tracking_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read published tracking records back: decode the framed Avro keys and values."""
     keys, values = _schemas(spark, folder)
-    pub = publish_tracking(spark, folder).select("event_id", "key_bytes", "value_bytes")
+    pub = published(spark, folder)[0].select("event_id", "key_bytes", "value_bytes")
     key_names = [f.name for f in next(iter(keys.values()))]
     value_names = [f.name for f in next(iter(values.values()))]
     k = avro.decode_framed(pub.withColumnRenamed("key_bytes", "value"), "value", keys, key_names)
