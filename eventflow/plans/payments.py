@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow import fs
 from eventflow.functions import binary as B
 from eventflow.functions.text import utf8_text
 from eventflow.operators import avro
@@ -19,7 +20,7 @@ from eventflow.operators.sketches import rank_quantiles
 from eventflow.session import configure, run_folder, table_path
 from eventflow.sinks.topics import append_topic, quarantine
 from eventflow.sources.archive import read_topic_stream, records
-from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
+from eventflow.streaming.runner import drain
 
 PAYMENT_TOPIC = "payment_records"
 PAYMENT_SUBJECT = "payments-value"
@@ -187,24 +188,48 @@ def payment_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                     *[F.col("q")[i].cast("float").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def payment_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+def payment_hourly_volume(spark: SparkSession, folder: str, *,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming count, amount and distinct users of kept payments per hour.
 
     No watermark: a late record updates the window of its own timestamp.
+    Each micro-batch writes per-window deltas (payments, amount, and users
+    first seen in that window) under its batch id; the (window, user) pairs
+    already seen are kept as a table, so no window's user set is ever held in
+    one place.  A replayed batch overwrites its own output and compares only
+    against earlier batches, so replays do not double count.
     """
     configure(spark)
     schemas = avro.registry_schemas(registry(spark, folder), PAYMENT_SUBJECT)
     out = run_folder(spark, "payment_hourly_volume")
-    src = read_topic_stream(spark, folder, PAYMENT_TOPIC).dropDuplicates(RECORD_ID)
-    kept = kept_payments(decode_payments(src, schemas))
-    agg = (kept.groupBy(F.window(F.col("timestamp").cast("timestamp"), "1 hour").start.alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("payments"),
-                F.sum(F.col("totalAmount").cast("double")).alias("total_amount"),
-                F.size(F.collect_set("userId")).cast("bigint").alias("users")))
-    drain(agg, checkpoint=f"{out}/checkpoint", output_mode="update",
-          batch_sink=changelog_sink(f"{out}/changelog"))
-    return latest_per_key(read_changelog(spark, f"{out}/changelog"), ["window_start"],
-                          ["payments", "total_amount", "users"])
+    src = read_topic_stream(spark, folder, PAYMENT_TOPIC,
+                            max_files_per_trigger=max_files_per_trigger).dropDuplicates(RECORD_ID)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = kept_payments(decode_payments(batch, schemas)).select(
+            F.window(F.col("timestamp").cast("timestamp"), "1 hour").start.alias("window_start"),
+            "userId", "totalAmount").persist()
+        try:
+            pairs = kept.select("window_start", "userId").distinct()
+            if batch_id > 0 and fs.exists(spark, f"{out}/pairs"):
+                seen = spark.read.parquet(f"{out}/pairs").where(F.col("batch_id") < batch_id)
+                pairs = pairs.join(seen.select("window_start", "userId"), ["window_start", "userId"], "left_anti")
+            pairs.write.mode("overwrite").parquet(f"{out}/pairs/batch_id={batch_id}")
+            new_users = (spark.read.parquet(f"{out}/pairs/batch_id={batch_id}")
+                         .groupBy("window_start").agg(F.count(F.lit(1)).alias("users")))
+            deltas = kept.groupBy("window_start").agg(
+                F.count(F.lit(1)).alias("payments"),
+                F.sum(F.col("totalAmount").cast("double")).alias("total_amount"))
+            (deltas.join(new_users, "window_start", "left").fillna(0, ["users"])
+             .write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}"))
+        finally:
+            kept.unpersist()
+
+    drain(src, checkpoint=f"{out}/checkpoint", output_mode="append", batch_sink=write)
+    deltas = spark.read.parquet(f"{out}/deltas")
+    return deltas.groupBy("window_start").agg(
+        F.sum("payments").cast("bigint").alias("payments"), F.sum("total_amount").alias("total_amount"),
+        F.sum("users").cast("bigint").alias("users"))
 
 
 def payment_anomaly_model(spark: SparkSession, folder: str, min_history: int = 5) -> DataFrame:

@@ -148,3 +148,19 @@ def test_bot_detector_held_out_quality(spark, sf001):
     assert pred.where("bot_probability < 0 OR bot_probability > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="bot_probability", labelCol="label").evaluate(joined)
     assert auc >= 0.70
+
+
+def test_hourly_volume_over_several_batches(spark, sf001):
+    from eventflow.session import run_folder
+    landing = run_folder(spark, "payments-landing")
+    arch = spark.read.parquet(f"{sf001}/payment_records.parquet")
+    for part in range(3):
+        (arch.where(F.col("offset") % 3 == part)
+         .write.mode("append").parquet(f"{landing}/payment_records.parquet"))
+    spark.read.parquet(f"{sf001}/avro_schemas.parquet").write.parquet(f"{landing}/avro_schemas.parquet")
+    single = {r.window_start: tuple(r)[1:] for r in payments.payment_hourly_volume(spark, sf001).collect()}
+    several = {r.window_start: tuple(r)[1:]
+               for r in payments.payment_hourly_volume(spark, landing, max_files_per_trigger=1).collect()}
+    assert set(single) == set(several)
+    for k, (n, amount, users) in single.items():
+        assert several[k][0] == n and several[k][2] == users and math.isclose(several[k][1], amount, rel_tol=1e-9)
