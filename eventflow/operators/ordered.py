@@ -82,7 +82,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
-             bucket_seconds: int = 6 * 3600) -> DataFrame:
+             bucket_seconds: int = 3600) -> DataFrame:
     """Activity sessions per key: a new session starts after a silence longer
     than ``gap_seconds``; equal times share a session.
 
@@ -113,7 +113,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
 
 
 def change_runs(df: DataFrame, key: str, ts: str, tiebreak: str, values: Sequence[str], *,
-                bucket_seconds: int = 24 * 3600) -> DataFrame:
+                bucket_seconds: int = 3600) -> DataFrame:
     """Number the runs of unchanged ``values`` per key in (ts, tiebreak) order.
 
     A new run starts at a key's first row and wherever ``values`` differ from
