@@ -100,15 +100,15 @@ def varint_bytes(n: Column, max_bytes: int = 10) -> Column:
     return F.unhex(F.concat(*pieces))
 
 
-def avro_int_bytes(n: Column) -> Column:
-    """Avro ``int``/``long`` encoding: zigzag then varint."""
-    return varint_bytes(zigzag_encode(n))
+def avro_int_bytes(n: Column, max_bytes: int = 10) -> Column:
+    """Avro ``int``/``long`` encoding: zigzag then varint (5 bytes cover an int)."""
+    return varint_bytes(zigzag_encode(n), max_bytes)
 
 
 def avro_string_bytes(s: Column) -> Column:
     """Avro ``string``: varint byte length, then the UTF-8 bytes."""
     utf8 = F.encode(s, "UTF-8")
-    return F.concat(avro_int_bytes(F.octet_length(utf8)), utf8)
+    return F.concat(avro_int_bytes(F.octet_length(utf8), 5), utf8)
 
 
 def be_int32_bytes(n) -> Column:

@@ -183,10 +183,10 @@ def encode_body(values: dict[str, Column], fields: list[Field]) -> Column:
         if f.kind == "string":
             parts.append(B.avro_string_bytes(v))
         elif f.kind in ("int", "long"):
-            parts.append(B.avro_int_bytes(v))
+            parts.append(B.avro_int_bytes(v, 5 if f.kind == "int" else 10))
         elif f.kind == "enum":
             ordinal = F.array_position(F.array(*[F.lit(s) for s in f.symbols]), v) - 1
-            parts.append(B.avro_int_bytes(ordinal))
+            parts.append(B.avro_int_bytes(ordinal, 5))
         else:
             raise ValueError(f"encoding {f.kind} fields is not supported")
     return F.concat(*parts)
