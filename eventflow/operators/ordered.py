@@ -21,6 +21,34 @@ def _bucket(col: Column, width: int) -> Column:
     return F.floor(col / F.lit(width)).cast("bigint")
 
 
+# A (key, time bucket) with more rows than this is cut into finer buckets.
+BUCKET_TARGET_ROWS = 1_000_000
+_MAX_SPLITS = 1_000_000
+
+
+def time_buckets(rows: DataFrame, key: str, micros: str, bucket_seconds: int,
+                 target_rows: int = BUCKET_TARGET_ROWS) -> DataFrame:
+    """Add ``_b``: a time bucket per row, finer where one key is very busy.
+
+    Buckets are ``bucket_seconds`` wide; a (key, bucket) holding more than
+    ``target_rows`` rows is split into proportionally narrower sub-buckets.
+    Bucket numbers grow with time within a key, which is all the stitching
+    steps need.  Only the busy (key, bucket) pairs are looked up, and there are
+    at most (rows / target_rows) of them, so that lookup is broadcast.
+    """
+    width = bucket_seconds * 1_000_000
+    rows = rows.withColumn("_coarse", _bucket(F.col(micros), width))
+    busy = (rows.groupBy(key, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > target_rows)
+            .select(key, "_coarse",
+                    F.least(F.ceil(F.col("_n") / F.lit(target_rows)), F.lit(_MAX_SPLITS)).alias("_splits")))
+    rows = rows.join(F.broadcast(busy), [key, "_coarse"], "left")
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    sub = F.floor((F.col(micros) - F.col("_coarse") * F.lit(width)) * splits / F.lit(width)).cast("bigint")
+    return (rows.withColumn("_b", F.col("_coarse") * F.lit(_MAX_SPLITS) + sub)
+            .drop("_coarse", "_splits"))
+
+
 def value_gaps(df: DataFrame, keys: Sequence[str], col: str, *,
                bucket_width: int = 1 << 20) -> DataFrame:
     """Runs of absent integers between the smallest and greatest ``col`` per key.
@@ -82,7 +110,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
-             bucket_seconds: int = 3600) -> DataFrame:
+             bucket_seconds: int = 3600, target_rows: int = BUCKET_TARGET_ROWS) -> DataFrame:
     """Activity sessions per key: a new session starts after a silence longer
     than ``gap_seconds``; equal times share a session.
 
@@ -92,8 +120,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
     """
     gap = gap_seconds * 1_000_000
     rows = (df.select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
-            .withColumn("_us", F.unix_micros(F.col("_t")))
-            .withColumn("_b", _bucket(F.col("_us"), bucket_seconds * 1_000_000)))
+            .withColumn("_us", F.unix_micros(F.col("_t"))))
+    rows = time_buckets(rows, "_k", "_us", bucket_seconds, target_rows)
     w = Window.partitionBy("_k", "_b").orderBy("_us")
     starts = F.when(F.lag("_us").over(w).isNull() | (F.col("_us") - F.lag("_us").over(w) > gap), 1).otherwise(0)
     frags = (rows.withColumn("_new", starts)
@@ -113,7 +141,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
 
 
 def change_runs(df: DataFrame, key: str, ts: str, tiebreak: str, values: Sequence[str], *,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int = 3600, target_rows: int = BUCKET_TARGET_ROWS) -> DataFrame:
     """Number the runs of unchanged ``values`` per key in (ts, tiebreak) order.
 
     A new run starts at a key's first row and wherever ``values`` differ from
@@ -124,7 +152,8 @@ def change_runs(df: DataFrame, key: str, ts: str, tiebreak: str, values: Sequenc
     history is still processed by many tasks.
     """
     values = list(values)
-    rows = df.withColumn("_b", _bucket(F.unix_micros(F.col(ts)), bucket_seconds * 1_000_000))
+    rows = time_buckets(df.withColumn("_us", F.unix_micros(F.col(ts))), key, "_us", bucket_seconds,
+                        target_rows).drop("_us")
     w = Window.partitionBy(key, "_b").orderBy(ts, tiebreak)
     packed = F.struct(*[F.col(v) for v in values])
     prev = F.lag(packed).over(w)

@@ -52,3 +52,24 @@ def test_change_runs_across_buckets(spark):
     got = [r.run for r in change_runs(df, "k", "t", "id", ["name"], bucket_seconds=3600 * 7)
            .orderBy("t").collect()]
     assert got == [1, 1, 2, 2, 3, 4, 4, 4, 5, 6]
+
+
+def test_busy_keys_get_finer_buckets(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # One very busy key: 600 events inside one hour, with a few long pauses.
+    ts = sorted(rnd.randint(0, 3599) for _ in range(600)) + [7200, 7300, 20000]
+    data = [("hot", base + dt.timedelta(seconds=t), i, "n%d" % (i // 50)) for i, t in enumerate(ts)]
+    df = spark.createDataFrame(data, "u string, t timestamp, id long, name string")
+    got = sessions(df, "u", "t", 60, target_rows=40)
+    uniq = sorted(ts)
+    want = 1 + sum(1 for a, b in zip(uniq, uniq[1:]) if b - a > 60)
+    assert got.count() == want and got.agg(F.sum("events")).first()[0] == len(ts)
+    runs = [r.run for r in change_runs(df, "u", "t", "id", ["name"], target_rows=40).orderBy("t", "id").collect()]
+    ordered = sorted(data, key=lambda r: (r[1], r[2]))
+    expect, cur = [], 0
+    for i, r in enumerate(ordered):
+        if i == 0 or r[3] != ordered[i - 1][3]:
+            cur += 1
+        expect.append(cur)
+    assert runs == expect
