@@ -14,7 +14,7 @@ from eventflow.session import configure, materialize, run_folder
 from eventflow.sinks.documents import read_store, upsert_documents
 from eventflow.sinks.tables import upsert
 from eventflow.sinks.topics import quarantine
-from eventflow.sources.archive import read_topic_stream, records
+from eventflow.sources.archive import deliver_in_two_parts, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 
 CHANGE_TOPIC = "change_records"
@@ -205,14 +205,10 @@ def bot_stats_resume(spark: SparkSession, folder: str, first_share: float = 0.5)
     configure(spark)
     out = run_folder(spark, "bot_stats_resume")
     landing = f"{out}/landing"
-    arch = spark.read.parquet(f"{folder.rstrip('/')}/{CHANGE_TOPIC}.parquet")
-    cut = arch.groupBy("topic", "partition").agg(
-        F.percentile_approx("offset", first_share, 1000).alias("_cut"))
-    tagged = arch.join(cut, ["topic", "partition"]).withColumn("_first", F.col("offset") <= F.col("_cut"))
-    topic_dir = f"{landing}/{CHANGE_TOPIC}.parquet"
-    tagged.where("_first").drop("_cut", "_first").write.mode("append").parquet(topic_dir)
+    first, rest = deliver_in_two_parts(spark, folder, CHANGE_TOPIC, landing, first_share)
+    first()
     changelog = run_bot_stats(spark, landing, out)
-    tagged.where(~F.col("_first")).drop("_cut", "_first").write.mode("append").parquet(topic_dir)
+    rest()
     run_bot_stats(spark, landing, out)
     return bot_totals(spark, changelog)
 

@@ -114,6 +114,30 @@ def start_latest(spark: SparkSession, stream: DataFrame, folder: str, table: str
             .drop("_start_after"))
 
 
+def deliver_in_two_parts(spark: SparkSession, folder: str, table: str, landing: str,
+                         first_share: float = 0.5):
+    """Deliver an archive into a landing folder in two parts, as a topic
+    receives records over time.
+
+    Returns two functions: the first appends, per topic partition, the records
+    up to the offset that splits it at ``first_share``; the second appends the
+    rest.  Records are never altered; each copy of a record travels with it.
+    """
+    arch = spark.read.parquet(table_path(folder, table))
+    cut = arch.groupBy("topic", "partition").agg(
+        F.percentile_approx("offset", first_share, 1000).alias("_cut"))
+    tagged = arch.join(cut, ["topic", "partition"]).withColumn("_first", F.col("offset") <= F.col("_cut"))
+    target = table_path(landing, table)
+
+    def first() -> None:
+        tagged.where("_first").drop("_cut", "_first").write.mode("append").parquet(target)
+
+    def rest() -> None:
+        tagged.where(~F.col("_first")).drop("_cut", "_first").write.mode("append").parquet(target)
+
+    return first, rest
+
+
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to an archive (Parquet) in the envelope layout.
 
