@@ -56,3 +56,25 @@ def feed_capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
     located = located.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
     return value_gaps(located, ["stream", "partition"], "offset").select(
         "stream", "partition", "gap_start", "gap_end", "missing")
+
+
+def change_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed stream: how long after a change happened its event was captured.
+
+    The capture time of an event is when the read holding the end of its block
+    arrived; the change time is the ``timestamp`` member (epoch seconds) of its
+    data.  Reports events, events with a readable change time, and the median,
+    90th and 99th percentile and maximum lag in seconds.
+    """
+    e = feed_events(spark, folder)
+    doc = J.parse_first(F.col("data"))
+    changed = F.timestamp_seconds(J.number_member(doc, "$.timestamp", "decimal(20,6)"))
+    lag = (F.unix_micros("captured_at") - F.unix_micros(changed)) / F.lit(1_000_000.0)
+    timed = e.select("stream", lag.alias("lag"))
+    q = timed.groupBy("stream").agg(
+        F.count(F.lit(1)).alias("events"), F.count("lag").alias("timed_events"),
+        F.percentile_approx("lag", [0.5, 0.9, 0.99], 10000).alias("q"), F.max("lag").alias("max_lag_seconds"))
+    return q.select("stream", "events", "timed_events",
+                    *[F.col("q")[i].alias(n) for i, n in enumerate(["p50_lag_seconds", "p90_lag_seconds",
+                                                                    "p99_lag_seconds"])],
+                    "max_lag_seconds")

@@ -27,8 +27,11 @@ _MARK = "\u0000"
 
 def blocks(chunks: DataFrame) -> DataFrame:
     """One row per ended block: ``stream, block, text`` (text excludes the
-    blank line that ended it)."""
-    c = running_index(chunks.select("stream", "chunk_id", "body"), ["stream"], "chunk_id", name="seq")
+    blank line that ended it) and ``captured_at``, when its last piece was
+    received."""
+    received = (F.col("received_at") if "received_at" in chunks.columns else F.lit(None)).cast("timestamp")
+    c = running_index(chunks.select("stream", "chunk_id", "body", received.alias("received_at")),
+                      ["stream"], "chunk_id", name="seq")
     ends_nl = c.select("stream", (F.col("seq") + 1).alias("seq"), F.col("body").endswith("\n").alias("prev_nl"))
     c = c.join(ends_nl, ["stream", "seq"], "left").withColumn(
         "prev_nl", F.coalesce(F.col("prev_nl"), F.lit(True)))
@@ -39,20 +42,23 @@ def blocks(chunks: DataFrame) -> DataFrame:
                                   F.concat(F.lit(_MARK), F.expr("substring(_m, 2)"))).otherwise(F.col("_m")))
     c = c.withColumn("_ends", F.size(F.split(F.col("_m"), _MARK, -1)) - 1)
     c = running_sum(c, ["stream"], "seq", "_ends", name="_base")
-    pieces = c.select("stream", "seq", "_base", F.posexplode(F.split(F.col("_m"), _MARK, -1)).alias("k", "piece"))
+    pieces = c.select("stream", "seq", "_base", "received_at",
+                      F.posexplode(F.split(F.col("_m"), _MARK, -1)).alias("k", "piece"))
     pieces = pieces.withColumn("block", F.col("_base") + F.col("k"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "piece"))),
                                     lambda x: x["piece"]), "")
-    assembled = pieces.groupBy("stream", "block").agg(text.alias("text"))
+    assembled = pieces.groupBy("stream", "block").agg(
+        text.alias("text"), F.max("received_at").alias("captured_at"))
     totals = c.groupBy("stream").agg(F.sum("_ends").alias("_total"))
     return (assembled.join(totals, "stream")
             .where(F.col("block") < F.col("_total")).drop("_total"))
 
 
 def events(block_rows: DataFrame) -> DataFrame:
-    """Parse blocks into ``stream, block, event, data, id``; blocks without
-    a data line are dropped."""
-    lines = block_rows.select("stream", "block", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("i", "line"))
+    """Parse blocks into ``stream, block, event, data, id, captured_at``;
+    blocks without a data line are dropped."""
+    lines = block_rows.select("stream", "block", "captured_at",
+                              F.posexplode(F.split(F.col("text"), "\n", -1)).alias("i", "line"))
     lines = lines.where(~F.col("line").startswith(":"))
     name = F.when(F.instr(F.col("line"), ":") > 0, F.substring_index(F.col("line"), ":", 1)).otherwise(F.col("line"))
     rest = F.when(F.instr(F.col("line"), ":") > 0,
@@ -61,7 +67,7 @@ def events(block_rows: DataFrame) -> DataFrame:
     lines = (lines.withColumn("name", name).withColumn("rest_", rest)
              .withColumn("value", value).where(F.col("name").isin("event", "data", "id")))
     order = F.col("i")
-    parsed = lines.groupBy("stream", "block").agg(
+    parsed = lines.groupBy("stream", "block", "captured_at").agg(
         F.max_by(F.when(F.col("name") == "event", F.col("value")),
                  F.when(F.col("name") == "event", order)).alias("event"),
         F.max_by(F.when(F.col("name") == "id", F.col("value")),
@@ -72,4 +78,4 @@ def events(block_rows: DataFrame) -> DataFrame:
                     F.when(F.coalesce(F.col("event"), F.lit("")) == "", F.lit("message"))
                     .otherwise(F.col("event")).alias("event"),
                     F.array_join(F.transform("data", lambda x: x["value"]), "\n").alias("data"),
-                    "id"))
+                    "id", "captured_at"))

@@ -84,3 +84,39 @@ def test_user_history_versions(spark, odd):
     hist = tracking.tracking_user_history(spark, odd)
     assert hist.count() == want
     assert hist.agg(F.sum("events")).first()[0] == sum(len(v) for v in per_user.values())
+
+
+def test_feed_lag(spark, odd):
+    import json
+    chunks = rows(odd, "feed_chunks")
+    want = {}
+    for st in sorted({c["stream"] for c in chunks}):
+        ordered = sorted((c for c in chunks if c["stream"] == st), key=lambda c: c["chunk_id"])
+        text, owner = "", []
+        for c in ordered:
+            text += c["body"]
+            owner += [c["received_at"]] * len(c["body"])
+        lags, pos, cur_start = [], 0, 0
+        for line in text.split("\n")[:-1]:
+            end = pos + len(line)
+            if line == "":
+                block = text[cur_start:pos]
+                data = [x[5:].lstrip(" ") if x.startswith("data:") else None for x in block.split("\n")]
+                data = [d for d, x in zip(data, block.split("\n")) if x.startswith("data:")]
+                if data:
+                    doc = None
+                    try:
+                        doc = json.loads("\n".join(data))
+                    except ValueError:
+                        pass
+                    t = doc.get("timestamp") if isinstance(doc, dict) else None
+                    if isinstance(t, (int, float)) and not isinstance(t, bool):
+                        lags.append((owner[pos].timestamp() - t))
+                cur_start = end + 1
+            pos = end + 1
+        want[st] = lags
+    got = {r.stream: r for r in feed.change_feed_lag(spark, odd).collect()}
+    for st, lags in want.items():
+        if lags:
+            assert got[st].timed_events == len(lags)
+            assert abs(got[st].max_lag_seconds - max(lags)) < 1e-6
