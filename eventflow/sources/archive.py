@@ -44,12 +44,18 @@ def read_archive(spark: SparkSession, folder: str, table: str,
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Copies are identical rows, so any one of them stands for the record.  The
-    de-duplication aggregates map-side first; the shuffle is hashed on the
-    near-unique record id, so it is balanced however skewed keys are.
-    Project the needed columns before calling it to keep the shuffle narrow.
+    Copies of a record are identical in every column, so distinct rows of any
+    projection that keeps the record id are exactly the distinct records.
+    ``distinct`` groups on all projected columns, which Spark runs as a hash
+    aggregate (map-side first, then a shuffle balanced on the near-unique
+    row); keeping other columns as aggregate values would force a sort-based
+    aggregate for binary payloads.  Project the needed columns before calling
+    it to keep the shuffle narrow.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return df.distinct()
 
 
 def records(spark: SparkSession, folder: str, table: str,
