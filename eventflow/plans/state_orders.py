@@ -14,7 +14,7 @@ from eventflow.operators.ordered import running_index
 from eventflow.operators.sketches import rank_quantiles
 from eventflow.plans.topics import latest_commits
 from eventflow.session import configure, materialize, run_folder, table_path
-from eventflow.sources.archive import RECORD_ID, read_archive, read_topic_stream, records
+from eventflow.sources.archive import RECORD_ID, distinct_records, read_archive, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 
 STATE_TOPIC = "state_amounts"
@@ -43,8 +43,16 @@ def decode(df: DataFrame) -> DataFrame:
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records with typed columns.
+
+    Copies of a record decode to the same values, so records are decoded
+    first and de-duplicated on the narrow typed columns; the shuffle carries
+    no raw bytes.  The result is stored once, so later filters on the amount
+    read stored values instead of re-running the decode inside the filter.
+    """
     configure(spark)
-    return decode(records(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"]))
+    typed = decode(read_archive(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])).drop("key", "value")
+    return materialize(distinct_records(typed))
 
 
 def decode_state_amounts(spark: SparkSession, folder: str) -> DataFrame:
