@@ -181,11 +181,14 @@ def run_bot_stats(spark: SparkSession, folder: str, out: str, table: str = CHANG
     (the output topic's key and value); rejected records go to quarantine.
     """
     src, view = _stream_view(spark, folder, table)
-    counts = (view.where(F.col("label").isNotNull()).groupBy("label")
-              .agg(F.count(F.lit(1)).alias("count")))
-    published = counts.select("label", "count", C.bot_json(F.col("label"), F.col("count")).alias("value_json"))
+    # Rejected records are counted under a NULL label and left out when
+    # publishing: filtering before the aggregation would repeat the JSON parse
+    # inside the pushed-down filter.
+    counts = view.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+    value_json = F.when(F.col("label").isNotNull(), C.bot_json(F.col("label"), F.col("count")))
+    published = counts.select("label", "count", value_json.alias("value_json"))
     drain(published, checkpoint=f"{out}/checkpoint", output_mode="update",
-          batch_sink=changelog_sink(f"{out}/changelog"))
+          batch_sink=changelog_sink(f"{out}/changelog", keep=F.col("label").isNotNull()))
     rejects = view.where(F.col("reject_reason").isNotNull()).select(*RECORD_ID, "reject_reason")
     drain(rejects, checkpoint=f"{out}/rejects_checkpoint", output_mode="append", path=f"{out}/rejects")
     return f"{out}/changelog"

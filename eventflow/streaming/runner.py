@@ -38,14 +38,16 @@ def drain(stream: DataFrame, *, checkpoint: str, output_mode: str = "update",
         raise query.exception()
 
 
-def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
+def changelog_sink(path: str, keep=None) -> Callable[[DataFrame, int], None]:
     """Sink that writes each micro-batch's changed rows under ``batch_id=N``.
 
     Writing one folder per batch id with overwrite makes a replayed batch
-    replace its earlier attempt instead of adding to it.
+    replace its earlier attempt instead of adding to it.  ``keep`` (a Column)
+    selects which changed rows are published.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rows = batch if keep is None else batch.where(keep)
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
