@@ -223,21 +223,26 @@ def bot_stats_resume(spark: SparkSession, folder: str, first_share: float = 0.5)
     return bot_totals(spark, changelog)
 
 
-def change_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming changes per one-minute event-time window and change type.
-
-    No watermark: a late record still updates its window, however late.
-    """
-    out = run_folder(spark, "change_rate_per_minute")
-    _, view = _stream_view(spark, folder)
-    flat = C.flatten(view).where(F.col("event_time").isNotNull())
+def run_change_rate(spark: SparkSession, folder: str, out: str, table: str = CHANGE_TOPIC) -> str:
+    """Run (or resume) the per-minute change counter into ``out``; returns the
+    changelog folder.  No watermark: a late record still updates its window,
+    however late it arrives."""
+    _, view = _stream_view(spark, folder, table)
+    flat = C.flatten(view)
     counts = (flat.groupBy(F.window("event_time", "1 minute").start.alias("window_start"), "change_type")
               .agg(F.count(F.lit(1)).alias("changes"),
                    F.sum(F.when(F.col("is_bot"), 1).otherwise(0)).cast("bigint").alias("bot_changes")))
     drain(counts, checkpoint=f"{out}/checkpoint", output_mode="update",
-          batch_sink=changelog_sink(f"{out}/changelog"))
-    return latest_per_key(read_changelog(spark, f"{out}/changelog"),
-                          ["window_start", "change_type"], ["changes", "bot_changes"])
+          batch_sink=changelog_sink(f"{out}/changelog", keep=F.col("window_start").isNotNull()))
+    return f"{out}/changelog"
+
+
+def change_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming changes per one-minute event-time window and change type."""
+    out = run_folder(spark, "change_rate_per_minute")
+    changelog = run_change_rate(spark, folder, out)
+    return latest_per_key(read_changelog(spark, changelog), ["window_start", "change_type"],
+                          ["changes", "bot_changes"])
 
 
 def run_index_changes(spark: SparkSession, folder: str, store: str, out: str,

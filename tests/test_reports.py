@@ -164,3 +164,21 @@ def test_hourly_volume_over_several_batches(spark, sf001):
     assert set(single) == set(several)
     for k, (n, amount, users) in single.items():
         assert several[k][0] == n and several[k][2] == users and math.isclose(several[k][1], amount, rel_tol=1e-9)
+
+
+def test_late_changes_update_their_windows_across_batches(spark, odd):
+    from eventflow.session import run_folder
+    from eventflow.sources.archive import deliver_in_two_parts
+    from eventflow.streaming.runner import latest_per_key, read_changelog
+    out = run_folder(spark, "rate-resume")
+    first, rest = deliver_in_two_parts(spark, odd, "change_records", f"{out}/landing", 0.5)
+    first()
+    changelog = C.run_change_rate(spark, f"{out}/landing", out)
+    rest()
+    C.run_change_rate(spark, f"{out}/landing", out)
+    resumed = {(r.window_start, r.change_type): (r.changes, r.bot_changes)
+               for r in latest_per_key(read_changelog(spark, changelog), ["window_start", "change_type"],
+                                       ["changes", "bot_changes"]).collect()}
+    once = {(r.window_start, r.change_type): (r.changes, r.bot_changes)
+            for r in C.change_rate_per_minute(spark, odd).collect()}
+    assert resumed == once
