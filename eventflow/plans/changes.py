@@ -14,8 +14,7 @@ from eventflow.session import configure, materialize, run_folder
 from eventflow.sinks.documents import read_store, upsert_documents
 from eventflow.sinks.tables import upsert
 from eventflow.sinks.topics import quarantine
-from eventflow.sources.archive import (deliver_in_two_parts, distinct_records, read_archive,
-                                       read_topic_stream, records)
+from eventflow.sources.archive import deliver_in_two_parts, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 
 CHANGE_TOPIC = "change_records"
@@ -35,13 +34,11 @@ def typed_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct change record parsed once into typed columns, labels and
     reasons, stored so that later filters read values instead of re-parsing.
 
-    Copies of a record parse to the same values, so records are parsed before
-    de-duplication and the shuffle carries the typed columns, not the JSON text.
+    Records are de-duplicated before parsing: the parse then runs once per
+    record, spread over the shuffle's partitions.
     """
-    configure(spark)
-    view = C.change_view(read_archive(spark, folder, CHANGE_TOPIC, ["value", "timestamp"]))
-    typed = view.select(*TYPED, F.col("doc").isNotNull().alias("is_object"))
-    return materialize(distinct_records(typed))
+    view = change_view(spark, folder)
+    return materialize(view.select(*TYPED, F.col("doc").isNotNull().alias("is_object")))
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:
