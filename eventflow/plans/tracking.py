@@ -34,7 +34,9 @@ PUBLISHED = ["event_id", "userId", "username", "dateOfBirth", "Color", "ProductT
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tracking events, flattened (rows repeating an event id are copies)."""
     configure(spark)
-    raw = spark.read.parquet(table_path(folder, TRACKING_TABLE)).dropDuplicates(["event_id"])
+    raw = spark.read.parquet(table_path(folder, TRACKING_TABLE))
+    # Rows repeating an event id are identical copies, so distinct rows are
+    # distinct events (a hash aggregate over the flattened columns).
     return raw.select(
         "event_id", F.col("created_at").cast("timestamp").alias("created_at"),
         F.col("internalUser").isNull().alias("no_user"),
@@ -42,7 +44,7 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
         F.col("internalUser.dateOfBirth").cast("timestamp").alias("dateOfBirth"),
         F.col("internalProduct").isNull().alias("no_product"),
         F.col("internalProduct.color").alias("color"), F.col("internalProduct.productType").alias("productType"),
-        F.col("internalProduct.designType").alias("designType"))
+        F.col("internalProduct.designType").alias("designType")).distinct()
 
 
 def _schemas(spark: SparkSession, folder: str):
