@@ -1,11 +1,11 @@
-"""Connected components of a bipartite membership graph.
+"""Connected components of a membership graph.
 
 Members (users) are linked when they share a group (a page).  Instead of
 emitting every pair inside a group, each member is linked to the group's
 smallest member (a star), which keeps the same components with one edge per
-membership.  Components are then found by min-label propagation with pointer
-jumping; each round is checkpointed to the shared checkpoint folder so the
-lineage stays short and a lost executor recomputes one round only.
+membership.  Components are found by alternating large-star and small-star
+steps until the edges no longer change; the number of steps grows with the
+logarithm of the graph, not with its diameter.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.session import scratch_root
+from eventflow.session import Workspace
 
 
 def star_edges(memberships: DataFrame, member: str, group_cols: list[str]) -> DataFrame:
@@ -23,32 +23,57 @@ def star_edges(memberships: DataFrame, member: str, group_cols: list[str]) -> Da
     return pairs.join(mins, group_cols).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return (both.join(low, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them.
+
+    Every edge points from the larger to the smaller node."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(low, "src").where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"),
+                                                                              F.col("low").alias("dst"))
+    return moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and hash of an edge set, to tell whether a step changed it."""
+    h = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """Map every node that has an edge, except each component's smallest node,
+    to that smallest node (``node``, ``label``).
+
+    ``edges`` has ``src`` and ``dst`` of one comparable type; rows with a NULL
+    end and loops are ignored."""
+    space = Workspace(edges.sparkSession, "components")
+    now = space.keep(edges.where(F.col("src") != F.col("dst"))
+                     .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                     .distinct(), "edges-0")
+    mark, step = _fingerprint(now), 0
+    while mark[0]:
+        step += 1
+        now = space.keep(_small_star(_large_star(now)), f"edges-{step}")
+        new_mark = _fingerprint(now)
+        space.drop(f"edges-{step - 1}")
+        if new_mark == mark:
+            break
+        mark = new_mark
+    return now.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst``.  Returns
-    ``node, label``.
-    """
-    spark = nodes.sparkSession
-    scratch_root(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        # Each node takes the smallest label among itself and its neighbours.
-        seen = (both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-                .groupBy("src").agg(F.min("nl").alias("m")))
-        hooked = (labels.join(seen, labels["node"] == seen["src"], "left")
-                  .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
-        # Pointer jumping: adopt the label of one's label.
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = (hooked.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    ``node, label``."""
+    links = component_links(edges)
+    return (nodes.select("node").distinct().join(links, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))

@@ -95,3 +95,29 @@ def materialize(df):
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Workspace:
+    """Intermediate tables of one run, written as Parquet under the shared
+    folder, so that later steps read only the columns they need and a lost
+    executor costs one step."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = run_folder(spark, name)
+        self._kept: set[str] = set()
+
+    def keep(self, df, name: str):
+        """Compute ``df`` once and return the stored copy."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self._kept.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this workspace stored and no plan reads any more."""
+        if name in self._kept:
+            jvm = self.spark.sparkContext._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            self._kept.remove(name)
