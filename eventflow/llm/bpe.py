@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.batches import small_batches
 from eventflow.session import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -183,6 +184,7 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: str | None = Non
     """Token ids (``array<int>``) of a whole text column; NULL texts have none.
 
     ``vocabulary`` is the path of the tokenizer file on the machine that plans the job."""
+    small_batches()
     shared = spark.sparkContext.broadcast(Vocabulary(vocabulary_text(vocabulary)))  # a few MB, whatever the data
 
     @F.arrow_udf("array<int>")
@@ -198,6 +200,7 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: str | None = None
     """Text of a column of token ids: their tokens with a space between.
 
     Ids that the vocabulary lacks are left out; NULL gives an empty text."""
+    small_batches()
     shared = spark.sparkContext.broadcast(Vocabulary(vocabulary_text(vocabulary)).tokens)
 
     @F.arrow_udf("string")

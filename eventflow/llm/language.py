@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.batches import small_batches
 from eventflow.session import table_path
 
 UNKNOWN = "und"
@@ -136,6 +137,7 @@ def identify(spark: SparkSession, text: Column | str, model: LanguageModel) -> C
 
     The score is how much dearer the second-best language is, from 0 (a tie, won
     by the first name in order) to 1.  A text without letters is ``und`` with 0."""
+    small_batches()
     shared = spark.sparkContext.broadcast(model)  # bounded by the number of languages
 
     @F.pandas_udf("lang string, score double")

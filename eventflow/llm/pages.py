@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.batches import small_batches
 from eventflow.session import Workspace, table_path
 
 # A block is template when at least this many different surroundings hold it,
@@ -206,6 +207,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages that differ in one block only count once for it, so copies of an
     article don't turn the article into template."""
+    small_batches()
     space = Workspace(pages.sparkSession, "wrappers")
     outlines = space.keep(pages.select("host", "html").mapInPandas(
         _outline, "host string, tree string, nodes array<int>, hashes array<long>"), "outlines")

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.batches import small_batches
 from eventflow.session import Workspace, table_path
 
 BUCKETS = 1 << 14      # hash buckets of token context vectors
@@ -171,6 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 6000) -> Quality
 
     At most ``max_fit_rows`` labelled rows are used, chosen by a hash of their
     id.  Without any labelled row every text scores one half."""
+    small_batches()
     space = Workspace(docs.sparkSession, "quality")
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -199,6 +201,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     NULL and empty texts get the score of a text without tokens; all other
     columns pass through, except one already named ``score``, which is replaced."""
+    small_batches()
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size, a few MB
 
     @F.pandas_udf("double")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.batches import small_batches
 from eventflow.session import table_path
 
 
@@ -166,6 +167,7 @@ def find_secrets(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     Offsets count characters, the end is exclusive.  Matches of one kind don't
     overlap; those of different kinds may.  They are ordered by start, then by
     the order of the rules.  A NULL or empty text has none."""
+    small_batches()
     item = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
