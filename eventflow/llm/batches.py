@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 ROWS, BYTES = 2000, 4_000_000
@@ -14,3 +17,15 @@ def small_batches() -> None:
     conf = SparkSession.active().conf
     conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS))
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES))
+
+
+_remembered: dict[str, tuple[str, Any]] = {}
+
+
+def remembered(name: str, version: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept for later tasks of the same Python worker.
+
+    One object is kept for each name; a new version replaces it."""
+    if _remembered.get(name, ("",))[0] != version:
+        _remembered[name] = version, make()
+    return _remembered[name][1]

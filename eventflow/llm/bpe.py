@@ -13,6 +13,7 @@ import json
 import os
 import re
 import unicodedata
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import small_batches
+from eventflow.llm.batches import remembered, small_batches
 from eventflow.session import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -144,7 +145,15 @@ class Encoder(dict):
         """Encode the pieces first seen since the last call."""
         if not self.new:
             return
-        words = [(i, w) for i, piece in enumerate(self.new) for w in self._words(piece)]
+        lengths, ids = self._encode_new(self.new)
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
+        self.lengths = np.r_[self.lengths, lengths]
+        self.ids = np.r_[self.ids, ids]
+        self.new = []
+
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the ids of all one after another."""
+        words = [(i, w) for i, piece in enumerate(pieces) for w in self._words(piece)]
         plain = [w for _, w in words if isinstance(w, bytes)]
         ids, owner = self.vocabulary.merge(plain) if plain else (np.zeros(0, np.int32), np.zeros(0, np.int64))
         # Order of every word among all, so that special tokens fall into their place.
@@ -154,11 +163,7 @@ class Encoder(dict):
         ids = np.r_[ids, [w for _, w in marks]].astype(np.int32)
         order = np.argsort(at, kind="stable")
         piece_of = np.array([i for i, _ in words], np.int64)[at[order]] if words else at
-        lengths = np.bincount(piece_of, minlength=len(self.new))
-        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
-        self.lengths = np.r_[self.lengths, lengths]
-        self.ids = np.r_[self.ids, ids[order]]
-        self.new = []
+        return np.bincount(piece_of, minlength=len(pieces)), ids[order]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text, as a list array; a NULL text has none."""
@@ -186,10 +191,11 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: str | None = Non
     ``vocabulary`` is the path of the tokenizer file on the machine that plans the job."""
     small_batches()
     shared = spark.sparkContext.broadcast(Vocabulary(vocabulary_text(vocabulary)))  # a few MB, whatever the data
+    version = uuid.uuid4().hex
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = remembered("bpe", version, lambda: Encoder(shared.value))
         for texts in batches:
             yield encoder.encode(texts)
 

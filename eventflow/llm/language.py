@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import small_batches
+from eventflow.llm.batches import remembered, small_batches
 from eventflow.session import table_path
 
 UNKNOWN = "und"
@@ -139,10 +140,12 @@ def identify(spark: SparkSession, text: Column | str, model: LanguageModel) -> C
     by the first name in order) to 1.  A text without letters is ``und`` with 0."""
     small_batches()
     shared = spark.sparkContext.broadcast(model)  # bounded by the number of languages
+    version = uuid.uuid4().hex
 
     @F.pandas_udf("lang string, score double")
     def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names, costs = shared.value.names, _Costs(shared.value)
+        names = shared.value.names
+        costs = remembered("language", version, lambda: _Costs(shared.value))
         for texts in batches:
             out = []
             for value in texts:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import small_batches
+from eventflow.llm.batches import remembered, small_batches
 from eventflow.operators.graph import component_links
 from eventflow.session import Workspace, table_path
 
@@ -78,7 +78,7 @@ def collection_keys(found: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = _WordHashes()
+    hashes = remembered("shingles", "words", _WordHashes)
     for batch in batches:
         sets = [shingles(t, hashes) for t in batch["text"]]
         yield pd.DataFrame({
@@ -88,7 +88,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = _WordHashes()
+    hashes = remembered("shingles", "words", _WordHashes)
     for batch in batches:
         yield pd.DataFrame({"id": batch["doc_id"], "members": [shingles(t, hashes).astype(np.int64) for t in batch["text"]]})
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import small_batches
+from eventflow.llm.batches import remembered, small_batches
 from eventflow.session import Workspace, table_path
 
 BUCKETS = 1 << 14      # hash buckets of token context vectors
@@ -206,7 +206,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fitted, buckets = shared.value, _Buckets()
+        fitted, buckets = shared.value, remembered("quality", "buckets", _Buckets)
         for texts in batches:
             if len(texts):
                 x = np.stack([pooled(t, fitted.vectors, buckets) for t in texts])
