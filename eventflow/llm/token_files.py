@@ -41,6 +41,7 @@ END_ID = 2
 _TOTAL_BITS = 12      # the odds of a symbol add up to 4096
 _SYMBOLS = 16         # right by order 2, right by order 1, or 3 to 16 bits long
 _RATE = 5             # how slowly models follow the symbols seen
+_WEIGH = 8            # ids between two changes of the models' weights
 _SLOTS1, _SLOTS2, _SLOTS_ID = 64, 256, 1024
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -60,45 +61,61 @@ class _Lanes:
         self.next1 = np.zeros(n * _SLOTS_ID, np.int32)
         self.next2 = np.zeros(n * _SLOTS_ID, np.int32)
         self.merit = np.full((3, n), 1 << 8, np.int32)
-        self.last = np.zeros((2, n), np.int64)
+        self.weights = np.full((3, n, 1), 2, np.int16)
+        self.one = np.zeros(n, np.int64)  # the previous id of each block, hashed
+        self.two = np.zeros(n, np.int64)  # and the one before it
         self.lane = np.arange(n)
+        self.step = 0
 
     def look(self, n: int) -> np.ndarray:
         """Lower edges of the mixed odds for the next symbol of the first ``n`` blocks."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        both = one * 0x9E3779B1 + two * 0x85EBCA77
-        lane = self.lane[:n]
-        self.at1 = lane * _SLOTS1 + (one * 0x9E3779B1 >> 16) % _SLOTS1
-        self.at2 = lane * _SLOTS2 + (both >> 16) % _SLOTS2
-        self.id1 = lane * _SLOTS_ID + one % _SLOTS_ID
-        self.id2 = lane * _SLOTS_ID + (both >> 13) % _SLOTS_ID
-        self.guess1, self.guess2 = self.next1[self.id1], self.next2[self.id2]
-        self.seen = self.order0[:n], self.order1[self.at1], self.order2[self.at2]
-        merit = self.merit[:, :n]
-        part = 7 * merit[1:] // merit.sum(axis=0)
-        w1, w2 = part[0].astype(np.int16)[:, None], part[1].astype(np.int16)[:, None]
-        return (self.seen[0] * (np.int16(8) - w1 - w2) + self.seen[1] * w1 + self.seen[2] * w2) >> 3
+        one, lane = self.one[:n], self.lane[:n]
+        both = one + self.two[:n] * 5
+        self.at1 = lane * _SLOTS1 + (one >> 20 & _SLOTS1 - 1)
+        self.at2 = lane * _SLOTS2 + (both >> 20 & _SLOTS2 - 1)
+        self.id1 = lane * _SLOTS_ID + (one >> 16 & _SLOTS_ID - 1)
+        self.id2 = lane * _SLOTS_ID + (both >> 16 & _SLOTS_ID - 1)
+        self.guess1, self.guess2 = self.next1.take(self.id1), self.next2.take(self.id2)
+        self.seen = self.order0[:n], self.order1.take(self.at1, axis=0), self.order2.take(self.at2, axis=0)
+        mixed = self.seen[0] * self.weights[0, :n]
+        mixed += self.seen[1] * self.weights[1, :n]
+        mixed += self.seen[2] * self.weights[2, :n]
+        mixed >>= 3
+        return mixed
 
     def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        n, row = len(ids), np.arange(len(ids))
-        certain = _CERTAIN[symbol]
-        after = np.minimum(symbol + 1, _SYMBOLS - 1)
+        n = len(ids)
+        if self.step % _WEIGH == 0:
+            for k, edges in enumerate(self.seen):
+                self.merit[k, :n] += (_edges(edges, symbol)[1].astype(np.int32) - self.merit[k, :n] >> 2) + 1
+            part = 7 * self.merit[1:] // self.merit.sum(axis=0)
+            self.weights[1:, :, 0] = part
+            self.weights[0, :, 0] = 8 - part.sum(axis=0)
+        self.step += 1
+        certain = _CERTAIN.take(symbol, axis=0)
         for k, edges in enumerate(self.seen):
-            odds = np.where(symbol == _SYMBOLS - 1, 1 << _TOTAL_BITS, edges[row, after]) - edges[row, symbol]
-            self.merit[k, :n] += (odds - self.merit[k, :n] >> 4) + 1
-        self.order0[:n] += certain - self.seen[0] >> _RATE
-        self.order1[self.at1] = self.seen[1] + (certain - self.seen[1] >> _RATE)
-        self.order2[self.at2] = self.seen[2] + (certain - self.seen[2] >> _RATE)
-        self.next1[self.id1] = self.next2[self.id2] = ids
-        self.last[1, :n] = self.last[0, :n]
-        self.last[0, :n] = ids
+            move = certain - edges
+            move >>= _RATE
+            move += edges
+            if k == 0:
+                self.order0[:n] = move
+            elif k == 1:
+                self.order1[self.at1] = move
+            else:
+                self.order2[self.at2] = move
+        self.next1[self.id1] = ids
+        self.next2[self.id2] = ids
+        self.two[:n] = self.one[:n]
+        self.one[:n] = ids * np.int64(0x9E3779B1)
 
 
 def _edges(mixed: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    row = np.arange(len(symbol))
-    low = mixed[row, symbol].astype(np.uint64)
-    high = np.where(symbol == _SYMBOLS - 1, 1 << _TOTAL_BITS, mixed[row, np.minimum(symbol + 1, _SYMBOLS - 1)])
-    return low, high.astype(np.uint64) - low
+    """Lower edge and width of a symbol's share of the odds."""
+    at = np.arange(0, mixed.size, _SYMBOLS) + symbol
+    flat = np.append(mixed.ravel(), np.int16(0))
+    low, high = flat.take(at), flat.take(at + 1)
+    high[symbol == _SYMBOLS - 1] = 1 << _TOTAL_BITS
+    return low.astype(np.uint64), (high - low).astype(np.uint64)
 
 
 def _settle(low: np.ndarray, span: np.ndarray) -> np.ndarray:
