@@ -7,14 +7,17 @@ of similarity 0.75 share no table with a probability under 0.1 %.
 
 Candidates are confirmed on the full sets.  Copies of a set are one candidate.  In
 each table group, members are first compared with the group's smallest, then with
-its largest one, which joins large groups at linear cost; then every pair that is
-still in different components is compared, so no group is cut short.
+its largest one, which joins large groups at linear cost.  Members still in different
+components are then paired by their rare shingles, which finds every similar pair
+among them; so no group is cut short.  A sketch of 2,048 one-bit minhashes spares
+reading the full sets of pairs that lie four deviations below the limit.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,9 @@ HASHES = 3         # minhashes in a group
 _RANDOM = np.random.default_rng(75).integers(0, 2**63, (2, COLLECTIONS * HASHES), np.int64).astype(np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLICE = 20_000  # shingles hashed at once
+_BITS = 2048     # one-bit minhashes that foretell similarity
+_MAY_DIFFER = 316  # of them; a pair at the limit differs in 256 on average, deviation 15
+_FACTORS = np.random.default_rng(76).integers(0, 2**31, (2, _BITS), np.int64).astype(np.uint32)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -77,6 +83,17 @@ def collection_keys(found: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64)
 
 
+def bit_sketch(found: np.ndarray) -> np.ndarray:
+    """The lowest bit of many minhashes, packed into long integers."""
+    low = np.full(_BITS, np.iinfo(np.uint32).max, np.uint32)
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(short), 500):
+        part = short[start:start + 500, None] * (_FACTORS[0] | np.uint32(1)) + _FACTORS[1]
+        np.minimum(low, part.min(axis=0), out=low)
+    mixed = (low ^ low >> np.uint32(15)) * np.uint32(0x85EBCA6B)
+    return np.packbits(mixed >> np.uint32(31) != 0).view(np.int64)
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = remembered("shingles", "words", _WordHashes)
     for batch in batches:
@@ -90,7 +107,9 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = remembered("shingles", "words", _WordHashes)
     for batch in batches:
-        yield pd.DataFrame({"id": batch["doc_id"], "members": [shingles(t, hashes).astype(np.int64) for t in batch["text"]]})
+        sets = [shingles(t, hashes) for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["doc_id"], "members": [s.astype(np.int64) for s in sets],
+                            "bits": [bit_sketch(s) for s in sets]})
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -120,26 +139,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= SIMILAR * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
-def _candidates(rows: DataFrame, labels: DataFrame, against) -> DataFrame:
-    """Pairs of one table group that lie in different components so far.
-
-    ``against`` picks the member that the others meet; None pairs all of them."""
-    rows = rows.join(labels.select(F.col("node").alias("id"), "label"), "id", "left").select(
-        "key", "id", "n", F.coalesce("label", "id").alias("label"))
+def _undecided(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of table groups whose members lie in different components so far."""
     group = Window.partitionBy("key")
-    rows = rows.withColumns({"lo": F.min("label").over(group), "hi": F.max("label").over(group)}).where("lo < hi")
-    if against is None:
-        a, b = rows.alias("x"), rows.alias("y")
-        met = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))).select(
-            F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m"),
-            F.col("x.label").alias("la"), F.col("y.label").alias("lb"))
-    else:
-        pivot = against(F.struct("id", "n", "label")).over(group)
-        met = rows.withColumn("p", pivot).select(
-            F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"), "n", F.col("p.n").alias("m"),
-            F.col("label").alias("la"), F.col("p.label").alias("lb"))
-    fits = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
-    return met.where((F.col("la") != F.col("lb")) & fits).select("a", "b").distinct()
+    return (rows.join(labels.select(F.col("node").alias("id"), "label"), "id", "left")
+            .select("key", "id", "n", F.coalesce("label", "id").alias("label"))
+            .withColumns({"lo": F.min("label").over(group), "hi": F.max("label").over(group)}).where("lo < hi"))
+
+
+def _fits(n: str, m: str) -> Column:
+    return 100 * F.least(n, m) >= SIMILAR * F.greatest(n, m)
+
+
+def _with_one(rows: DataFrame, choose) -> DataFrame:
+    """Pairs of every member of a table group with the one that ``choose`` picks."""
+    met = rows.withColumn("p", choose(F.struct("id", "n", "label")).over(Window.partitionBy("key")))
+    return (met.where((F.col("label") != F.col("p.label")) & _fits("n", "p.n"))
+            .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
+
+
+def _with_rare_shingle(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of undecided documents that can still be similar.
+
+    Ordered from rare to common, two similar sets share a shingle within their
+    first quarters (and one more).  Documents that merely hold the same common
+    passage don't, so they are never paired.  Where one component holds most of a
+    shingle's documents, only the others look for partners."""
+    docs = rows.select("id", "n", "label").distinct()
+    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
+    held = docs.withColumn("size", size).join(sets, "id").select("id", "n", "label", "size", F.explode("members").alias("shingle"))
+    often = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    # A shingle that nobody shares takes a place in the first quarter but pairs nothing.
+    shared = held.join(often, "shingle").groupBy("id", "n", "label", "size").agg(
+        F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
+    left = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("shared"))
+    first = (shared.where(left > 0).select("id", "n", "label", "size", F.explode(F.slice("shared", 1, left.cast("int"))).alias("s"))
+             .select("id", "n", "label", "size", "s.shingle"))
+    largest = F.max(F.struct("size", "label")).over(Window.partitionBy("shingle"))["label"]
+    first = first.withColumn("main", largest)
+    first = first.join(sets.select("id", *[F.col("bits")[i].alias(f"b{i}") for i in range(_BITS // 64)]), "id")
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(_BITS // 64)])
+    x, y = first.where("label <> main").alias("x"), first.alias("y")
+    different = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _fits("x.n", "y.n")
+    different &= differ <= _MAY_DIFFER
+    return x.join(y, different).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -162,11 +205,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = space.keep(_table_rows(classes), "rows")
     wanted = rows.select("id").distinct()
     sets = space.keep(texts.join(wanted, texts["doc_id"] == wanted["id"], "left_semi")
-                      .mapInPandas(_full_sets, f"id {id_type}, members array<long>"), "sets")
+                      .mapInPandas(_full_sets, f"id {id_type}, members array<long>, bits array<long>"), "sets")
     links = labels = classes.select(F.col("id").alias("src"), F.col("id").alias("dst")).limit(0)
     labels = labels.toDF("node", "label")
-    for step, against in enumerate((F.min, F.max, None)):
-        pairs = space.keep(_candidates(rows, labels, against), f"pairs-{step}")
+    meetings = (lambda r: _with_one(r, F.min), lambda r: _with_one(r, F.max), lambda r: _with_rare_shingle(r, sets))
+    for step, meet in enumerate(meetings):
+        pairs = space.keep(meet(_undecided(rows, labels)), f"pairs-{step}")
         links = links.union(space.keep(_confirmed(pairs, sets), f"links-{step}"))
         labels = component_links(links)
     for name in ("rows", "sets"):
