@@ -107,7 +107,7 @@ class Vocabulary:
 class Encoder(dict):
     """Ids of every distinct piece of text between white space, numbered as first seen."""
 
-    LIMIT = 1_000_000  # pieces remembered before starting afresh
+    LIMIT = 400_000  # pieces remembered before starting afresh
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()

@@ -1,7 +1,7 @@
 """Files of token ids, packed by an adaptive context-mixing range coder.
 
 A file holds documents in ascending order and their ids as one stream, cut into
-blocks of 2,048 ids.  Each block starts with fresh models and has its own
+blocks of 1,024 ids.  Each block starts with fresh models and has its own
 checksum, so blocks can be read, or found damaged, one by one.
 
 The coder foresees the next id in two ways: the ids that last followed the previous
@@ -34,8 +34,8 @@ from eventflow.llm.bpe import Encoder, Vocabulary, vocabulary_text
 from eventflow.session import Workspace, table_path
 
 MAGIC = b"IDF1"
-BLOCK = 2048
-FILE_IDS = 6_000_000  # a file ends after the document that reaches this many ids
+BLOCK = 1024
+FILE_IDS = 3_000_000  # a file ends after the document that reaches this many ids
 END_ID = 2
 
 _TOTAL_BITS = 12      # the odds of a symbol add up to 4096

@@ -9,7 +9,7 @@ from eventflow.llm import bpe
 from eventflow.llm import token_files as T
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, 2047, 2048, 2049, 20_000])
+@pytest.mark.parametrize("n", [0, 1, 2, 1023, 1024, 1025, 20_000])
 def test_ids_survive_packing(n):
     rng = np.random.default_rng(n)
     for ids in (rng.integers(0, 1 << 16, n), np.full(n, 65535), np.zeros(n), rng.zipf(1.3, n) % 49408, np.arange(n) % 7):
@@ -21,10 +21,10 @@ def test_ids_survive_packing(n):
 
 def test_predictable_ids_shrink_and_damage_is_found():
     data = T.pack_file(np.array([5]), np.array([20_000]), np.tile([7, 300, 9000, 41_000], 5000))
-    assert len(data) < 8000
+    assert len(data) < 10_000
     broken = bytearray(data)
     broken[-9] ^= 1  # made up for this test: one flipped bit
-    with pytest.raises(ValueError, match="block 9 is damaged"):
+    with pytest.raises(ValueError, match="block 19 is damaged"):
         T.unpack_file(bytes(broken))
 
 
