@@ -81,35 +81,34 @@ class LanguageModel:
 
 
 class _Costs(dict):
-    """Word -> its number; ``rows`` holds its cost in every language."""
+    """Word -> its number, the row of ``table`` with its cost in every language."""
+
+    LIMIT = 400_000
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.automata = model.automata
         self.bits = [math.log2(a.size) for a in model.automata]
-        self.rows: list[list[float]] = []
+        self.table = np.zeros((2 * self.LIMIT, len(self.bits)))
 
     def __missing__(self, word: str) -> int:
         marked = f" {word} "
-        self.rows.append([bits * a.phrases(marked) for a, bits in zip(self.automata, self.bits)])
-        self[word] = number = len(self.rows) - 1
+        self[word] = number = len(self)
+        self.table[number] = [bits * a.phrases(marked) for a, bits in zip(self.automata, self.bits)]
         return number
 
     def of(self, text: str) -> np.ndarray | None:
         """Cost of a text in every language, or None if it has no letter."""
-        if len(self) > 400_000:
-            self.clear()
-            self.rows.clear()
         total, start = None, 0
         while start < len(text):
+            if len(self) > self.LIMIT:
+                self.clear()
             end = start + _PIECE
             while end < len(text) and text[end].isalpha():  # don't cut words
                 end += 1
             found = [self[w] for w in _LETTERS.findall(text[start:end].lower())]
             if found:
-                counts = np.bincount(found)
-                used = np.flatnonzero(counts)
-                cost = counts[used] @ np.array([self.rows[i] for i in used])
+                cost = self.table[found].sum(axis=0)
                 total = cost if total is None else total + cost
             start = end
         return total

@@ -9,15 +9,13 @@ Candidates are confirmed on the full sets.  Copies of a set are one candidate.
 each table group, members are first compared with the group's smallest, then with
 its largest one, which joins large groups at linear cost.  Members still in different
 components are then paired by their rare shingles, which finds every similar pair
-among them; so no group is cut short.  A sketch of 2,048 one-bit minhashes spares
-reading the full sets of pairs that lie four deviations below the limit.
+among them; so no group is cut short.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,9 +35,7 @@ HASHES = 3         # minhashes in a group
 _RANDOM = np.random.default_rng(75).integers(0, 2**63, (2, COLLECTIONS * HASHES), np.int64).astype(np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLICE = 20_000  # shingles hashed at once
-_BITS = 2048     # one-bit minhashes that foretell similarity
-_MAY_DIFFER = 316  # of them; a pair at the limit differs in 256 on average, deviation 15
-_FACTORS = np.random.default_rng(76).integers(0, 2**31, (2, _BITS), np.int64).astype(np.uint32)
+_HEAD = 10       # rarest shared shingles by which a pair is recognised as named before
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -83,17 +79,6 @@ def collection_keys(found: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64)
 
 
-def bit_sketch(found: np.ndarray) -> np.ndarray:
-    """The lowest bit of many minhashes, packed into long integers."""
-    low = np.full(_BITS, np.iinfo(np.uint32).max, np.uint32)
-    short = (found >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(short), 500):
-        part = short[start:start + 500, None] * (_FACTORS[0] | np.uint32(1)) + _FACTORS[1]
-        np.minimum(low, part.min(axis=0), out=low)
-    mixed = (low ^ low >> np.uint32(15)) * np.uint32(0x85EBCA6B)
-    return np.packbits(mixed >> np.uint32(31) != 0).view(np.int64)
-
-
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = remembered("shingles", "words", _WordHashes)
     for batch in batches:
@@ -107,9 +92,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = remembered("shingles", "words", _WordHashes)
     for batch in batches:
-        sets = [shingles(t, hashes) for t in batch["text"]]
-        yield pd.DataFrame({"id": batch["doc_id"], "members": [s.astype(np.int64) for s in sets],
-                            "bits": [bit_sketch(s) for s in sets]})
+        yield pd.DataFrame({"id": batch["doc_id"], "members": [shingles(t, hashes).astype(np.int64) for t in batch["text"]]})
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -172,16 +155,18 @@ def _with_rare_shingle(rows: DataFrame, sets: DataFrame) -> DataFrame:
     # A shingle that nobody shares takes a place in the first quarter but pairs nothing.
     shared = held.join(often, "shingle").groupBy("id", "n", "label", "size").agg(
         F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
-    left = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("shared"))
-    first = (shared.where(left > 0).select("id", "n", "label", "size", F.explode(F.slice("shared", 1, left.cast("int"))).alias("s"))
-             .select("id", "n", "label", "size", "s.shingle"))
+    left = F.size("shared") - F.ceil(F.col("n") * SIMILAR / 100) + 1
+    first = (shared.where(left > 0).select(
+        "id", "n", "label", "size", F.slice("shared.shingle", 1, _HEAD).alias("head"), F.size("shared").alias("n_shared"),
+        F.posexplode(F.slice("shared.shingle", 1, left.cast("int"))).alias("i", "shingle"))
+        .select("id", "n", "label", "size", "head", "shingle", (F.col("n_shared") - F.col("i")).alias("rest")))
     largest = F.max(F.struct("size", "label")).over(Window.partitionBy("shingle"))["label"]
     first = first.withColumn("main", largest)
-    first = first.join(sets.select("id", *[F.col("bits")[i].alias(f"b{i}") for i in range(_BITS // 64)]), "id")
-    differ = reduce(Column.__add__, [F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(_BITS // 64)])
     x, y = first.where("label <> main").alias("x"), first.alias("y")
     different = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _fits("x.n", "y.n")
-    different &= differ <= _MAY_DIFFER
+    # What follows the first common shingle must suffice; later common ones needn't name the pair again.
+    different &= (100 + SIMILAR) * F.least("x.rest", "y.rest") >= SIMILAR * (F.col("x.n") + F.col("y.n"))
+    different &= F.coalesce(F.get(F.array_intersect("x.head", "y.head"), F.lit(0)), F.col("x.shingle")) == F.col("x.shingle")
     return x.join(y, different).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
@@ -205,7 +190,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = space.keep(_table_rows(classes), "rows")
     wanted = rows.select("id").distinct()
     sets = space.keep(texts.join(wanted, texts["doc_id"] == wanted["id"], "left_semi")
-                      .mapInPandas(_full_sets, f"id {id_type}, members array<long>, bits array<long>"), "sets")
+                      .mapInPandas(_full_sets, f"id {id_type}, members array<long>"), "sets")
     links = labels = classes.select(F.col("id").alias("src"), F.col("id").alias("dst")).limit(0)
     labels = labels.toDF("node", "label")
     meetings = (lambda r: _with_one(r, F.min), lambda r: _with_one(r, F.max), lambda r: _with_rare_shingle(r, sets))
