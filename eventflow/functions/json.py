@@ -38,6 +38,12 @@ def parse_exact(text: Column) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def _is_integer(t: Column) -> Column:
+    """Whether a variant type is a JSON integer.  Integers beyond 64 bits are
+    stored as decimals of 19 and more digits, 1.0 as one of a single digit."""
+    return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+
+
 def json_type(v: Column) -> Column:
     """JSON type name of a variant: object, array, string, integer, decimal,
     boolean or null; SQL NULL for SQL NULL."""
@@ -47,7 +53,7 @@ def json_type(v: Column) -> Column:
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t == "STRING", F.lit("string"))
-        .when(t.isin(*_INTEGER_TYPES), F.lit("integer"))
+        .when(_is_integer(t), F.lit("integer"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t == "VOID", F.lit("null"))
         .otherwise(F.lit("decimal"))
@@ -108,7 +114,7 @@ def lenient_truth(m: Column) -> Column:
     t = F.schema_of_variant(m)
     return (
         F.when(t == "BOOLEAN", F.try_variant_get(m, "$", "boolean"))
-        .when(t.isin(*_INTEGER_TYPES), F.try_variant_get(m, "$", "bigint") != 0)
+        .when(_is_integer(t), F.try_variant_get(m, "$", "decimal(38,0)") != 0)
         .when(t == "STRING", java_trim(F.try_variant_get(m, "$", "string")) == "true")
         .otherwise(F.lit(False))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
 from eventflow.functions.text import utf8_text
+from eventflow.functions.times import timestamp_or_null
 
 BOT, NON_BOT, PARSE_ERROR = "bot", "non-bot", "parse-error"
 
@@ -58,7 +59,7 @@ def change_view(records: DataFrame) -> DataFrame:
     return base.select(
         "topic", "partition", "offset", "record_time", "text", "loose", "doc",
         label.alias("label"), reason.alias("reject_reason"),
-        F.timestamp_seconds(J.number_member(doc, "$.timestamp", "decimal(20,6)")).alias("event_time"),
+        timestamp_or_null(J.number_member(doc, "$.timestamp", "decimal(20,6)")).alias("event_time"),
         J.whole_member(doc, "$.id").alias("change_id"),
         J.string_member(doc, "$.type").alias("change_type"),
         J.whole_member(doc, "$.namespace", "int").alias("namespace"),

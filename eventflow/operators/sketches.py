@@ -13,11 +13,10 @@ def _misra_gries(batches, column: str, capacity: int):
         counts = pdf[column].value_counts(dropna=False)
         summary = summary.add(counts, fill_value=0).astype("int64")
         if len(summary) > capacity:
-            # Misra-Gries merge: subtract the (capacity+1)-th largest counter and
-            # keep the positive ones; every count drops by at most that amount.
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
+            # Misra-Gries merge: subtract the (capacity+1)-th largest counter from
+            # the larger ones.  Values tied with it stay at one, as they were seen.
+            largest = summary.nlargest(capacity + 1)
+            summary = (largest.iloc[:-1] - largest.iloc[-1]).clip(lower=1)
     if len(summary):
         yield pd.DataFrame({column: summary.index.astype(object), "count": summary.values.astype("int64")})
 

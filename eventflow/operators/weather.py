@@ -15,30 +15,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
+from eventflow.functions.times import timestamp_or_null
 
-_NUM = "decimal(38,10)"
+_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
-# Every leaf is read as text: a JSON number keeps its literal form, a JSON
+# Every number is read as text: a JSON number keeps its literal form, a JSON
 # string its content, so "1012", 1012 and 1012.0 are all readable numbers.
+# Members that must be strings keep their JSON type.
 BODY_SCHEMA = (
-    "id string, name string, dt string, "
-    "weather array<struct<id: string, main: string, description: string, icon: string>>, "
+    "id string, name variant, dt string, "
+    "weather array<struct<id: string, main: variant, description: variant, icon: variant>>, "
     "main struct<temp: string, pressure: string, humidity: string, temp_min: string, temp_max: string>, "
     "wind struct<speed: string, deg: string>"
 )
 
 
+def _number(text: Column, whole: bool, sql_type: str) -> Column:
+    """The typed value of a number's text; NULL if it cannot be read or held."""
+    double = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    if whole:
+        return F.when(double == F.rint(double), text.try_cast("decimal(38,10)").try_cast(sql_type))
+    value = double.try_cast(sql_type)
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _string(value: Column) -> Column:
+    """A JSON string's content; NULL for other types."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 class _Field:
     """One numeric leaf: presence, readability and the typed value."""
 
     def __init__(self, text: Column, whole: bool, sql_type: str):
-        num = text.try_cast(_NUM)
-        readable = num.isNotNull()
-        if whole:
-            readable = readable & (num == F.floor(num))
+        self.value = _number(text, whole, sql_type)
         self.present = text.isNotNull()
-        self.bad = self.present & ~readable
-        self.value = F.when(readable, num.cast(sql_type))
+        self.bad = self.present & self.value.isNull()
 
 
 def parse_responses(polls: DataFrame) -> DataFrame:
@@ -62,22 +74,22 @@ def parse_responses(polls: DataFrame) -> DataFrame:
     speed = _Field(b["wind"]["speed"], False, "float")
     deg = _Field(b["wind"]["deg"], True, "int")
     dt = _Field(b["dt"], True, "bigint")
-    items = b["weather"]
+    observed = timestamp_or_null(dt.value)
+    items, name = b["weather"], _string(b["name"])
 
     def item_id(e):
-        n = e["id"].try_cast(_NUM)
-        return F.when(n == F.floor(n), n.cast("bigint"))
+        return _number(e["id"], True, "bigint")
 
-    items_missing = F.exists(items, lambda e: e.isNull() | e["id"].isNull() | e["main"].isNull()
-                             | e["description"].isNull() | e["icon"].isNull())
+    items_missing = F.exists(items, lambda e: e.isNull() | e["id"].isNull() | _string(e["main"]).isNull()
+                             | _string(e["description"]).isNull() | _string(e["icon"]).isNull())
     items_bad = F.exists(items, lambda e: e["id"].isNotNull() & item_id(e).isNull())
     wind_present = b["wind"].isNotNull()
-    missing = (~(fid.present & b["name"].isNotNull() & items.isNotNull() & b["main"].isNotNull()
+    missing = (~(fid.present & name.isNotNull() & items.isNotNull() & b["main"].isNotNull()
                  & temp.present & pressure.present & humidity.present & tmin.present & tmax.present)
                | F.coalesce(items_missing, F.lit(False)))
     bad = (fid.bad | temp.bad | pressure.bad | humidity.bad | tmin.bad | tmax.bad
            | (wind_present & (F.coalesce(speed.bad, F.lit(False)) | F.coalesce(deg.bad, F.lit(False))))
-           | F.coalesce(dt.bad, F.lit(False)) | F.coalesce(items_bad, F.lit(False)))
+           | (dt.present & observed.isNull()) | F.coalesce(items_bad, F.lit(False)))
     reason = (F.when(F.col("status") != 200, F.lit("http_status"))
               .when(~F.col("_is_obj"), F.lit("bad_json"))
               .when(missing, F.lit("missing_field"))
@@ -88,15 +100,15 @@ def parse_responses(polls: DataFrame) -> DataFrame:
     return df.select(
         *polls.columns, "reject_reason",
         F.when(ok, fid.value).alias("city_id"),
-        F.when(ok, b["name"]).alias("name"),
-        F.when(ok, F.timestamp_seconds(dt.value)).alias("observed_at"),
+        F.when(ok, name).alias("name"),
+        F.when(ok, observed).alias("observed_at"),
         F.when(ok, temp.value).alias("temp"), F.when(ok, pressure.value).alias("pressure"),
         F.when(ok, humidity.value).alias("humidity"),
         F.when(ok & wind_present, speed.value).alias("wind_speed"),
         F.when(ok & wind_present, deg.value).alias("wind_deg"),
         F.when(ok, F.transform(items, lambda e: F.struct(
-            item_id(e).alias("id"), e["main"].alias("main"), e["description"].alias("description"),
-            e["icon"].alias("icon")))).alias("weather"),
+            item_id(e).alias("id"), _string(e["main"]).alias("main"), _string(e["description"]).alias("description"),
+            _string(e["icon"]).alias("icon")))).alias("weather"),
         F.when(ok, F.struct(temp.value.alias("temp"), pressure.value.alias("pressure"),
                             humidity.value.alias("humidity"), tmin.value.alias("temp_min"),
                             tmax.value.alias("temp_max"))).alias("main"),

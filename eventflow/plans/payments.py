@@ -240,8 +240,12 @@ def payment_anomaly_model(spark: SparkSession, folder: str, min_history: int = 5
     ``min_history`` payments fall back to the population figures.  The score
     is the larger absolute z-score of the two measures.
     """
-    v = validated(spark, folder).withColumn("la", F.log1p(F.greatest(F.col("totalAmount").cast("double"), F.lit(0.0)))) \
-        .withColumn("li", F.log1p(F.greatest(F.col("nbOfItems").cast("double"), F.lit(0.0))))
+
+    def size(name):  # negative values lie as far below zero as positive ones above
+        x = F.col(name).cast("double")
+        return F.signum(x) * F.log1p(F.abs(x))
+
+    v = validated(spark, folder).withColumns({"la": size("totalAmount"), "li": size("nbOfItems")})
     stats = [F.count(F.lit(1)).alias("n"), F.avg("la").alias("mu_a"), F.stddev_pop("la").alias("sd_a"),
              F.avg("li").alias("mu_i"), F.stddev_pop("li").alias("sd_i")]
     out = run_folder(spark, "payment_anomaly_model")

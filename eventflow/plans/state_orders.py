@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.binary import be_double
 from eventflow.functions.text import utf8_text
-from eventflow.operators.joins import join_lookup
 from eventflow.operators.ordered import running_index
 from eventflow.operators.sketches import rank_quantiles
 from eventflow.plans.topics import latest_commits
@@ -163,7 +162,7 @@ def replay_from_time(spark: SparkSession, folder: str,
     # Copies do not change a minimum, so the start offsets skip de-duplication.
     starts = (read_archive(spark, folder, STATE_TOPIC, ["timestamp"]).where(ts >= F.lit(start))
               .groupBy("partition").agg(F.min("offset").alias("start_offset")))
-    return (join_lookup(r, starts, ["partition"])
+    return (r.join(starts, ["partition"])
             .where(F.col("offset") >= F.col("start_offset"))
             .select("partition", "offset", "key", "value", ts.alias("timestamp")))
 
@@ -190,7 +189,7 @@ def relay_state_orders(spark: SparkSession, folder: str,
     r = decoded(spark, folder).withColumn(
         "amount", F.when(F.col("reject_reason").isNull(), F.col("amount")))
     per_group = r.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in groups])))
-    joined = join_lookup(per_group, positions, ["group_id", "partition"], "left")
+    joined = per_group.join(positions, ["group_id", "partition"], "left")
     read = joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
     return _log_columns(read.select("group_id", "partition", "offset", "state", "amount")).select(
         "group_id", "partition", "offset", "state", "amount", "log_kv", "log_po")
@@ -244,40 +243,38 @@ def receipts(sent: DataFrame, landed: DataFrame) -> DataFrame:
         F.when(delivered, F.lit("delivered")).otherwise(F.lit("failed")).alias("status"))
 
 
-def state_amount_forecast(spark: SparkSession, folder: str, history_days: int = 7) -> DataFrame:
+def state_amount_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each state's hourly order count and amount for the day after
     the data ends.
 
     The model is a seasonal profile: for every state and hour of day, the
-    mean hourly volume over the last ``history_days`` days, scaled by the
+    mean hourly volume over all days of the topic, scaled by the
     state's recent level trend (last-day total over the mean daily total).
     It is learnt from hourly aggregates only and saved as a table.
     """
     v = valid_orders(decoded(spark, folder)).withColumn("ts", F.col("timestamp").cast("timestamp"))
     hourly = materialize(v.groupBy("state", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
-    last_day = hourly.agg(F.max(F.to_date("hour")).alias("d")).first()["d"]  # one aggregate row
+    first_day, last_day = hourly.agg(F.min(F.to_date("hour")), F.max(F.to_date("hour"))).first()
     if last_day is None:
         return spark.createDataFrame([], "state string, forecast_hour timestamp, orders_forecast double, amount_forecast double")
-    first_day = last_day - dt.timedelta(days=history_days - 1)
-    recent = hourly.where(F.to_date("hour").between(F.lit(first_day), F.lit(last_day)))
-    profile = recent.groupBy("state", F.hour("hour").alias("hod")).agg(
+    history_days = (last_day - first_day).days + 1
+    profile = hourly.groupBy("state", F.hour("hour").alias("hod")).agg(
         (F.sum("orders") / history_days).alias("mean_orders"),
         (F.sum("amount") / history_days).alias("mean_amount"))
-    level = recent.groupBy("state").agg(
+    level = hourly.groupBy("state").agg(
         (F.sum(F.when(F.to_date("hour") == F.lit(last_day), F.col("orders")).otherwise(0))
          / F.greatest(F.sum("orders") / history_days, F.lit(1e-9))).alias("trend"))
     model = profile.join(level, "state")
     out = run_folder(spark, "state_amount_forecast")
     model.write.mode("overwrite").parquet(f"{out}/model")
     model = spark.read.parquet(f"{out}/model")
-    trend = F.least(F.greatest(F.col("trend"), F.lit(0.5)), F.lit(2.0))
     next_day = last_day + dt.timedelta(days=1)
     return model.select(
         "state",
         (F.lit(dt.datetime.combine(next_day, dt.time(), dt.timezone.utc)) + F.make_interval(hours=F.col("hod"))).alias("forecast_hour"),
-        (F.col("mean_orders") * trend).alias("orders_forecast"),
-        (F.col("mean_amount") * trend).alias("amount_forecast"))
+        (F.col("mean_orders") * F.col("trend")).alias("orders_forecast"),
+        (F.col("mean_amount") * F.col("trend")).alias("amount_forecast"))
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.joins import join_lookup
 from eventflow.operators.ordered import value_gaps
 from eventflow.session import configure, run_folder, table_path
 from eventflow.sources.archive import ARCHIVE_TABLES, RECORD_ID, all_archives, dedupe_archive, distinct_records
@@ -79,7 +78,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     ends = all_archives(spark, folder, []).groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"))
     positions = commits.select("group_id", "topic", "partition", "committed_offset")
-    behind = (join_lookup(offsets, positions, ["topic", "partition"])
+    behind = (offsets.join(positions, ["topic", "partition"])
               .where(F.col("offset") >= F.col("committed_offset"))
               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("behind")))
     return (commits.join(ends, ["topic", "partition"], "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.joins import join_lookup
 from eventflow.operators.weather import parse_responses
 from eventflow.session import configure, materialize, run_folder, table_path
 from eventflow.sinks.tables import upsert
@@ -87,7 +86,7 @@ def weather_city_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
         F.avg(F.col("temp").cast("double")).alias("avg_temp"))
     cities = spark.read.parquet(table_path(folder, CITIES)).select("city_id", "name", "country")
-    return join_lookup(daily, cities, ["city_id"], "left").select(
+    return daily.join(cities, ["city_id"], "left").select(
         "city_id", "day", "name", "country", "readings", "min_temp", "max_temp", "avg_temp")
 
 
