@@ -35,8 +35,9 @@ from eventflow.session import Workspace, table_path
 
 MAGIC = b"IDF1"
 BLOCK = 1024
-FILE_IDS = 3_000_000  # a file ends after the document that reaches this many ids
+FILE_IDS = 2_000_000  # a file ends after the document that reaches this many ids
 END_ID = 2
+_PIECES = 2000  # pieces of text that the library encodes at once
 
 _TOTAL_BITS = 12      # the odds of a symbol add up to 4096
 _SYMBOLS = 16         # right by order 2, right by order 1, or 3 to 16 bits long
@@ -242,8 +243,15 @@ class LibraryEncoder(Encoder):
         self.tokenizer = Tokenizer.from_str(text)
 
     def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.array([len(i) for i in found], np.int64), np.array([i for ids in found for i in ids], np.int32)
+        lengths, ids = [], []
+        for at in range(0, len(pieces), _PIECES):
+            part = pieces[at:at + _PIECES]
+            found = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(p) + 1 for p in part)])
+            owner = np.searchsorted(starts, np.array([start for start, _ in found.offsets], np.int64), side="right") - 1
+            lengths.append(np.bincount(owner, minlength=len(part)))
+            ids.append(np.array(found.ids, np.int32))
+        return np.concatenate(lengths), np.concatenate(ids)
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None) -> DataFrame:
