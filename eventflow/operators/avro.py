@@ -4,8 +4,8 @@ A registry-framed value is byte 0, a 4-byte big-endian schema id, then an Avro
 binary body.  Flat records of ``string``, ``int``, ``long``, ``float``,
 ``double``, ``boolean`` and ``enum`` fields are supported; that covers every
 schema the topics use.  Encoding is built from column expressions.  Decoding
-walks variable-length fields, which has no compact expression form, so it
-runs as an Arrow-batched pandas UDF: one call per batch of values.
+walks variable-length fields, which has no compact expression form, so it runs
+on whole Arrow batches: numpy reads one field of every record at a time.
 
 Schemas come from a registry table (``schema_id, subject, version, schema``);
 only the handful of schema texts of one subject are read on the driver.
@@ -14,11 +14,10 @@ only the handful of schema texts of one subject are read on the driver.
 from __future__ import annotations
 
 import json
-import struct
 from dataclasses import dataclass
 
-import pandas as pd
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,123 +59,153 @@ def registry_ids(registry: DataFrame, subject: str) -> list[int]:
             registry.where(F.col("subject") == subject).select("schema_id").collect()]
 
 
-def _read_varint(buf: bytes, i: int, max_bytes: int):
-    value = shift = 0
-    for k in range(max_bytes):
-        if i >= len(buf):
-            return None, i
-        b = buf[i]
-        i += 1
-        value |= (b & 0x7F) << shift
-        shift += 7
-        if b < 0x80:
-            return (value >> 1) ^ -(value & 1), i
-    return None, i
-
-
-def _decode_one(buf: bytes, start: int, fields: list[Field]):
-    """Decode one Avro body; returns (values, raw field bytes) or None."""
-    i = start
-    values, raw = {}, {}
-    for f in fields:
-        begin = i
-        if f.kind in ("string", "int", "long", "enum"):
-            n, i = _read_varint(buf, i, 10 if f.kind in ("string", "long") else 5)
-            if n is None:
-                return None
-            if f.kind == "string":
-                if n < 0 or i + n > len(buf):
-                    return None
-                try:
-                    values[f.name] = buf[i:i + n].decode("utf-8")
-                except UnicodeDecodeError:
-                    return None
-                i += n
-            elif f.kind == "enum":
-                if not 0 <= n < len(f.symbols):
-                    return None
-                values[f.name] = f.symbols[n]
-            else:
-                if f.kind == "int" and not -2 ** 31 <= n < 2 ** 31:
-                    return None
-                values[f.name] = n
-        elif f.kind in ("float", "double"):
-            width = 4 if f.kind == "float" else 8
-            if i + width > len(buf):
-                return None
-            # The value is rebuilt from its raw bytes in the JVM: NaN would not
-            # survive the trip through pandas.
-            values[f.name] = None
-            i += width
-        elif f.kind == "boolean":
-            if i >= len(buf) or buf[i] > 1:
-                return None
-            values[f.name] = buf[i] == 1
-            i += 1
-        raw[f.name] = buf[begin:i]
-    if i != len(buf):
-        return None
-    return values, raw
-
-
 _SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint", "float": "float",
                 "double": "double", "boolean": "boolean", "enum": "string"}
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "float": pa.float32(),
+                "double": pa.float64(), "boolean": pa.bool_(), "enum": pa.string()}
 
 
-def decoded_schema(schemas: dict[int, list[Field]], reader: list[str]) -> str:
-    kinds = {}
-    for fields in schemas.values():
-        for f in fields:
-            kinds.setdefault(f.name, f.kind)
-    cols = ["schema_id int", "reject_reason string"]
-    cols += [f"`{n}` {_SPARK_TYPES[kinds.get(n, 'string')]}" for n in reader]
-    cols += [f"`_raw_{n}` binary" for n in reader]
-    return ", ".join(cols)
-
-
-def framed_decoder(schemas: dict[int, list[Field]], reader: list[str]):
-    """An Arrow-batched UDF decoding framed Avro values into a struct of
-    ``schema_id, reject_reason``, the ``reader`` fields and their raw bytes."""
-    schema = decoded_schema(schemas, reader)
-
-    @F.pandas_udf(schema)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = []
-        for buf in values:
-            sid = reason = None
-            out, raw = {}, {}
-            if buf is None:
-                reason = "null_value"
-            else:
-                buf = bytes(buf)
-                if len(buf) < 5 or buf[0] != 0:
-                    reason = "bad_header"
-                else:
-                    sid = struct.unpack(">i", buf[1:5])[0]
-                    fields = schemas.get(sid)
-                    if fields is None:
-                        reason = "unknown_schema"
-                    else:
-                        got = _decode_one(buf, 5, fields)
-                        if got is None:
-                            reason = "bad_body"
-                        else:
-                            out, raw = got
-            row = {"schema_id": sid, "reject_reason": reason}
-            for n in reader:
-                row[n] = out.get(n)
-                row[f"_raw_{n}"] = raw.get(n)
-            rows.append(row)
-        frame = pd.DataFrame(rows, columns=["schema_id", "reject_reason", *reader, *[f"_raw_{n}" for n in reader]])
-        frame["schema_id"] = frame["schema_id"].astype("Int32")
-        return frame
-
-    return decode
+def _varints(data: np.ndarray, at: np.ndarray, stop: np.ndarray, max_bytes: int):
+    """The zigzag varint at each position: values, next positions, and which were readable."""
+    raw = np.zeros(len(at), np.uint64)
+    at, open_ = at.copy(), np.ones(len(at), bool)
+    ok = np.zeros(len(at), bool)
+    for k in range(max_bytes):
+        open_ &= at < stop
+        byte = np.where(open_, data[np.where(open_, at, 0)], 0).astype(np.uint64)
+        if k == 9:  # one bit of a 64-bit number is left
+            open_ &= byte < 2
+        raw |= np.where(open_, byte & np.uint64(0x7F), np.uint64(0)) << np.uint64(7 * k)
+        at += open_
+        ok |= open_ & (byte < 0x80)
+        open_ &= byte >= 0x80
+    half = (raw >> np.uint64(1)).astype(np.int64)
+    return np.where(raw & np.uint64(1), ~half, half), at, ok
+
+
+def _fixed(data: np.ndarray, at: np.ndarray, ok: np.ndarray, dtype: str) -> np.ndarray:
+    """The fixed-width number at each position; any value where not ``ok``."""
+    width = np.dtype(dtype).itemsize
+    return data[np.where(ok, at, 0)[:, None] + np.arange(width)].copy().view(dtype)[:, 0]
+
+
+def _slices(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The bytes ``at .. at + size`` of every row as one Arrow array."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    flat = data[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(at),
+                                 [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(flat)])
+
+
+def _not_utf8(values: pa.Array, first: int = 0) -> list[int]:
+    """Positions of values that are not UTF-8, found by halving whatever fails to convert."""
+    try:
+        values.cast(pa.large_string())
+        return []
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return [first]
+        half = len(values) // 2
+        return _not_utf8(values[:half], first) + _not_utf8(values[half:], first + half)
+
+
+def _decode_bodies(data: np.ndarray, at: np.ndarray, stop: np.ndarray, fields: list[Field]):
+    """Field columns of Avro bodies, and which bodies hold exactly one record."""
+    good = np.ones(len(at), bool)
+    columns = {}
+    for f in fields:
+        if f.kind in ("float", "double", "boolean"):
+            dtype = {"float": "<f4", "double": "<f8", "boolean": "u1"}[f.kind]
+            good &= at + np.dtype(dtype).itemsize <= stop
+            value = _fixed(data, at, good, dtype)
+            at = at + np.dtype(dtype).itemsize
+            if f.kind == "boolean":
+                good &= value < 2
+                value = value == 1
+            columns[f.name] = pa.array(value)
+            continue
+        value, at, read = _varints(data, at, stop, 10 if f.kind in ("string", "long") else 5)
+        good &= read
+        if f.kind == "string":
+            good &= (value >= 0) & (value <= stop - at)
+            size = np.where(good, value, 0)
+            text = _slices(data, np.where(good, at, 0), size)
+            bad = _not_utf8(text)
+            if bad:
+                good[bad] = False
+                text = _slices(data, np.where(good, at, 0), np.where(good, size, 0))
+            columns[f.name] = text.cast(pa.string())
+            at = at + size
+        elif f.kind == "enum":
+            good &= (value >= 0) & (value < len(f.symbols))
+            columns[f.name] = pa.array(f.symbols, pa.string()).take(pa.array(np.where(good, value, 0)))
+        elif f.kind == "int":
+            good &= (value >= -2 ** 31) & (value < 2 ** 31)
+            columns[f.name] = pa.array(value.astype(np.int32))
+        else:
+            columns[f.name] = pa.array(value)
+    return columns, good & (at == stop)
+
+
+def field_kinds(schemas: dict[int, list[Field]], reader: list[str]) -> dict[str, str]:
+    """The type of every ``reader`` field; fields that no schema has are NULL strings."""
+    kinds = {f.name: f.kind for fields in reversed(schemas.values()) for f in fields}
+    return {n: kinds.get(n, "string") for n in reader}
+
+
+def decode_batch(values: pa.Array, schemas: dict[int, list[Field]], reader: list[str]) -> pa.StructArray:
+    """Decode one Arrow batch of framed values: ``schema_id, reject_reason`` and the ``reader`` fields."""
+    values = values.cast(pa.large_binary())
+    n = len(values)
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, n + 1, values.offset * 8) if n else np.zeros(1, np.int64)
+    content = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
+    data = np.concatenate([content, np.zeros(8, np.uint8)])  # fixed-width reads stay inside
+    start, stop = offsets[:-1], offsets[1:]
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    header = present & (stop - start >= 5)
+    header &= data[np.where(header, start, 0)] == 0
+    ids = _fixed(data, start + 1, header, ">i4").astype(np.int32)
+
+    reason = np.where(present, np.where(header, "unknown_schema", "bad_header"), "null_value").astype(object)
+    kinds = field_kinds(schemas, reader)
+    # Rows of each schema are decoded together, then put back in the order of the batch.
+    parts = {name: [pa.nulls(1, _ARROW_TYPES[kind])] for name, kind in kinds.items()}
+    source, filled = np.zeros(n, np.int64), 1
+    for schema_id, fields in schemas.items():
+        rows = np.flatnonzero(header & (ids == schema_id))
+        if not len(rows):
+            continue
+        columns, good = _decode_bodies(data, start[rows] + 5, stop[rows], fields)
+        reason[rows] = np.where(good, None, "bad_body")
+        source[rows] = np.where(good, filled + np.arange(len(rows)), 0)
+        filled += len(rows)
+        for name, kind in kinds.items():
+            parts[name].append(columns[name].cast(_ARROW_TYPES[kind]) if name in columns
+                               else pa.nulls(len(rows), _ARROW_TYPES[kind]))
+    order = pa.array(source)
+    return pa.StructArray.from_arrays(
+        [pa.array(ids, mask=~header), pa.array(reason, pa.string()),
+         *[pa.concat_arrays(parts[name]).take(order) for name in reader]],
+        ["schema_id", "reject_reason", *reader])
+
+
+def _little_endian(number: Column, kind: str) -> Column:
+    """IEEE 754 bytes of a ``float`` or ``double``, least significant first."""
+    dtype = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}[kind]
+
+    @F.arrow_udf("binary")
+    def encode(values: pa.Array) -> pa.Array:
+        flat = values.fill_null(0).to_numpy(zero_copy_only=False).astype(dtype)
+        ends = np.arange(len(flat) + 1, dtype=np.int32) * dtype.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(flat), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
+
+    return F.when(number.isNotNull(), encode(number.cast(kind)))
 
 
 def encode_body(values: dict[str, Column], fields: list[Field]) -> Column:
-    """Avro body bytes for ``values`` in the writer order of ``fields``
-    (string, int, long and enum fields)."""
+    """Avro body bytes for ``values`` in the writer order of ``fields``; NULL
+    if any value is NULL."""
     parts = []
     for f in fields:
         v = values[f.name]
@@ -187,8 +216,10 @@ def encode_body(values: dict[str, Column], fields: list[Field]) -> Column:
         elif f.kind == "enum":
             ordinal = F.array_position(F.array(*[F.lit(s) for s in f.symbols]), v) - 1
             parts.append(B.avro_int_bytes(ordinal, 5))
+        elif f.kind == "boolean":
+            parts.append(F.unhex(F.when(v, "01").when(~v, "00")))
         else:
-            raise ValueError(f"encoding {f.kind} fields is not supported")
+            parts.append(_little_endian(v, f.kind))
     return F.concat(*parts)
 
 
@@ -197,27 +228,19 @@ def decode_framed(df: DataFrame, value_col: str, schemas: dict[int, list[Field]]
     """Decode framed values against their writer schemas.
 
     Adds ``schema_id`` (when the value has a header), ``reject_reason``
-    (null_value, bad_header, unknown_schema, bad_body or NULL), one column per
-    ``reader`` field matched by name whatever the writer's field order (NULL
-    for rejected rows), and ``_raw_<field>`` with each field's encoded bytes.
+    (null_value, bad_header, unknown_schema, bad_body or NULL) and one column
+    per ``reader`` field, matched by name whatever the writer's field order
+    (NULL for rejected rows).
     """
-    decoded = framed_decoder(schemas, reader)(F.col(value_col))
-    kinds = {}
-    for fields in schemas.values():
-        for f in fields:
-            kinds.setdefault(f.name, f.kind)
-
-    def field(n):
-        raw = F.col("_decoded")[f"_raw_{n}"]
-        if kinds.get(n) == "float":
-            return B.le_float(raw, 1)
-        if kinds.get(n) == "double":
-            le = F.unhex(F.concat(*[F.lpad(F.hex(B.byte_at(raw, 8 - i)), 2, "0") for i in range(8)]))
-            return B.be_double(le, 1)
-        return F.col("_decoded")[n]
-
-    return df.withColumn("_decoded", decoded).select(
-        *df.columns, F.col("_decoded.schema_id").alias("schema_id"),
-        F.col("_decoded.reject_reason").alias("reject_reason"),
-        *[field(n).alias(n) for n in reader],
-        *[F.col("_decoded")[f"_raw_{n}"].alias(f"_raw_{n}") for n in reader])
+    kinds = field_kinds(schemas, reader)
+    schema = ", ".join(["schema_id int", "reject_reason string",
+                        *[f"`{n}` {_SPARK_TYPES[kind]}" for n, kind in kinds.items()]])
+
+    @F.arrow_udf(schema)
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_batch(values, schemas, reader)
+
+    # Declared nondeterministic so that filters on decoded fields stay above
+    # this step instead of repeating it below.
+    return df.withColumn("_decoded", decode.asNondeterministic()(F.col(value_col))).select(
+        *df.columns, *[F.col("_decoded")[n].alias(n) for n in ["schema_id", "reject_reason", *reader]])

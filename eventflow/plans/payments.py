@@ -68,10 +68,10 @@ def kept_payments(decoded: DataFrame) -> DataFrame:
             .withColumn("userId", F.upper(F.col("userId"))))
 
 
-def publish_frame(kept: DataFrame, schema_id: int) -> DataFrame:
-    """Output records keyed by transaction id, framed Avro with ``schema_id``
-    (fields in the order userId, totalAmount, nbOfItems)."""
-    body = F.concat(B.avro_string_bytes(F.col("userId")), F.col("_raw_totalAmount"), F.col("_raw_nbOfItems"))
+def publish_frame(kept: DataFrame, schema_id: int, fields: list[avro.Field]) -> DataFrame:
+    """Output records keyed by transaction id, framed Avro in the field order of
+    the schema ``schema_id``."""
+    body = avro.encode_body({n: F.col(n) for n in ORDER_FIELDS}, fields)
     return kept.select(F.col("key"), B.framed(schema_id, body).alias("value"), "timestamp")
 
 
@@ -120,7 +120,8 @@ def run_validate_payments(spark: SparkSession, folder: str, out: str, *, publish
             ).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
             kept = d.where(F.col("outcome") == "kept").withColumn("userId", F.upper(F.col("userId")))
             kept.select(*VALIDATED, "timestamp").write.mode("overwrite").parquet(f"{out}/kept/batch_id={batch_id}")
-            publish_frame(kept, publish_schema).write.mode("overwrite").parquet(f"{out}/topic/batch_id={batch_id}")
+            (publish_frame(kept, publish_schema, schemas[publish_schema])
+             .write.mode("overwrite").parquet(f"{out}/topic/batch_id={batch_id}"))
         finally:
             d.unpersist()
 
@@ -136,6 +137,15 @@ def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["kept"]).select(*VALIDATED)
 
 
+def publish_payments_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The published payments as their readers see them: key and value bytes of
+    every record on the output topic, and the fields that the value decodes to."""
+    paths = run_validate_payments(spark, folder, run_folder(spark, "publish_payments_topic"))
+    schemas = avro.registry_schemas(registry(spark, folder), PAYMENT_SUBJECT)
+    topic = spark.read.parquet(paths["topic"]).select("key", "value")
+    return avro.decode_framed(topic, "value", schemas, ORDER_FIELDS).select("key", "value", *ORDER_FIELDS)
+
+
 def validated(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the validated payments, with record timestamps."""
     return kept_payments(decoded_payments(spark, folder)).select(*VALIDATED, "timestamp")

@@ -84,6 +84,22 @@ def test_framed_decoder_matches_reference(spark):
             assert row["totalAmount"] == fields["totalAmount"]
 
 
+def test_every_field_kind_has_fixed_bytes_and_reads_back(spark):
+    fields = [avro.Field("flag", "boolean"), avro.Field("n", "long"), avro.Field("x", "float"),
+              avro.Field("y", "double"), avro.Field("text", "string")]
+    rows = [(True, 2 ** 62 + 1, 100.0, -0.0, "é"), (False, -2 ** 63, -5.5, 1e300, ""), (True, 2 ** 63 - 1, 0.0, 0.5, "ab")]
+    df = spark.createDataFrame(rows, "flag boolean, n long, x float, y double, text string")
+    names = [f.name for f in fields]
+    framed = df.select(B.framed(7, avro.encode_body({n: F.col(n) for n in names}, fields)).alias("value"))
+    written = [bytes(r.value) for r in framed.collect()]
+    assert written[0].hex() == "0000000007" "01" "82808080808080808001" "0000c842" "0000000000000080" "04c3a9"
+    # A NULL in the same batch must not cost the large numbers their last digits.
+    back = avro.decode_framed(framed.unionByName(spark.createDataFrame([(None,)], "value binary")).coalesce(1),
+                              "value", {7: fields}, names)
+    got = back.where("reject_reason IS NULL").select(names).collect()
+    assert [tuple(r) for r in got] == rows and math.copysign(1, got[0].y) == -1
+
+
 def test_tokenizer_matches_java_split(spark):
     cases = {"Hello hello": ["hello", "hello"], "": [""], " ": [], " a": ["", "a"],
              "a  b": ["a", "", "b"], "a  ": ["a"], "A,b a\tb": ["a,b", "a\tb"], "a \n": ["a", "\n"],
