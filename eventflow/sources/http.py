@@ -2,25 +2,23 @@
 
 ``fetch_by_key`` sends one request per key from executor tasks and returns the
 raw status and body, so parsing can be replayed later from stored responses.
-``WeatherPollSource`` is a Python streaming data source that repeats the
-fetch on a fixed interval; each micro-batch polls every key once, spread over
-``min(keys, max_tasks)`` input partitions.  The transport is injectable: the
-default one calls the weather API with the ``q`` and ``APPID`` parameters; a
-caller may pass any function of a pandas DataFrame of keys that returns
-``(status, body)`` lists.
+``poll_by_key`` repeats the fetch on a fixed interval as a restartable stream.
+The transport is injectable: :func:`http_transport` calls the weather API with
+the ``q`` and ``APPID`` parameters; a caller may pass any function of a pandas
+DataFrame of keys that returns ``(status, body)`` lists.
 """
 
 from __future__ import annotations
 
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_WEATHER_URL = "https://api.openweathermap.org/data/2.5/weather"
 
@@ -72,90 +70,26 @@ def fetch_by_key(keys: DataFrame, transport: Transport, *, key_col: str = "query
     return spread.mapInPandas(run, f"{schema}, status int, body string, fetched_at timestamp")
 
 
-def split_keys(keys: list[str], max_tasks: int) -> list[list[str]]:
-    """Round-robin groups of keys, ``min(len(keys), max_tasks)`` of them."""
-    n = max(1, min(len(keys), max_tasks))
-    return [keys[i::n] for i in range(n)]
+def poll_by_key(keys: DataFrame, transport: Transport, out: str, *, key_col: str = "query",
+                interval_seconds: float = 10.0, tasks: int = 4) -> StreamingQuery:
+    """Fetch every key once per interval for as long as the returned query runs.
 
+    Round N of the poll is stored under ``out/responses/poll_round=N``.  The
+    checkpoint under ``out`` counts the rounds: a restarted poll goes on with
+    the next one, and a round that was interrupted is fetched again and
+    replaces its first attempt.
+    """
+    def fetch(_: DataFrame, poll_round: int) -> None:
+        (fetch_by_key(keys, transport, key_col=key_col, tasks=tasks)
+         .withColumn("task_id", F.spark_partition_id())
+         .write.mode("overwrite").parquet(f"{out}/responses/poll_round={poll_round}"))
 
-try:
-    from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-except ImportError:  # pragma: no cover - older Spark without Python data sources
-    DataSource = object
-    DataSourceStreamReader = object
-    InputPartition = object
-
-
-class _KeyGroup(InputPartition):
-    def __init__(self, round_no: int, task: int, keys: list[str]):
-        self.round_no = round_no
-        self.task = task
-        self.keys = keys
-
-
-class WeatherPollReader(DataSourceStreamReader):
-    """Offsets count poll rounds; a round becomes available every interval."""
-
-    def __init__(self, options: dict, transport: Transport | None):
-        self.keys = [k for k in options.get("keys", "").split("|") if k]
-        self.max_tasks = int(options.get("max_tasks", "4"))
-        self.interval = float(options.get("interval_seconds", "10"))
-        self.max_rounds = int(options.get("max_rounds", "0")) or None
-        self.started = time.time()
-        self.transport = transport or http_transport(options.get("url", DEFAULT_WEATHER_URL),
-                                                     options["api_key"])
-
-    def initialOffset(self) -> dict:
-        return {"round": 0}
-
-    def latestOffset(self) -> dict:
-        rounds = int((time.time() - self.started) // self.interval) + 1
-        if self.max_rounds:
-            rounds = min(rounds, self.max_rounds)
-        return {"round": rounds}
-
-    def partitions(self, start: dict, end: dict):
-        groups = split_keys(self.keys, self.max_tasks)
-        return [_KeyGroup(r, t, g) for r in range(start["round"], end["round"]) for t, g in enumerate(groups)]
-
-    def read(self, partition: _KeyGroup):
-        batch = pd.DataFrame({"query": partition.keys})
-        statuses, bodies = self.transport(batch)
-        for key, status, body in zip(partition.keys, statuses, bodies):
-            yield (partition.round_no, partition.task, key, int(status), body)
-
-    def commit(self, end: dict) -> None:
-        pass
-
-
-class WeatherPollSource(DataSource):
-    """``spark.readStream.format("weather_poll")`` with options ``keys``
-    (``|``-separated city queries), ``api_key``, ``url``, ``max_tasks`` and
-    ``interval_seconds``."""
-
-    transport: Transport | None = None
-
-    @classmethod
-    def name(cls) -> str:
-        return "weather_poll"
-
-    def schema(self) -> str:
-        return "poll_round bigint, task_id int, city string, status int, body string"
-
-    def streamReader(self, schema):
-        return WeatherPollReader(self.options, type(self).transport)
+    ticks = keys.sparkSession.readStream.format("rate").load()
+    return (ticks.writeStream.foreachBatch(fetch).option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds").start())
 
 
-def weather_poll_stream(spark, keys: list[str], *, api_key: str = "", url: str = DEFAULT_WEATHER_URL,
-                        max_tasks: int = 4, interval_seconds: float = 10.0,
-                        transport: Transport | None = None, max_rounds: int | None = None) -> DataFrame:
-    """A streaming DataFrame of raw poll responses (one row per key per round)."""
-    source = type("WeatherPollSourceBound", (WeatherPollSource,), {"transport": staticmethod(transport)
-                                                                   if transport else None})
-    spark.dataSource.register(source)
-    reader = (spark.readStream.format("weather_poll").option("keys", "|".join(keys))
-              .option("api_key", api_key).option("url", url).option("max_tasks", str(max_tasks))
-              .option("interval_seconds", str(interval_seconds)))
-    if max_rounds:
-        reader = reader.option("max_rounds", str(max_rounds))
-    return reader.load().withColumn("requested_at", F.current_timestamp())
+def key_table(spark: SparkSession, text: str, key_col: str = "query") -> DataFrame:
+    """The keys of a comma-separated list, such as a setting, as a table."""
+    listed = spark.range(1).select(F.explode(F.split(F.lit(text), ",")).alias(key_col))
+    return listed.select(F.trim(key_col).alias(key_col)).where(F.col(key_col) != "")

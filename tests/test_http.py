@@ -1,8 +1,10 @@
 """The HTTP fetch and the polling stream with a made-up transport (no network)."""
 
+from collections import Counter
+
 from eventflow.operators.weather import parse_responses
 from eventflow.session import run_folder
-from eventflow.sources.http import fetch_by_key, split_keys, weather_poll_stream
+from eventflow.sources.http import fetch_by_key, key_table, poll_by_key
 
 # Made-up responses: one good body per city, an error for an unknown one.
 BODY = ('{"id":%d,"name":"%s","dt":1772432400,"weather":[{"id":800,"main":"Clear","description":"sky",'
@@ -33,22 +35,23 @@ def test_fetch_by_key_one_request_per_city(spark):
     assert got["Nowhere,zz"][0] == 404 and got["Town,aa"] == (200, BODY % (7, "Town"))
 
 
-def test_split_keys_round_robin():
-    assert split_keys(["a", "b", "c", "d", "e"], 2) == [["a", "c", "e"], ["b", "d"]]
-    assert split_keys(["a"], 4) == [["a"]]
+def run_rounds(cities, out, rounds):
+    query = poll_by_key(cities, make_transport(), out, interval_seconds=1, tasks=2)
+    while query.isActive and len(query.recentProgress) < rounds:
+        query.awaitTermination(1)
+    query.stop()
 
 
-def test_poll_stream_rounds(spark):
+def test_restarted_poll_goes_on_with_the_next_round(spark):
     out = run_folder(spark, "poll-test")
-    keys = ["Town,aa", "Village,bb", "Nowhere,zz"]
-    stream = weather_poll_stream(spark, keys, max_tasks=2, interval_seconds=0.01, transport=make_transport(),
-                                 max_rounds=3)
-    query = (stream.writeStream.format("parquet").option("path", f"{out}/raw")
-             .option("checkpointLocation", f"{out}/cp").trigger(processingTime="1 second").start())
-    query.processAllAvailable()
-    query.stop()
-    raw = spark.read.parquet(f"{out}/raw")
-    assert raw.count() == 9
-    assert sorted(r.task_id for r in raw.select("task_id").distinct().collect()) == [0, 1]
-    parsed = parse_responses(raw.withColumnRenamed("poll_round", "poll_id"))
-    assert parsed.where("reject_reason IS NULL").count() == 6
+    cities = key_table(spark, "Town, Village,Nowhere,")
+    run_rounds(cities, out, 2)
+    before = {r.poll_round for r in spark.read.parquet(f"{out}/responses").select("poll_round").collect()}
+    run_rounds(cities, out, 1)
+    raw = spark.read.parquet(f"{out}/responses")
+    got = Counter((r.poll_round, r.query) for r in raw.collect())
+    rounds = {r for r, _ in got}
+    assert rounds == set(range(len(rounds))) and rounds > before
+    assert len(got) == 3 * len(rounds) and set(got.values()) == {1}
+    parsed = parse_responses(raw.withColumnRenamed("query", "city").withColumnRenamed("poll_round", "poll_id"))
+    assert parsed.where("reject_reason IS NULL").count() == 2 * len(rounds)
