@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
@@ -30,8 +30,11 @@ def publish_change_feed(spark: SparkSession, folder: str, *, fmt: str = "parquet
                         options: dict | None = None) -> DataFrame:
     """Publish every feed event to the change topic keyed by event name.
 
-    Records are written in feed order within each stream; a Kafka target gets
-    the idempotent, fully acknowledged producer settings.
+    Each record carries its ``stream`` and ``seq`` as headers, so readers can
+    restore the order of a stream whatever the topic's partitions.  A Kafka
+    target gets the idempotent, fully acknowledged producer settings, and one
+    task sends a stream from first to last, so that records with equal keys
+    also arrive in order.
     """
     records = change_feed_records(spark, folder)
     out = run_folder(spark, "publish_change_feed")
@@ -40,11 +43,17 @@ def publish_change_feed(spark: SparkSession, folder: str, *, fmt: str = "parquet
     ordered = records.repartitionByRange("stream", "seq").sortWithinPartitions("stream", "seq")
     ordered.write.mode("overwrite").parquet(f"{out}/records")
     written = spark.read.parquet(f"{out}/records")
-    append_topic(written.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value")),
+    sends = written.repartition("stream").sortWithinPartitions("stream", "seq") if fmt == "kafka" else written
+    append_topic(sends.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                              F.array(_header("stream"), _header("seq")).alias("headers")),
                  f"{out}/topic", topic="site.changes", fmt=fmt, options={**DURABLE_PRODUCER, **(options or {})})
     return written
 
 
+def _header(name: str) -> Column:
+    return F.struct(F.lit(name).alias("key"), F.encode(F.col(name).cast("string"), "UTF-8").alias("value"))
+
+
 def feed_capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Upstream offsets missing from each capture, read from the event id lines."""
     e = feed_events(spark, folder).where(F.col("id").isNotNull())

@@ -30,7 +30,9 @@ def blocks(chunks: DataFrame) -> DataFrame:
     blank line that ended it) and ``captured_at``, when its last piece was
     received."""
     received = (F.col("received_at") if "received_at" in chunks.columns else F.lit(None)).cast("timestamp")
-    c = running_index(chunks.select("stream", "chunk_id", "body", received.alias("received_at")),
+    # Empty reads add no text and would hide how the text before them ended.
+    filled = chunks.where(F.length("body") > 0)
+    c = running_index(filled.select("stream", "chunk_id", "body", received.alias("received_at")),
                       ["stream"], "chunk_id", name="seq")
     ends_nl = c.select("stream", (F.col("seq") + 1).alias("seq"), F.col("body").endswith("\n").alias("prev_nl"))
     c = c.join(ends_nl, ["stream", "seq"], "left").withColumn(

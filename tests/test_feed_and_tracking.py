@@ -52,6 +52,31 @@ def test_blocks_spanning_chunks(spark):
     assert got == [("message", '{"bot":\nfalse}'), ("message", '{"bot":true}')]
 
 
+def test_empty_reads_do_not_merge_events(spark):
+    # Made-up capture: an empty read falls between the two line feeds that end a block.
+    reads = ["data: a\n", "", "\ndata: b\n", "", "", "\n"]
+    df = spark.createDataFrame([("s", i, r) for i, r in enumerate(reads)], "stream string, chunk_id long, body string")
+    assert sorted(r.data for r in events(blocks(df)).collect()) == ["a", "b"]
+
+
+def test_topic_alone_gives_the_order_of_each_stream(spark, odd):
+    published = feed.publish_change_feed(spark, odd)
+    topic = spark.read.parquet(published.inputFiles()[0].rsplit("/records/", 1)[0] + "/topic")
+    got = set()
+    for r in topic.collect():
+        place = {h.key: bytes(h.value).decode() for h in r.headers}
+        got.add((place["stream"], int(place["seq"]), bytes(r.key).decode(), bytes(r.value).decode()))
+    assert got == {tuple(r) for r in published.select("stream", "seq", "key", "value").collect()}
+
+
+def test_capture_gaps(spark, tmp_path):
+    # Made-up capture of one stream: upstream offsets 5, 6 and 9 of partition 2, and an unreadable id.
+    text = "".join(f'id: [{{"partition":2,"offset":{n}}}]\ndata: x\n\n' for n in (5, 9, 6)) + "id: none\ndata: x\n\n"
+    spark.createDataFrame([("s", 0, text)], "stream string, chunk_id long, body string").write.parquet(
+        f"{tmp_path}/feed_chunks.parquet")
+    assert [tuple(r) for r in feed.feed_capture_gaps(spark, str(tmp_path)).collect()] == [("s", 2, 7, 8, 2)]
+
+
 def test_publish_and_decode_round_trip(spark, odd):
     published = tracking.publish_tracking(spark, odd).select(*tracking.PUBLISHED)
     decoded = tracking.decode_tracking_records(spark, odd)
