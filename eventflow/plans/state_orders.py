@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow import fs
 from eventflow.functions.binary import be_double
 from eventflow.functions.text import utf8_text
 from eventflow.operators.ordered import running_index
 from eventflow.operators.sketches import rank_quantiles
 from eventflow.plans.topics import latest_commits
 from eventflow.session import configure, materialize, run_folder, table_path
-from eventflow.sources.archive import RECORD_ID, distinct_records, read_archive, read_topic_stream, records
+from eventflow.sinks.topics import append_topic, assign_positions
+from eventflow.sources.archive import RECORD_ID, read_archive, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 
 STATE_TOPIC = "state_amounts"
@@ -44,14 +47,12 @@ def decode(df: DataFrame) -> DataFrame:
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records with typed columns.
 
-    Copies of a record decode to the same values, so records are decoded
-    first and de-duplicated on the narrow typed columns; the shuffle carries
-    no raw bytes.  The result is stored once, so later filters on the amount
-    read stored values instead of re-running the decode inside the filter.
+    Copies are dropped by their bytes, because comparing decoded amounts would
+    turn -0.0 into 0.0.  The result is stored once, so later filters on the
+    amount read stored values instead of re-running the decode inside the filter.
     """
     configure(spark)
-    typed = decode(read_archive(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])).drop("key", "value")
-    return materialize(distinct_records(typed))
+    return materialize(decode(records(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])).drop("key", "value"))
 
 
 def decode_state_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +146,8 @@ def compact_state_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The compacted topic: per key and partition the record with the greatest
     offset, unless that record is a tombstone."""
     configure(spark)
-    r = records(spark, folder, STATE_TOPIC, ["key", "value"]).where(F.col("key").isNotNull())
+    # Copies of a record do not change which one is the latest.
+    r = read_archive(spark, folder, STATE_TOPIC, ["key", "value"]).where(F.col("key").isNotNull())
     latest = r.groupBy("key", "partition").agg(F.max_by(F.struct("value", "offset"), F.col("offset")).alias("l"))
     return (latest.where(F.col("l.value").isNotNull())
             .select("key", F.col("l.value").alias("value"), "partition", F.col("l.offset").alias("offset")))
@@ -167,12 +169,35 @@ def replay_from_time(spark: SparkSession, folder: str,
             .select("partition", "offset", "key", "value", ts.alias("timestamp")))
 
 
+def amount_text(amount: Column) -> Column:
+    """A double as the shortest decimal that reads back as the same number.
+
+    Casting to string may give a digit or two more than needed; the number is
+    rounded to fewer and keeps its notation if it still reads back.
+    """
+    text = amount.cast("string")
+    digits = F.length(F.regexp_replace(F.regexp_replace(text, "E.*", ""), r"^[-0.]+|\.", ""))
+
+    def rounded(fewer: int) -> Column:
+        places = F.greatest(digits - fewer - 1, F.lit(1)).cast("string")
+        short = F.call_function("format_string", F.concat(F.lit("%."), places, F.lit("e")), amount)
+        return F.when((digits > 2) & (short.try_cast("double") == amount), short)
+
+    short = F.coalesce(rounded(2), rounded(1))
+    scientific = F.concat(F.regexp_replace(F.substring_index(short, "e", 1), "(?<=[0-9])0+$", ""), F.lit("E"),
+                          F.substring_index(short, "e", -1).cast("int").cast("string"))
+    plain = F.regexp_replace(short.try_cast("decimal(38,20)").cast("string"), "(?<=[0-9])0+$", "")
+    cut = F.regexp_replace(text, "[0-9](E.*)?$", "$1")  # where rounding goes up to another number
+    return F.coalesce(F.when(text.contains("E"), scientific).otherwise(plain),
+                      F.when((digits > 2) & (cut.try_cast("double") == amount), cut), text)
+
+
 def _log_columns(df: DataFrame) -> DataFrame:
     null = F.lit("null")
     return df.select(
         "*",
         F.concat(F.lit("K:"), F.coalesce(F.col("state"), null), F.lit(" || V:"),
-                 F.coalesce(F.col("amount").cast("string"), null)).alias("log_kv"),
+                 F.coalesce(amount_text(F.col("amount")), null)).alias("log_kv"),
         F.concat(F.lit("P:"), F.col("partition").cast("string"), F.lit(" || O:"),
                  F.col("offset").cast("string")).alias("log_po"))
 
@@ -182,65 +207,71 @@ def relay_state_orders(spark: SparkSession, folder: str,
     """What each subscriber group reads when it resumes from its committed
     positions: every record at or beyond its position per partition (from the
     first record where it never committed), decoded and formatted as log lines."""
-    configure(spark)
-    commits = latest_commits(spark.read.parquet(table_path(folder, "subscriber_offsets"))
-                             .where((F.col("topic") == TOPIC_NAME) & F.col("group_id").isin(*groups)))
-    positions = commits.select("group_id", "partition", F.col("committed_offset").alias("position"))
-    r = decoded(spark, folder).withColumn(
-        "amount", F.when(F.col("reject_reason").isNull(), F.col("amount")))
-    per_group = r.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in groups])))
-    joined = per_group.join(positions, ["group_id", "partition"], "left")
-    read = joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-    return _log_columns(read.select("group_id", "partition", "offset", "state", "amount")).select(
+    out = run_folder(spark, "relay_state_orders")
+    logs = [spark.read.parquet(run_subscriber(spark, folder, group, out)) for group in groups]
+    return reduce(DataFrame.unionByName, logs).select(
         "group_id", "partition", "offset", "state", "amount", "log_kv", "log_po")
 
 
 def run_subscriber(spark: SparkSession, folder: str, group_id: str, out: str) -> str:
-    """One subscriber group as a resumable stream: its checkpoint is its
-    committed position; each batch's decoded records are appended as log lines."""
+    """One subscriber group as a resumable stream of log lines; returns their folder.
+
+    Its first start saves the positions that the group has committed so far in
+    ``subscriber_offsets`` and reads from there.  From then on its own
+    checkpoint under ``out`` holds its position, so it goes on after a stop
+    without loss or repetition, whatever other groups do.
+    """
     configure(spark)
-    src = read_topic_stream(spark, folder, STATE_TOPIC).dropDuplicates(RECORD_ID)
-    logged = _log_columns(decode(src).select("partition", "offset", "state", "amount")).withColumn(
-        "group_id", F.lit(group_id))
-    drain(logged, checkpoint=f"{out}/{group_id}/checkpoint", output_mode="append", path=f"{out}/{group_id}/log")
-    return f"{out}/{group_id}/log"
+    own = f"{out}/{group_id}"
+    if not fs.exists(spark, f"{own}/positions/_SUCCESS"):
+        commits = latest_commits(spark.read.parquet(table_path(folder, "subscriber_offsets"))
+                                 .where((F.col("topic") == TOPIC_NAME) & (F.col("group_id") == group_id)))
+        (commits.select("partition", F.col("committed_offset").alias("position"))
+         .write.mode("overwrite").parquet(f"{own}/positions"))
+    positions = spark.read.parquet(f"{own}/positions")
+    unread = (read_topic_stream(spark, folder, STATE_TOPIC).join(positions, "partition", "left")
+              .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+              .dropDuplicates(RECORD_ID))
+    logged = _log_columns(decode(unread).select("partition", "offset", "state", "amount"))
+    drain(logged.withColumn("group_id", F.lit(group_id)), checkpoint=f"{own}/checkpoint", output_mode="append",
+          path=f"{own}/log")
+    return f"{own}/log"
 
 
 def delivery_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """Receipts for a producer's sends: where each sent record landed, or that it failed.
+    """Send every state order to a fresh topic and report where each one landed,
+    or that it failed.
 
-    The sent records are the producer's send log (key and value in send
-    order); the landed records are read back from the topic.  The n-th send of
-    a (key, value) pair is matched to the n-th landed copy of it in offset
-    order, so repeated payloads are paired one to one; an unmatched send failed.
-    Here the send log is the topic's distinct records in timestamp order.
+    The producer knows the key, value and order of its sends; partition and
+    offset come from the records read back from the topic.
     """
     configure(spark)
-    landed = records(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])
-    sent = landed.select("key", "value", F.col("timestamp").alias("sent_at"), "partition", "offset")
-    return receipts(sent, landed)
-
-
-def receipts(sent: DataFrame, landed: DataFrame) -> DataFrame:
-    """Match sends to landed records on key, value and occurrence number.
-
-    Occurrences are numbered per (payload, partition) in offset order with a
-    bucketed scan, so a payload sent very often is still numbered in parallel.
+    log = records(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])
+    # Sends of one source partition keep their order.
+    sends = log.select((F.col("partition").cast("bigint") * F.lit(1 << 44) + F.col("offset")).alias("send_id"),
+                       "key", "value", "timestamp")
+    target = f"{run_folder(spark, 'delivery_receipts')}/topic"
+    append_topic(assign_positions(sends, "send_id", partitions=6), target, topic="state-orders-copy")
+    return receipts(sends.withColumnRenamed("timestamp", "sent_at"), spark.read.parquet(target))
+
+
+def receipts(sends: DataFrame, landed: DataFrame) -> DataFrame:
+    """Match sends (``send_id``, key, value, ``sent_at``) to the records of a topic.
+
+    The n-th send of a key and value is paired with the n-th landed record that
+    holds them, so repeated payloads pair one to one; a send without a partner
+    failed.  Occurrences are numbered by a bucketed scan, so a payload sent very
+    often is still numbered in parallel.
     """
-    ident = F.xxhash64(F.col("key").isNull(), "key", F.col("value").isNull(), "value")
-    s = sent.select("key", "value", "sent_at", ident.alias("h"), "partition", "offset")
-    s = running_index(s, ["h", "partition"], "offset", name="n")
-    l = landed.select(ident.alias("h"), "partition", F.col("offset").alias("landed_offset"),
-                      F.col("key").alias("landed_key"), F.col("value").alias("landed_value"))
-    l = running_index(l, ["h", "partition"], "landed_offset", name="n")
-    matched = s.join(l, ["h", "partition", "n"], "left")
-    same = F.col("key").eqNullSafe(F.col("landed_key")) & F.col("value").eqNullSafe(F.col("landed_value"))
-    delivered = F.col("landed_offset").isNotNull() & same
-    return matched.select(
-        "key", "value", "sent_at",
-        F.when(delivered, F.col("partition")).alias("partition"),
-        F.when(delivered, F.col("landed_offset")).alias("offset"),
-        F.when(delivered, F.lit("delivered")).otherwise(F.lit("failed")).alias("status"))
+    payload = F.sha2(F.concat(F.when(F.col("key").isNull(), F.lit("-")).otherwise(F.sha2("key", 256)),
+                              F.when(F.col("value").isNull(), F.lit("-")).otherwise(F.sha2("value", 256))), 256)
+    sent = running_index(sends.withColumn("payload", payload), ["payload"], "send_id", name="n")
+    place = F.col("partition").cast("bigint") * F.lit(1 << 44) + F.col("offset")
+    found = running_index(landed.select(payload.alias("payload"), "partition", "offset", place.alias("place")),
+                          ["payload"], "place", name="n")
+    return sent.join(found, ["payload", "n"], "left").select(
+        "send_id", "key", "value", "sent_at", "partition", "offset",
+        F.when(F.col("offset").isNull(), "failed").otherwise("delivered").alias("status"))
 
 
 def state_amount_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,7 @@ def start_latest(spark: SparkSession, stream: DataFrame, folder: str, table: str
         (read_archive(spark, folder, table, []).groupBy("topic", "partition")
          .agg(F.max("offset").alias("_start_after")).write.mode("overwrite").parquet(positions_path))
     positions = spark.read.parquet(positions_path)
-    return (stream.join(F.broadcast(positions), ["topic", "partition"], "left")
+    return (stream.join(positions, ["topic", "partition"], "left")
             .where(F.col("_start_after").isNull() | (F.col("offset") > F.col("_start_after")))
             .drop("_start_after"))
 

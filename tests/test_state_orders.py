@@ -1,10 +1,16 @@
 """State-order decoding, subscriber reads and receipts."""
 
+import datetime as dt
 import math
+import random
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from eventflow.plans import state_orders as S
+from eventflow.sources.archive import deliver_in_two_parts
 from tests.reference import distinct_records, rows
 
 
@@ -44,31 +50,71 @@ def test_relay_positions_and_log_lines(spark, sf001):
 
 def test_java_double_text(spark):
     df = spark.createDataFrame([(1e9,), (100.0,), (float("nan"),), (12.5,)], "amount double")
-    from pyspark.sql import functions as F
     assert [r[0] for r in df.select(F.col("amount").cast("string")).collect()] == ["1.0E9", "100.0", "NaN", "12.5"]
 
 
-def test_every_receipt_found(spark, sf001):
+def n_digits(text):
+    return len(Decimal(text).normalize().as_tuple().digits)
+
+
+def test_amounts_print_as_the_shortest_decimal(spark):
+    values = [5.684341886080802e-14, -5.684341886080802e-14, 0.1, 1 / 3, 2 / 3, 1e7, 123456.789, 2.0 ** -30, 1e-5, -0.0,
+              1.7976931348623157e308, 5e-324, 2.2250738585072014e-308, 9007199254740993.0, 0.001, 1.1 * 1.1]
+    rng = random.Random(5)
+    values += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-20, 20) for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "amount double")
+    for v, text in df.select("amount", S.amount_text(F.col("amount"))).collect():
+        assert float(text) == v
+        # Two digits are always written, as in 1.0.
+        assert n_digits(text) <= max(2, n_digits(repr(v))), text
+        assert ("E" in text) == (v != 0 and not 1e-3 <= abs(v) < 1e7)
+
+
+def test_receipts_tell_lost_records(spark, sf001):
+    from eventflow.session import run_folder
+    from eventflow.sinks.topics import append_topic, assign_positions
+    sent = distinct_records(sf001, "state_amounts")
     got = S.delivery_receipts(spark, sf001)
-    assert got.count() == len(distinct_records(sf001, "state_amounts"))
-    assert got.where("status != 'delivered'").count() == 0
+    assert got.count() == len(sent) and got.where("status != 'delivered'").count() == 0
+    assert got.select("partition", "offset").distinct().count() == len(sent)
+
+    # Made-up sends: payload 7 three times, the others once; the topic loses one 7 and all of 3.
+    payloads = [7, 1, 2, 7, 3, 4, 7]
+    sends = spark.createDataFrame([(i, b"k", bytes([p]), None) for i, p in enumerate(payloads)],
+                                  "send_id long, key binary, value binary, sent_at timestamp")
+    target = run_folder(spark, "lossy") + "/topic"
+    append_topic(assign_positions(sends, "send_id", 2).where("send_id NOT IN (4, 6)"), target, topic="lossy")
+    report = {r.send_id: r.status for r in S.receipts(sends, spark.read.parquet(target)).collect()}
+    assert {i for i, status in report.items() if status == "failed"} == {4, 6} and len(report) == 7
 
 
 def test_subscribers_resume_independently(spark, odd):
     from eventflow.session import run_folder
     out = run_folder(spark, "subscribers")
-    first = S.run_subscriber(spark, odd, "finance-consumer", out)
-    n = spark.read.parquet(first).count()
-    assert n == len(distinct_records(odd, "state_amounts"))
-    S.run_subscriber(spark, odd, "finance-consumer", out)
-    assert spark.read.parquet(first).count() == n
-    other = S.run_subscriber(spark, odd, "audit-consumer", out)
-    assert spark.read.parquet(other).count() == n
+    landing = f"{out}/landing"
+    sent = {(r["partition"], r["offset"]) for r in distinct_records(odd, "state_amounts")}
+    partition, position = sorted(sent)[3]
+    # Made-up commits: the finance group has read three records of one partition.
+    spark.createDataFrame([("finance-consumer", "state-orders", partition, position, dt.datetime(2026, 3, 9))],
+                          "group_id string, topic string, partition int, committed_offset long, committed_at timestamp"
+                          ).write.parquet(f"{landing}/subscriber_offsets.parquet")
+    first, rest = deliver_in_two_parts(spark, odd, "state_amounts", landing)
 
+    def lines(path):
+        return Counter((r.partition, r.offset) for r in spark.read.parquet(path).collect())
 
-def test_latest_start_sees_only_new_records(spark, odd):
-    from pyspark.sql import functions as F
+    first()
+    finance = S.run_subscriber(spark, landing, "finance-consumer", out)
+    early = lines(finance)
+    rest()
+    S.run_subscriber(spark, landing, "finance-consumer", out)
+    audit = S.run_subscriber(spark, landing, "audit-consumer", out)
+    assert early and early < lines(finance)
+    assert lines(finance) == Counter(sent - set(sorted(sent)[:3]))
+    assert lines(audit) == Counter(sent)
 
+
+def test_latest_start_sees_only_new_records(spark, odd):
     from eventflow.session import run_folder
     from eventflow.sources.archive import read_topic_stream, start_latest
     from eventflow.streaming.runner import drain
