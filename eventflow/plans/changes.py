@@ -257,7 +257,7 @@ def run_index_changes(spark: SparkSession, folder: str, store: str, out: str,
                          F.col("offset").cast("string")).alias("id"),
                 F.col("text").alias("source"), "topic", "partition", "offset")
             upsert_documents(docs, store)
-            quarantine(C.not_objects(view).withColumn("batch_id", F.lit(batch_id)), f"{out}/rejects")
+            C.not_objects(view).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
         finally:
             view.unpersist()
 

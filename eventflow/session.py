@@ -86,15 +86,15 @@ def table_path(folder: str, table: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and return the
-    stored copy.
+    """Compute ``df`` once into a Parquet table in the shared folder and return
+    the stored copy.
 
     Used after expensive row-wise parsing: later filters on parsed columns
     then read stored values instead of being pushed below the parse, where
-    they would repeat it once per referenced field.
+    they would repeat it once per referenced field, and each report reads only
+    the columns that it needs.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return Workspace(df.sparkSession, "stored").keep(df, "rows")
 
 
 class Workspace:

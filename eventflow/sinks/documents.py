@@ -57,7 +57,8 @@ def upsert_documents(docs: DataFrame, path: str) -> None:
             touched = cond if touched is None else touched | cond
         stored = read_store(spark, path).where(touched).select("id")
         fresh = incoming.join(stored, "id", "left_anti")
-        (fresh.select(*[f.name for f in STORE_SCHEMA.fields])
+        # Each task writes a run of offsets, so a batch adds few files to a partition folder.
+        (fresh.select(*[f.name for f in STORE_SCHEMA.fields]).repartitionByRange("topic", "partition", "offset")
          .write.mode("append").partitionBy("topic", "partition").parquet(path))
     finally:
         incoming.unpersist()

@@ -78,3 +78,32 @@ def test_weather_reports(spark, sf001):
             latest[cid] = (key, r["poll_id"])
     got = {g.city_id: g.poll_id for g in W.weather_latest_by_city(spark, sf001).collect()}
     assert got == {k: v[1] for k, v in latest.items()}
+
+
+def test_ingest_and_error_rates(spark, odd):
+    import json
+    from collections import Counter
+
+    from eventflow.plans import weather as W
+    from tests.reference import rows, weather_reason
+    polls = rows(odd, "weather_polls")
+    good = {r["poll_id"]: json.loads(r["body"]) for r in polls if weather_reason(r["status"], r["body"]) is None}
+    got = {r.poll_id: r for r in W.weather_ingest(spark, odd).collect()}
+    assert set(got) == set(good)
+    for poll, doc in good.items():
+        r = got[poll]
+        assert (r.id, r.name) == (int(float(doc["id"])), doc["name"])
+        assert [(w.id, w.main, w.description, w.icon) for w in r.weather] == [
+            (int(float(w["id"])), w["main"], w["description"], w["icon"]) for w in doc["weather"]]
+        assert (r.main.pressure, r.main.humidity) == (int(float(doc["main"]["pressure"])), int(float(doc["main"]["humidity"])))
+        assert abs(r.main.temp - float(doc["main"]["temp"])) < 1e-3 and (r.wind is None) == (doc.get("wind") is None)
+
+    want = Counter()
+    for r in polls:
+        key = r["task_id"], r["city"]
+        want[(*key, "polls")] += 1
+        want[(*key, "accepted" if r["poll_id"] in good else "http_errors" if r["status"] != 200 else "rejected_bodies")] += 1
+    for r in W.weather_error_rates(spark, odd).collect():
+        for name in ("polls", "accepted", "http_errors", "rejected_bodies"):
+            assert r[name] == want.pop((r.task_id, r.city, name), 0)
+    assert not want
