@@ -2,10 +2,10 @@
 
 Equal vectors are one node of the graph.  The graph starts from random projection
 leaves and improves by joining neighbours of neighbours: each node introduces its
-neighbours, and those that list it, to one another.  Queries then walk the graph
-greedily, always expanding the best nodes found so far.  While graph and search
-use vectors of one byte per component, results are scored on the originals in
-double precision.
+neighbours, and those that list it, to one another.
+Queries then walk the graph greedily, always expanding the best nodes found so far.
+Every comparison uses the original vectors in double precision, so the nearest of
+many almost equal vectors are told apart.
 """
 
 from __future__ import annotations
@@ -23,22 +23,24 @@ from eventflow.session import Workspace, table_path
 DEGREE = 40       # neighbours kept for each node
 TREES = 10        # random projections that start the graph
 LEAF = 1500       # nodes in a leaf, about; larger ones are compared in parts
-ROUNDS = 2        # joins of neighbours of neighbours
+SHARES = 4        # steps in which all nodes introduce their neighbours once
+ROUNDS = 2        # times that all nodes do so
 MET = 12          # best new neighbours that one introduction brings a node
 TOGETHER = 160    # neighbours introduced at once; nodes with more do so in parts
 BEAM, STEP = 64, 32  # best nodes a search keeps in view, and expands at once
 
 
 def _pack(rows: np.ndarray) -> list[bytes]:
-    """Unit vectors as one float scale and a signed byte for each component."""
-    rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    scale = (np.abs(rows).max(axis=1) / 127).astype(np.float32)
-    return [s.tobytes() + r.tobytes() for s, r in zip(scale, np.rint(rows / scale[:, None]).astype(np.int8))]
+    """Vectors as bytes; doubles are scaled so that their squares stay finite."""
+    if rows.dtype != np.float32:
+        rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return [r.tobytes() for r in rows]
 
 
-def _unpack(packed) -> np.ndarray:
-    raw = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
-    return raw[:, 4:].view(np.int8).astype(np.float32) * raw[:, :4].copy().view(np.float32)
+def _units(packed: np.ndarray, kind: str) -> np.ndarray:
+    """Packed vectors as rows of length one."""
+    rows = np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1).astype(np.float64)
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
 def _groups(batches: Iterator[pd.DataFrame], key: str, most: int) -> Iterator[pd.DataFrame]:
@@ -59,7 +61,7 @@ def _groups(batches: Iterator[pd.DataFrame], key: str, most: int) -> Iterator[pd
         yield rest
 
 
-def _introduce(key: str, most: int, best: int) -> Callable:
+def _introduce(key: str, most: int, best: int, kind: str) -> Callable:
     """Compare all nodes of a group and report each one's best partners.
 
     Partners worse than a node's ``worst`` neighbour are left out."""
@@ -70,7 +72,7 @@ def _introduce(key: str, most: int, best: int) -> Callable:
             nodes, first = np.unique(group["node"].to_numpy(), return_index=True)
             if len(nodes) < 2:
                 continue
-            rows, worst = _unpack(group["packed"].to_numpy()[first]), group["worst"].to_numpy()[first]
+            rows, worst = _units(group["packed"].to_numpy()[first], kind), group["worst"].to_numpy()[first]
             near = rows @ rows.T
             np.fill_diagonal(near, -9)
             take = min(best, len(nodes) - 1)
@@ -88,7 +90,7 @@ def _introduce(key: str, most: int, best: int) -> Callable:
     return meet
 
 
-_PAIRS = "node long, other long, score float"
+_PAIRS = "node long, other long, score double"
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
@@ -97,83 +99,87 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(F.slice(met, 1, DEGREE).alias("near"))
 
 
-def _leaves(nodes: DataFrame, dims: int, count: int) -> DataFrame:
-    """Every node once for each random projection, with the leaf that it falls in."""
+def _leaves(nodes: DataFrame, dims: int, kind: str, count: int) -> DataFrame:
+    """Every node once for each random projection, with the leaf that it falls in.
+
+    ``along`` orders a leaf, so that the parts of a large one hold close nodes."""
     bits = max(0, math.ceil(math.log2(max(count, 1) / LEAF)))
-    planes = np.random.default_rng(1).normal(size=(TREES if bits else 1, dims, bits)).astype(np.float32)
+    planes = np.random.default_rng(1).normal(size=(TREES if bits else 1, dims, bits + 1))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = _unpack(batch["packed"].to_numpy()) if len(batch) else np.zeros((0, dims), np.float32)
-            for tree, plane in enumerate(planes):
-                side = (rows @ plane > 0) @ (1 << np.arange(bits, dtype=np.int64))
-                yield pd.DataFrame({"leaf": side * len(planes) + tree, "node": batch["node"], "packed": batch["packed"],
-                                    "worst": np.float32(-2)})
+            if len(batch):
+                rows = _units(batch["packed"].to_numpy(), kind)
+                for tree, plane in enumerate(planes):
+                    at = rows @ plane
+                    side = (at[:, 1:] > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                    yield pd.DataFrame({"leaf": side * len(planes) + tree, "along": at[:, 0], "node": batch["node"],
+                                        "packed": batch["packed"], "worst": -2.0})
 
-    return nodes.mapInPandas(place, "leaf long, node long, packed binary, worst float")
+    return nodes.mapInPandas(place, "leaf long, along double, node long, packed binary, worst double")
 
 
-def neighbour_graph(nodes: DataFrame, dims: int, space: Workspace) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, dims: int, kind: str, space: Workspace) -> DataFrame:
     """``near``, the closest other nodes, for each ``node`` with its ``packed`` vector."""
     count = nodes.count()
-    leaves = _leaves(nodes, dims, count)
-    first = (leaves.repartition("leaf").sortWithinPartitions("leaf", F.xxhash64("node"))
-             .mapInPandas(_introduce("leaf", 2 * LEAF, DEGREE // 2), _PAIRS))
+    leaves = _leaves(nodes, dims, kind, count)
+    first = (leaves.repartition("leaf").sortWithinPartitions("leaf", "along", "node")
+             .mapInPandas(_introduce("leaf", 2 * LEAF, DEGREE // 2, kind), _PAIRS))
     graph = space.keep(_closest(first), "graph-0")
-    for step in range(1, ROUNDS + 1 if count > LEAF else 1):
+    for step in range(1, ROUNDS * SHARES + 1 if count > LEAF else 1):
+        # Only some nodes introduce their neighbours at once: this bounds the vectors on their way.
+        hosts = F.pmod(F.xxhash64("host"), F.lit(SHARES)) == step % SHARES
         known = nodes.join(graph, "node").select(
             "node", "packed", "near",
-            F.when(F.size("near") < DEGREE, F.lit(-2.0)).otherwise(F.element_at("near", -1)["score"]).cast("float").alias("worst"))
-        listed = graph.select(F.col("node").alias("host"), F.explode("near.other").alias("node"))
+            F.when(F.size("near") < DEGREE, F.lit(-2.0)).otherwise(F.element_at("near", -1)["score"]).alias("worst"))
+        listed = graph.select(F.col("node").alias("host"), F.explode("near.other").alias("node")).where(hosts)
         guests = listed.join(known.select("node", "packed", "worst"), "node").select("host", "node", "packed", "worst")
-        guests = guests.union(known.select(F.explode("near.other").alias("host"), "node", "packed", "worst"))
+        guests = guests.union(known.select(F.explode("near.other").alias("host"), "node", "packed", "worst").where(hosts))
         met = (guests.repartition("host").sortWithinPartitions("host", F.xxhash64("node"))
-               .mapInPandas(_introduce("host", TOGETHER, MET), _PAIRS))
+               .mapInPandas(_introduce("host", TOGETHER, MET, kind), _PAIRS))
         old = graph.select("node", F.explode("near").alias("n")).select("node", "n.other", "n.score")
         graph = space.keep(_closest(old.union(met)), f"graph-{step}")
         space.drop(f"graph-{step - 1}")
     return graph
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Score the neighbours of expanded nodes against the vector that is searched."""
-    for batch in batches:
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
-        for query, packed, others, vectors, worst in batch.itertuples(index=False):
-            score = _unpack(vectors) @ _unpack([packed])[0]
-            better = score > worst
-            parts.append((np.full(better.sum(), query), others[better], score[better]))
-        yield pd.DataFrame(dict(zip(("query", "node", "score"), map(np.concatenate, zip(*parts)))))
+def _score(kind: str) -> Callable:
+    """Cosine of the two vectors in each row; those up to ``worst`` are left out."""
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                cosine = np.einsum("ij,ij->i", _units(batch["asked"].to_numpy(), kind), _units(batch["packed"].to_numpy(), kind))
+                yield batch[["query", "node"]].assign(score=cosine)[cosine > batch["worst"].to_numpy()]
 
+    return score
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, space: Workspace) -> DataFrame:
+
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, kind: str, space: Workspace) -> DataFrame:
     """Greedy search for each distinct node of ``queries``: ``query, node, score``.
 
     It ends when the ``BEAM`` best nodes found have all been expanded."""
-    listed = graph.select("node", F.explode("near.other").alias("other"))
-    vectors = nodes.select(F.col("node").alias("other"), F.col("packed").alias("vector"))
-    around = space.keep(listed.join(vectors, "other").groupBy("node").agg(
-        F.collect_list("other").alias("others"), F.collect_list("vector").alias("vectors")), "around")
     asked = space.keep(queries.select("node").distinct().join(nodes, "node").select(
-        F.col("node").alias("query"), "packed"), "asked")
-    seen = space.keep(asked.select("query", F.col("query").alias("node"), F.lit(1.0).cast("float").alias("score"),
+        F.col("node").alias("query"), F.col("packed").alias("asked")), "asked")
+    seen = space.keep(asked.select("query", F.col("query").alias("node"), F.lit(1.0).alias("score"),
                                    F.lit(False).alias("done")), "seen-0")
     ranked, step = Window.partitionBy("query").orderBy(F.desc("score"), "node"), 0
     while True:
         step += 1
         view = seen.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= BEAM)
         view = view.withColumn("worst", F.when(F.count(F.lit(1)).over(Window.partitionBy("query")) < BEAM, F.lit(-2.0))
-                               .otherwise(F.min("score").over(Window.partitionBy("query"))).cast("float"))
+                               .otherwise(F.min("score").over(Window.partitionBy("query"))))
         turn = F.row_number().over(Window.partitionBy("query", "done").orderBy("place"))
         view = space.keep(view.withColumn("next", ~F.col("done") & (turn <= STEP)), f"view-{step}")
         frontier = view.where("next")
         if frontier.isEmpty():
             return view.select("query", "node", "score")
-        found = (frontier.join(asked, "query").join(around, "node")
-                 .select("query", "packed", "others", "vectors", "worst").mapInPandas(_walk, "query long, node long, score float"))
+        around = (frontier.join(graph, "node").select("query", "worst", F.explode("near.other").alias("node")).distinct()
+                  .join(view.select("query", "node"), ["query", "node"], "left_anti"))
+        found = (around.join(nodes, "node").join(asked, "query").select("query", "node", "worst", "asked", "packed")
+                 .mapInPandas(_score(kind), "query long, node long, score double"))
         seen = space.keep(view.select("query", "node", "score", (F.col("done") | F.col("next")).alias("done"))
-                          .union(found.withColumn("done", F.lit(False)))
-                          .groupBy("query", "node").agg(F.max("score").alias("score"), F.max("done").alias("done")), f"seen-{step}")
+                          .union(found.withColumn("done", F.lit(False))), f"seen-{step}")
 
 
 def _cosine(a: str, b: str) -> Column:
@@ -203,18 +209,18 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     classes = space.keep(firsts.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.sort_array(
         F.collect_list("vec_id")).alias("ids")), "classes")
 
+    kind = "f4" if rows.schema["embedding"].dataType.elementType.typeName() == "float" else "f8"
+
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield pd.DataFrame({"node": batch["node"], "packed": _pack(np.stack(batch["embedding"].to_numpy()).astype(np.float64))})
+                yield pd.DataFrame({"node": batch["node"], "packed": _pack(np.stack(batch["embedding"].to_numpy()).astype(kind))})
 
     nodes = space.keep(classes.select("node", "embedding").mapInPandas(packed, "node long, packed binary"), "nodes")
     queries = space.keep(rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding").distinct()
                          .join(classes.select("embedding", "node"), "embedding").select("query_id", "node"), "queries")
-    found = search(queries, nodes, neighbour_graph(nodes, dims, space), space)
-    near = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    short = found.withColumn("_i", F.row_number().over(near)).where(F.col("_i") <= 4 * (k + 1))
-    scored = (short.join(classes.select(F.col("node").alias("query"), F.col("embedding").alias("a")), "query")
+    found = search(queries, nodes, neighbour_graph(nodes, dims, kind, space), kind, space)
+    scored = (found.join(classes.select(F.col("node").alias("query"), F.col("embedding").alias("a")), "query")
               .join(classes.select("node", F.col("embedding").alias("b"), "ids"), "node")
               .select("query", "ids", _cosine("a", "b").alias("score")))
     each = (queries.join(scored, queries["node"] == scored["query"])

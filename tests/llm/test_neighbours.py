@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventflow.llm import neighbours as N
@@ -35,6 +36,28 @@ def test_recall_against_brute_force(spark):
         assert all(abs(s - score[i]) < 1e-9 for i, s in got[q] if i in score)
 
 
+def recall(spark, vectors, every):
+    """Share of the true five nearest that are found for every so-many-th vector."""
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors.astype(np.float32))}))
+    got = {}
+    for r in N.nearest(df, F.col("vec_id") % every == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    x = vectors.astype(np.float32).astype(np.float64)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    hits = []
+    for q in range(0, len(x), every):
+        apart = ((x - x[q]) ** 2).sum(axis=1)
+        apart[q] = np.inf
+        hits.append(len(got[q] & set(np.argpartition(apart, 5)[:5].tolist())))
+    return np.mean(hits) / 5
+
+
+def test_nearest_among_many_near_copies(spark):
+    rng = np.random.default_rng(5)
+    groups = np.repeat(rng.normal(size=(4, 64)), 1000, axis=0)
+    assert recall(spark, groups + rng.normal(scale=0.01, size=groups.shape), 40) >= 0.9
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (50, None), (1, [0.0, 0.0]), (2, [nan, 1.0]), (3, [1.0, None]), (4, [inf, 0.0]), (5, [1.0, 1.0]),
