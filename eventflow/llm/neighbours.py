@@ -2,7 +2,7 @@
 
 Equal vectors are one node of the graph.  The graph starts from random projection
 leaves and improves by joining neighbours of neighbours: each node introduces its
-neighbours, and those that list it, to one another.
+neighbours, and those that list it, to one another, until the lists hardly change.
 Queries then walk the graph greedily, always expanding the best nodes found so far.
 Every comparison uses the original vectors in double precision, so the nearest of
 many almost equal vectors are told apart.
@@ -24,7 +24,7 @@ DEGREE = 40       # neighbours kept for each node
 TREES = 10        # random projections that start the graph
 LEAF = 1500       # nodes in a leaf, about; larger ones are compared in parts
 SHARES = 4        # steps in which all nodes introduce their neighbours once
-ROUNDS = 2        # times that all nodes do so
+SETTLED = 0.05    # share of neighbours replaced in these steps at which the graph is done
 MET = 12          # best new neighbours that one introduction brings a node
 TOGETHER = 160    # neighbours introduced at once; nodes with more do so in parts
 BEAM, STEP = 64, 32  # best nodes a search keeps in view, and expands at once
@@ -126,7 +126,9 @@ def neighbour_graph(nodes: DataFrame, dims: int, kind: str, space: Workspace) ->
     first = (leaves.repartition("leaf").sortWithinPartitions("leaf", "along", "node")
              .mapInPandas(_introduce("leaf", 2 * LEAF, DEGREE // 2, kind), _PAIRS))
     graph = space.keep(_closest(first), "graph-0")
-    for step in range(1, ROUNDS * SHARES + 1 if count > LEAF else 1):
+    changed: list[float] = []
+    while count > LEAF and (len(changed) < SHARES or sum(changed[-SHARES:]) > SETTLED):
+        step = len(changed) + 1
         # Only some nodes introduce their neighbours at once: this bounds the vectors on their way.
         hosts = F.pmod(F.xxhash64("host"), F.lit(SHARES)) == step % SHARES
         known = nodes.join(graph, "node").select(
@@ -138,8 +140,13 @@ def neighbour_graph(nodes: DataFrame, dims: int, kind: str, space: Workspace) ->
         met = (guests.repartition("host").sortWithinPartitions("host", F.xxhash64("node"))
                .mapInPandas(_introduce("host", TOGETHER, MET, kind), _PAIRS))
         old = graph.select("node", F.explode("near").alias("n")).select("node", "n.other", "n.score")
-        graph = space.keep(_closest(old.union(met)), f"graph-{step}")
+        better = space.keep(_closest(old.union(met)), f"graph-{step}")
+        fresh = F.size(F.array_except("near.other", "before"))
+        share = (better.join(graph.select("node", F.col("near.other").alias("before")), "node")
+                 .agg(F.sum(fresh) / F.sum(F.size("near"))).first()[0])
+        changed.append(share or 0.0)
         space.drop(f"graph-{step - 1}")
+        graph = better
     return graph
 
 
