@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.batches import remembered, small_batches
@@ -117,16 +117,17 @@ class _Costs(dict):
 def fit(docs: DataFrame, fit_chars: int = 40_000, fit_rows: int = 200) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a NULL or empty one are ignored.
 
-    About ``fit_rows`` rows per language are read, chosen by a hash of their
-    text; rows of over ten times ``fit_chars`` characters are not used for this."""
-    usable = docs.where("lang is not null and lang <> '' and length(text) > 0").select("lang", "text")
-    usable = usable.where(F.length("text") <= 10 * fit_chars)
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = (usable.join(sizes, "lang").where(draw * F.col("n") <= fit_rows)
-              .groupBy("lang", "text").agg(F.lit(1)).select("lang", "text"))
+    For each language the ``fit_rows`` distinct texts with the lowest hashes are read,
+    each up to ten times ``fit_chars`` characters."""
+    usable = docs.where("lang is not null and lang <> '' and length(text) > 0").select(
+        "lang", F.substring("text", 1, 10 * fit_chars).alias("text"), F.xxhash64("text").alias("draw"))
+    # Copies go first, by hash alone, so that only the texts drawn are moved.
+    drawn = (usable.select("lang", "draw").distinct()
+             .withColumn("_i", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+             .where(F.col("_i") <= fit_rows).select("lang", "draw"))
+    sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
     words: dict[str, dict[str, None]] = {}
-    for row in sample.orderBy("lang", F.xxhash64("text"), "text").toLocalIterator():
+    for row in sample.orderBy("lang", "draw").toLocalIterator():
         words.setdefault(row.lang, {}).update(dict.fromkeys(_LETTERS.findall(row.text.lower())))
     texts = {lang: " " + " ".join(found) + " " for lang, found in words.items() if found}
     return LanguageModel(list(texts), [SuffixAutomaton(t[:fit_chars]) for t in texts.values()])
