@@ -93,6 +93,11 @@ class Best:
                                            "vec_id": self.ids[i, j, r], "score": self.scores[i, j, r]})
 
 
+def _percent(values: np.ndarray, share: int) -> np.ndarray:
+    """``share`` percent of whole numbers, rounded down, without leaving 64 bits."""
+    return values // 100 * share + values % 100 * share // 100
+
+
 def _scan(k: int, low: int, high: int, kind: str):
     """Compare anchors, which come first in each group, with the blocks that follow.
 
@@ -111,7 +116,7 @@ def _scan(k: int, low: int, high: int, kind: str):
                     names, labels, cells, same = ids, marks, values.astype(kind).reshape(len(ids), -1), not len(wanted)
                     wanted = wanted.reshape(len(ids), -1)
                     best = (Best(np.full((len(ids), 1), -FAR), np.full((len(ids), 1), FAR), k) if same
-                            else Best(-(-wanted * low // 100), wanted * high // 100, k))
+                            else Best(-_percent(-wanted, low), _percent(wanted, high), k))
                     continue
                 block = Block(ids, marks, values.astype(kind))
                 for i, anchor in enumerate(cells):
