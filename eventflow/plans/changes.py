@@ -16,6 +16,7 @@ from eventflow.sinks.tables import upsert
 from eventflow.sinks.topics import quarantine
 from eventflow.sources.archive import deliver_in_two_parts, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
+from eventflow.streaming.unique import first_copies
 
 CHANGE_TOPIC = "change_records"
 RECORD_ID = ["topic", "partition", "offset"]
@@ -167,7 +168,7 @@ def co_edit_components(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_view(spark: SparkSession, folder: str, table: str = CHANGE_TOPIC) -> DataFrame:
     configure(spark)
     src = read_topic_stream(spark, folder, table).select(*RECORD_ID, "value", "timestamp")
-    return src, C.change_view(src.dropDuplicates(RECORD_ID))
+    return src, C.change_view(first_copies(src))
 
 
 def run_bot_stats(spark: SparkSession, folder: str, out: str, table: str = CHANGE_TOPIC) -> str:

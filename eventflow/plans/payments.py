@@ -21,6 +21,7 @@ from eventflow.session import configure, run_folder, table_path
 from eventflow.sinks.topics import quarantine
 from eventflow.sources.archive import read_topic_stream, records
 from eventflow.streaming.runner import drain
+from eventflow.streaming.unique import first_copies
 
 PAYMENT_TOPIC = "payment_records"
 PAYMENT_SUBJECT = "payments-value"
@@ -106,7 +107,7 @@ def run_validate_payments(spark: SparkSession, folder: str, out: str, *, publish
     reg = registry(spark, folder)
     schemas = avro.registry_schemas(reg, PAYMENT_SUBJECT)
     publish_schema = publish_schema or min(schemas)
-    src = read_topic_stream(spark, folder, table).dropDuplicates(RECORD_ID)
+    src = first_copies(read_topic_stream(spark, folder, table))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         d = outcome(decode_payments(batch, schemas)).persist()
@@ -212,8 +213,7 @@ def payment_hourly_volume(spark: SparkSession, folder: str, *,
     configure(spark)
     schemas = avro.registry_schemas(registry(spark, folder), PAYMENT_SUBJECT)
     out = run_folder(spark, "payment_hourly_volume")
-    src = read_topic_stream(spark, folder, PAYMENT_TOPIC,
-                            max_files_per_trigger=max_files_per_trigger).dropDuplicates(RECORD_ID)
+    src = first_copies(read_topic_stream(spark, folder, PAYMENT_TOPIC, max_files_per_trigger=max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = kept_payments(decode_payments(batch, schemas)).select(

@@ -18,6 +18,7 @@ from eventflow.session import configure, materialize, run_folder, table_path
 from eventflow.sinks.topics import append_topic, assign_positions
 from eventflow.sources.archive import RECORD_ID, read_archive, read_topic_stream, records
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
+from eventflow.streaming.unique import first_copies
 
 STATE_TOPIC = "state_amounts"
 TOPIC_NAME = "state-orders"
@@ -71,7 +72,7 @@ def valid_orders(df: DataFrame) -> DataFrame:
 def _run_stream(spark: SparkSession, folder: str, name: str, build) -> str:
     out = run_folder(spark, name)
     src = read_topic_stream(spark, folder, STATE_TOPIC).select(*RECORD_ID, "key", "value", "timestamp")
-    result = build(src.dropDuplicates(RECORD_ID))
+    result = build(first_copies(src))
     drain(result, checkpoint=f"{out}/checkpoint", output_mode="update",
           batch_sink=changelog_sink(f"{out}/changelog"))
     return f"{out}/changelog"
@@ -230,9 +231,8 @@ def run_subscriber(spark: SparkSession, folder: str, group_id: str, out: str) ->
          .write.mode("overwrite").parquet(f"{own}/positions"))
     positions = spark.read.parquet(f"{own}/positions")
     unread = (read_topic_stream(spark, folder, STATE_TOPIC).join(positions, "partition", "left")
-              .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-              .dropDuplicates(RECORD_ID))
-    logged = _log_columns(decode(unread).select("partition", "offset", "state", "amount"))
+              .where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position"))
+    logged = _log_columns(decode(first_copies(unread)).select("partition", "offset", "state", "amount"))
     drain(logged.withColumn("group_id", F.lit(group_id)), checkpoint=f"{own}/checkpoint", output_mode="append",
           path=f"{own}/log")
     return f"{own}/log"
