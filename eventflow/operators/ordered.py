@@ -179,3 +179,26 @@ def change_runs(df: DataFrame, key: str, ts: str, tiebreak: str, values: Sequenc
     running = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     return (rows.withColumn("run", (F.col("_before") + running).cast("int"))
             .drop("_b", "_vals", "_prev", "_inner", "_first_starts", "_before", "_start"))
+
+
+def least_beyond(df: DataFrame, steps: DataFrame, keys: Sequence[str], order: str, value: str, *,
+                 bucket_width: int = 1 << 16) -> DataFrame:
+    """Add the smallest ``value`` among all ``steps`` of the same key whose integer
+    ``order`` is greater than the row's; NULL where there is none.
+
+    An as-of join without pairs: rows and steps are scanned together from the far end of
+    each bucket, and one summary row per bucket carries the smallest value on, so neither
+    many steps nor a key with most of the rows gathers anything in one task.  Rows keep
+    their number and columns; for the last step *before* a row, negate both columns.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, order, F.struct(*df.columns).alias("_row"))
+    both = (rows.unionByName(steps.select(*keys, order, F.col(value).alias("_v")), allowMissingColumns=True)
+            .withColumn("_b", _bucket(F.col(order), bucket_width)))
+    further = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(*keys, "_b").agg(F.min("_v").alias("_least"))
+               .select(*keys, "_b", F.min("_least").over(further).alias("_carried")))
+    # In descending order a frame that ends at -1 holds the strictly greater values only.
+    near = Window.partitionBy(*keys, "_b").orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1)
+    return (both.withColumn("_near", F.min("_v").over(near)).where(F.col("_row").isNotNull())
+            .join(carried, [*keys, "_b"]).select("_row.*", F.least("_near", "_carried").alias(value)))

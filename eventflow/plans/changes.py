@@ -14,7 +14,7 @@ from eventflow.session import configure, materialize, run_folder
 from eventflow.sinks.documents import read_store, upsert_documents
 from eventflow.sinks.tables import upsert
 from eventflow.sinks.topics import quarantine
-from eventflow.sources.archive import deliver_in_two_parts, read_topic_stream, records
+from eventflow.sources.archive import deliver_in_two_parts, read_topic_stream, records, start_at_time
 from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 from eventflow.streaming.unique import first_copies
 
@@ -244,14 +244,17 @@ def change_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_index_changes(spark: SparkSession, folder: str, store: str, out: str,
-                      table: str = CHANGE_TOPIC) -> None:
+                      table: str = CHANGE_TOPIC, joined: str | None = None) -> None:
     """Stream change records into the document store, starting at the earliest
-    offset; positions are committed only after each batch's write succeeded."""
+    offset or, given a time ``joined``, at the end of the topic as it was then;
+    positions are committed only after each batch's write succeeded."""
     configure(spark)
     src = read_topic_stream(spark, folder, table).select(*RECORD_ID, "value", "timestamp")
+    if joined:
+        src = start_at_time(spark, src, folder, table, f"{out}/positions", joined)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        view = C.change_view(batch).persist()
+        view = C.change_view(batch).select(*RECORD_ID, "text", "doc").persist()
         try:
             docs = view.where(F.col("doc").isNotNull()).select(
                 F.concat(F.col("topic"), F.lit("_"), F.col("partition").cast("string"), F.lit("_"),
@@ -271,3 +274,12 @@ def index_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = f"{out}/store"
     run_index_changes(spark, folder, store, out)
     return read_store(spark, store).select("id", "source")
+
+
+def index_new_changes(spark: SparkSession, folder: str, joined: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """The store of an indexer that joined the change topic at ``joined`` without saved
+    positions: it holds only documents that arrived from then on."""
+    out = run_folder(spark, "index_new_changes")
+    store = f"{out}/store"
+    run_index_changes(spark, folder, store, out, joined=joined)
+    return read_store(spark, store).select("id", "source")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
+from eventflow.functions.times import timestamp_or_null
 from eventflow.operators.ordered import running_index, value_gaps
 from eventflow.session import configure, run_folder, table_path
 from eventflow.sinks.topics import DURABLE_PRODUCER, append_topic
@@ -77,7 +78,7 @@ def change_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
     """
     e = feed_events(spark, folder)
     doc = J.parse_first(F.col("data"))
-    changed = F.timestamp_seconds(J.number_member(doc, "$.timestamp", "decimal(20,6)"))
+    changed = timestamp_or_null(J.number_member(doc, "$.timestamp", "decimal(20,6)"))
     lag = (F.unix_micros("captured_at") - F.unix_micros(changed)) / F.lit(1_000_000.0)
     timed = e.select("stream", lag.alias("lag"))
     q = timed.groupBy("stream").agg(

@@ -120,6 +120,25 @@ def start_latest(spark: SparkSession, stream: DataFrame, folder: str, table: str
             .drop("_start_after"))
 
 
+def start_at_time(spark: SparkSession, stream: DataFrame, folder: str, table: str,
+                  positions_path: str, joined: str) -> DataFrame:
+    """Let a new subscriber join a topic at a point in time.
+
+    It starts, per partition, at the smallest offset written at or after ``joined``, and
+    behind the last record where there is none; from there on it sees everything, records
+    dated earlier included.  The first start saves these positions next to the query's
+    checkpoint before anything is read, so no restart moves them.  Partitions that did not
+    exist then are read from their beginning.
+    """
+    if not fs.exists(spark, f"{positions_path}/_SUCCESS"):
+        after = F.col("timestamp").cast("timestamp") >= F.lit(joined).cast("timestamp")
+        (read_archive(spark, folder, table, ["timestamp"]).groupBy("topic", "partition")
+         .agg(F.coalesce(F.min(F.when(after, F.col("offset"))), F.max("offset") + 1).alias("_start"))
+         .write.mode("overwrite").parquet(positions_path))
+    return (stream.join(spark.read.parquet(positions_path), ["topic", "partition"], "left")
+            .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start"))
+
+
 def deliver_in_two_parts(spark: SparkSession, folder: str, table: str, landing: str,
                          first_share: float = 0.5):
     """Deliver an archive into a landing folder in two parts, as a topic
