@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventflow.session import materialize
+
 
 def _bucket(col: Column, width: int) -> Column:
     return F.floor(col / F.lit(width)).cast("bigint")
@@ -202,3 +204,25 @@ def least_beyond(df: DataFrame, steps: DataFrame, keys: Sequence[str], order: st
     near = Window.partitionBy(*keys, "_b").orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1)
     return (both.withColumn("_near", F.min("_v").over(near)).where(F.col("_row").isNotNull())
             .join(carried, [*keys, "_b"]).select("_row.*", F.least("_near", "_carried").alias(value)))
+
+
+def statement(df: DataFrame, key: str, order: Sequence[str], value: str, *, entry: str = "entry",
+              total: str = "running_total") -> DataFrame:
+    """Number the rows of each key in the given order, and add up ``value`` so far.
+
+    ``order`` may name several columns of any sortable type, unique together within a key.
+    Rows are range-partitioned by key *and* order, from a sample, so a key with a third of
+    all rows, or many rows of one instant, is cut into as many parts as its size asks for;
+    one summary row per part carries the count and the sum on.
+    """
+    parts = materialize(df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (parts.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+              .select(F.col(key).alias("_key"), F.col("_part").alias("_at"),
+                      *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_sum")]))
+    inside = Window.partitionBy(key, "_part").orderBy(*order)
+    so_far = F.coalesce(F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    return (parts.withColumns({entry: F.row_number().over(inside), total: so_far})
+            .join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_at")))
+            .withColumns({entry: F.col(entry) + F.col("_n_before"), total: F.col(total) + F.col("_sum_before")})
+            .drop("_part", "_key", "_at", "_n_before", "_sum_before"))

@@ -9,18 +9,18 @@ user id and are published framed with the first registered schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow import fs
 from eventflow.functions import binary as B
 from eventflow.functions.text import utf8_text
 from eventflow.operators import avro
+from eventflow.operators.ordered import statement
 from eventflow.operators.sketches import rank_quantiles
 from eventflow.session import configure, run_folder, table_path
 from eventflow.sinks.topics import quarantine
 from eventflow.sources.archive import read_topic_stream, records
-from eventflow.streaming.runner import drain
+from eventflow.streaming.runner import changelog_sink, drain, latest_per_key, read_changelog
 from eventflow.streaming.unique import first_copies
 
 PAYMENT_TOPIC = "payment_records"
@@ -110,15 +110,16 @@ def run_validate_payments(spark: SparkSession, folder: str, out: str, *, publish
     src = first_copies(read_topic_stream(spark, folder, table))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        d = outcome(decode_payments(batch, schemas)).persist()
+        traced = Observation()
+        d = outcome(decode_payments(batch, schemas)).observe(
+            traced, F.count(F.lit(1)).alias("records_in"), F.count_if(F.col("outcome") == "kept").alias("records_out")).persist()
         try:
             d.where(F.col("reject_reason").isNotNull()).select(
                 *RECORD_ID, "reject_reason", F.lit(batch_id).alias("batch_id")
             ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-            d.groupBy().agg(
-                F.count(F.lit(1)).alias("records_in"),
-                F.count(F.when(F.col("outcome") == "kept", 1)).alias("records_out"),
-            ).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+            # Counted while the first write read the batch.
+            spark.createDataFrame([traced.get], "records_in long, records_out long").write.mode("overwrite").parquet(
+                f"{out}/counts/batch_id={batch_id}")
             kept = d.where(F.col("outcome") == "kept").withColumn("userId", F.upper(F.col("userId")))
             kept.select(*VALIDATED, "timestamp").write.mode("overwrite").parquet(f"{out}/kept/batch_id={batch_id}")
             (publish_frame(kept, publish_schema, schemas[publish_schema])
@@ -199,47 +200,53 @@ def payment_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                     *[F.col("q")[i].cast("float").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def payment_hourly_volume(spark: SparkSession, folder: str, *,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming count, amount and distinct users of kept payments per hour.
+def run_hourly_volume(spark: SparkSession, folder: str, out: str, *,
+                      max_files_per_trigger: int | None = None) -> str:
+    """Run (or resume) the count and amount of kept payments per hour and user into ``out``;
+    returns the changelog folder.
 
-    No watermark: a late record updates the window of its own timestamp.
-    Each micro-batch writes per-window deltas (payments, amount, and users
-    first seen in that window) under its batch id; the (window, user) pairs
-    already seen are kept as a table, so no window's user set is ever held in
-    one place.  A replayed batch overwrites its own output and compares only
-    against earlier batches, so replays do not double count.
-    """
+    The state has one entry for each hour and user, so a micro-batch looks up and publishes
+    only the pairs that it changes, and no hour's users are held in one place.  No
+    watermark: a late record updates the hour of its own timestamp."""
     configure(spark)
     schemas = avro.registry_schemas(registry(spark, folder), PAYMENT_SUBJECT)
-    out = run_folder(spark, "payment_hourly_volume")
     src = first_copies(read_topic_stream(spark, folder, PAYMENT_TOPIC, max_files_per_trigger=max_files_per_trigger))
+    hour = F.window(F.col("timestamp").cast("timestamp"), "1 hour").start
+    pairs = (kept_payments(decode_payments(src, schemas)).groupBy(hour.alias("window_start"), "userId")
+             .agg(F.count(F.lit(1)).alias("payments"), F.sum(F.col("totalAmount").cast("double")).alias("total_amount")))
+    drain(pairs, checkpoint=f"{out}/checkpoint", output_mode="update", batch_sink=changelog_sink(f"{out}/changelog"))
+    return f"{out}/changelog"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        kept = kept_payments(decode_payments(batch, schemas)).select(
-            F.window(F.col("timestamp").cast("timestamp"), "1 hour").start.alias("window_start"),
-            "userId", "totalAmount").persist()
-        try:
-            pairs = kept.select("window_start", "userId").distinct()
-            if batch_id > 0 and fs.exists(spark, f"{out}/pairs"):
-                seen = spark.read.parquet(f"{out}/pairs").where(F.col("batch_id") < batch_id)
-                pairs = pairs.join(seen.select("window_start", "userId"), ["window_start", "userId"], "left_anti")
-            pairs.write.mode("overwrite").parquet(f"{out}/pairs/batch_id={batch_id}")
-            new_users = (spark.read.parquet(f"{out}/pairs/batch_id={batch_id}")
-                         .groupBy("window_start").agg(F.count(F.lit(1)).alias("users")))
-            deltas = kept.groupBy("window_start").agg(
-                F.count(F.lit(1)).alias("payments"),
-                F.sum(F.col("totalAmount").cast("double")).alias("total_amount"))
-            (deltas.join(new_users, "window_start", "left").fillna(0, ["users"])
-             .write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}"))
-        finally:
-            kept.unpersist()
 
-    drain(src, checkpoint=f"{out}/checkpoint", output_mode="append", batch_sink=write)
-    deltas = spark.read.parquet(f"{out}/deltas")
-    return deltas.groupBy("window_start").agg(
+def hourly_totals(spark: SparkSession, changelog: str) -> DataFrame:
+    """Count, amount and distinct users per hour from the latest totals of each user."""
+    latest = latest_per_key(read_changelog(spark, changelog), ["window_start", "userId"], ["payments", "total_amount"])
+    return latest.groupBy("window_start").agg(
         F.sum("payments").cast("bigint").alias("payments"), F.sum("total_amount").alias("total_amount"),
-        F.sum("users").cast("bigint").alias("users"))
+        F.count(F.lit(1)).alias("users"))
+
+
+def payment_hourly_volume(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming count, amount and distinct users of kept payments per hour."""
+    out = run_folder(spark, "payment_hourly_volume")
+    return hourly_totals(spark, run_hourly_volume(spark, folder, out, max_files_per_trigger=max_files_per_trigger))
+
+
+def payment_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment booked once, with its place and the running total in its user's statement.
+
+    Records with one transaction id are the same payment, sent again; the earliest is
+    booked, even if later ones name another user or amount.  A record without transaction
+    id is a payment of its own."""
+    order = ["booked_at", *RECORD_ID]
+    rows = validated(spark, folder).withColumn("booked_at", F.col("timestamp").cast("timestamp"))
+    alone = [F.when(F.col("transaction_id").isNull(), F.col(c)).alias(f"_{c}") for c in RECORD_ID]
+    booked = (rows.groupBy("transaction_id", *alone)
+              .agg(F.min(F.struct(*order, "userId", "totalAmount")).alias("first"), F.count(F.lit(1)).alias("copies"))
+              .select("transaction_id", "first.*", "copies", F.col("first.totalAmount").cast("double").alias("_amount")))
+    return statement(booked, "userId", order, "_amount").select(
+        *RECORD_ID, "transaction_id", "userId", "totalAmount", "booked_at", "copies",
+        F.col("entry").cast("bigint").alias("entry"), "running_total")
 
 
 def payment_anomaly_model(spark: SparkSession, folder: str, min_history: int = 5) -> DataFrame:
