@@ -1,9 +1,9 @@
 """Framed Avro records decoded and encoded with Spark expressions.
 
 A registry-framed value is byte 0, a 4-byte big-endian schema id, then an Avro
-binary body.  Flat records of ``string``, ``int``, ``long``, ``float``,
-``double``, ``boolean`` and ``enum`` fields are supported; that covers every
-schema the topics use.  Encoding is built from column expressions.  Decoding
+binary body.  This module handles flat records of ``string``, ``int``, ``long``,
+``float``, ``double``, ``boolean`` and ``enum`` fields, read under one reader schema;
+``avro_nested`` handles records within records, lists and optional members.  Encoding is built from column expressions.  Decoding
 walks variable-length fields, which has no compact expression form, so it runs
 on whole Arrow batches: numpy reads one field of every record at a time.
 
@@ -109,44 +109,61 @@ def _not_utf8(values: pa.Array, first: int = 0) -> list[int]:
         return _not_utf8(values[:half], first) + _not_utf8(values[half:], first + half)
 
 
+def read_value(data: np.ndarray, at: np.ndarray, stop: np.ndarray, good: np.ndarray, f: Field):
+    """The value of one field at each position, and the positions behind it.
+
+    Rows that hold no such value are no longer ``good``."""
+    if f.kind in ("float", "double", "boolean"):
+        dtype = {"float": "<f4", "double": "<f8", "boolean": "u1"}[f.kind]
+        good &= at + np.dtype(dtype).itemsize <= stop
+        value = _fixed(data, at, good, dtype)
+        if f.kind == "boolean":
+            good &= value < 2
+            value = value == 1
+        return pa.array(value), at + np.dtype(dtype).itemsize
+    value, at, read = _varints(data, at, stop, 10 if f.kind in ("string", "long") else 5)
+    good &= read
+    if f.kind == "string":
+        good &= (value >= 0) & (value <= stop - at)
+        size = np.where(good, value, 0)
+        text = _slices(data, np.where(good, at, 0), size)
+        bad = _not_utf8(text)
+        if bad:
+            good[bad] = False
+            text = _slices(data, np.where(good, at, 0), np.where(good, size, 0))
+        return text.cast(pa.string()), at + size
+    if f.kind == "enum":
+        good &= (value >= 0) & (value < len(f.symbols))
+        return pa.array(f.symbols, pa.string()).take(pa.array(np.where(good, value, 0))), at
+    if f.kind == "int":
+        good &= (value >= -2 ** 31) & (value < 2 ** 31)
+        return pa.array(value.astype(np.int32)), at
+    return pa.array(value), at
+
+
 def _decode_bodies(data: np.ndarray, at: np.ndarray, stop: np.ndarray, fields: list[Field]):
     """Field columns of Avro bodies, and which bodies hold exactly one record."""
     good = np.ones(len(at), bool)
     columns = {}
     for f in fields:
-        if f.kind in ("float", "double", "boolean"):
-            dtype = {"float": "<f4", "double": "<f8", "boolean": "u1"}[f.kind]
-            good &= at + np.dtype(dtype).itemsize <= stop
-            value = _fixed(data, at, good, dtype)
-            at = at + np.dtype(dtype).itemsize
-            if f.kind == "boolean":
-                good &= value < 2
-                value = value == 1
-            columns[f.name] = pa.array(value)
-            continue
-        value, at, read = _varints(data, at, stop, 10 if f.kind in ("string", "long") else 5)
-        good &= read
-        if f.kind == "string":
-            good &= (value >= 0) & (value <= stop - at)
-            size = np.where(good, value, 0)
-            text = _slices(data, np.where(good, at, 0), size)
-            bad = _not_utf8(text)
-            if bad:
-                good[bad] = False
-                text = _slices(data, np.where(good, at, 0), np.where(good, size, 0))
-            columns[f.name] = text.cast(pa.string())
-            at = at + size
-        elif f.kind == "enum":
-            good &= (value >= 0) & (value < len(f.symbols))
-            columns[f.name] = pa.array(f.symbols, pa.string()).take(pa.array(np.where(good, value, 0)))
-        elif f.kind == "int":
-            good &= (value >= -2 ** 31) & (value < 2 ** 31)
-            columns[f.name] = pa.array(value.astype(np.int32))
-        else:
-            columns[f.name] = pa.array(value)
+        columns[f.name], at = read_value(data, at, stop, good, f)
     return columns, good & (at == stop)
 
 
+def framed_bodies(values: pa.Array):
+    """All bytes of a batch, where each value starts and stops, which have a frame, and their schema ids."""
+    values = values.cast(pa.large_binary())
+    n = len(values)
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, n + 1, values.offset * 8) if n else np.zeros(1, np.int64)
+    content = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
+    data = np.concatenate([content, np.zeros(8, np.uint8)])  # fixed-width reads stay inside
+    start, stop = offsets[:-1], offsets[1:]
+    header = values.is_valid().to_numpy(zero_copy_only=False) & (stop - start >= 5)
+    header &= data[np.where(header, start, 0)] == 0
+    return data, start, stop, header, _fixed(data, start + 1, header, ">i4").astype(np.int32)
+
+
 def field_kinds(schemas: dict[int, list[Field]], reader: list[str]) -> dict[str, str]:
     """The type of every ``reader`` field; fields that no schema has are NULL strings."""
     kinds = {f.name: f.kind for fields in reversed(schemas.values()) for f in fields}
@@ -155,18 +172,9 @@ def field_kinds(schemas: dict[int, list[Field]], reader: list[str]) -> dict[str,
 
 def decode_batch(values: pa.Array, schemas: dict[int, list[Field]], reader: list[str]) -> pa.StructArray:
     """Decode one Arrow batch of framed values: ``schema_id, reject_reason`` and the ``reader`` fields."""
-    values = values.cast(pa.large_binary())
     n = len(values)
-    _, offsets, content = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, n + 1, values.offset * 8) if n else np.zeros(1, np.int64)
-    content = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
-    data = np.concatenate([content, np.zeros(8, np.uint8)])  # fixed-width reads stay inside
-    start, stop = offsets[:-1], offsets[1:]
+    data, start, stop, header, ids = framed_bodies(values)
     present = values.is_valid().to_numpy(zero_copy_only=False)
-    header = present & (stop - start >= 5)
-    header &= data[np.where(header, start, 0)] == 0
-    ids = _fixed(data, start + 1, header, ">i4").astype(np.int32)
-
     reason = np.where(present, np.where(header, "unknown_schema", "bad_header"), "null_value").astype(object)
     kinds = field_kinds(schemas, reader)
     # Rows of each schema are decoded together, then put back in the order of the batch.

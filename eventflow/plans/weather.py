@@ -5,14 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators.avro_nested import from_framed, to_framed
 from eventflow.operators.weather import parse_responses
 from eventflow.session import configure, materialize, run_folder, table_path
 from eventflow.sinks.tables import upsert
-from eventflow.sinks.topics import quarantine
+from eventflow.sinks.topics import quarantine, topic_frame
+from eventflow.sources.archive import read_topic_stream
+from eventflow.streaming.runner import drain
 
 POLLS = "weather_polls"
 CITIES = "weather_cities"
 
+# Schemas of the weather topic: its key is the city, its value one reading.
+KEY_SCHEMA_ID, VALUE_SCHEMA_ID = 301, 302
+KEY_SCHEMA = '{"type": "record", "name": "WeatherKey", "fields": [{"name": "id", "type": "long"}]}'
+VALUE_SCHEMA = """{"type": "record", "name": "WeatherValue", "fields": [
+  {"name": "name", "type": "string"},
+  {"name": "weather", "type": {"type": "array", "items": {"type": "record", "name": "Condition", "fields": [
+    {"name": "id", "type": "long"}, {"name": "main", "type": "string"},
+    {"name": "description", "type": "string"}, {"name": "icon", "type": "string"}]}}},
+  {"name": "main", "type": {"type": "record", "name": "Measures", "fields": [
+    {"name": "temp", "type": "float"}, {"name": "pressure", "type": "int"}, {"name": "humidity", "type": "int"},
+    {"name": "temp_min", "type": "float"}, {"name": "temp_max", "type": "float"}]}},
+  {"name": "wind", "type": ["null", {"type": "record", "name": "Wind", "fields": [
+    {"name": "speed", "type": ["null", "float"]}, {"name": "deg", "type": ["null", "int"]}]}]}]}"""
+
 
 def polls(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
@@ -57,6 +74,50 @@ def weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def weather_frame(readings: DataFrame) -> DataFrame:
+    """Key and value bytes of parsed readings."""
+    return readings.select(to_framed(F.struct(F.col("city_id").alias("id")), KEY_SCHEMA_ID, KEY_SCHEMA).alias("key"),
+                           to_framed(F.struct("name", "weather", "main", "wind"), VALUE_SCHEMA_ID, VALUE_SCHEMA).alias("value"))
+
+
+def read_weather_topic(topic: DataFrame) -> DataFrame:
+    """Published weather records with the typed fields that their bytes hold."""
+    both = topic.select("key", "value", from_framed(F.col("key"), KEY_SCHEMA_ID, KEY_SCHEMA).alias("_k"),
+                        from_framed(F.col("value"), VALUE_SCHEMA_ID, VALUE_SCHEMA).alias("_v"))
+    return both.select("key", "value", "_k.id", "_v.name", "_v.weather", "_v.main", "_v.wind")
+
+
+def run_publish_weather(responses: DataFrame, out: str) -> dict[str, str]:
+    """Run (or resume) the way from raw responses to published records.
+
+    ``responses`` is a stream with ``status`` and ``body``: stored polls, or the folder that
+    a running poll writes.  Each micro-batch is parsed once; readings go to the topic as
+    framed Avro and rejected responses to quarantine, both under the batch's id, so a batch
+    that is repeated after a failure replaces what it wrote."""
+    spark = responses.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed_batch = parse_responses(batch).persist()
+        try:
+            readings = parsed_batch.where(F.col("reject_reason").isNull())
+            topic_frame(weather_frame(readings), "weather").write.mode("overwrite").parquet(f"{out}/topic/batch_id={batch_id}")
+            (parsed_batch.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
+             .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        finally:
+            parsed_batch.unpersist()
+
+    configure(spark)
+    drain(responses, checkpoint=f"{out}/checkpoint", output_mode="append", batch_sink=write)
+    return {"topic": f"{out}/topic", "quarantine": f"{out}/quarantine"}
+
+
+def publish_weather_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather topic as its readers see it, after all stored polls went through the
+    stream that parses, rejects and publishes them."""
+    paths = run_publish_weather(read_topic_stream(spark, folder, POLLS), run_folder(spark, "publish_weather_topic"))
+    return read_weather_topic(spark.read.parquet(paths["topic"]))
+
+
 def weather_latest_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the latest accepted reading per city into a table keyed by city id."""
     a = accepted(spark, folder).select("city_id", "observed_at", "requested_at", "poll_id", "temp",
