@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from eventflow.llm.batches import remembered, small_batches
 from eventflow.session import table_path
@@ -36,6 +37,18 @@ _SPACE = re.compile("[^\\S\x1c-\x1f]+")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|[\x1c-\x1f]+")
 
 
+# The same steps in the library, whose Unicode version may be newer than Python's.
+_NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+_NEWER = pre_tokenizers.Split(Regex(_WORDS.pattern), "removed", invert=True)
+
+
+def _split(part: str) -> list[str]:
+    """Normalised words of a text without white space."""
+    if not part.isascii() and "Cn" in map(unicodedata.category, part):  # a character that Python doesn't know yet
+        return [word for word, _ in _NEWER.pre_tokenize_str(_NORMAL.normalize_str(part))]
+    return _WORDS.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+
+
 def vocabulary_text(path: str | None = None) -> str:
     """Contents of a tokenizer file; by default the one in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -137,8 +150,7 @@ class Encoder(dict):
             if part in special:
                 out.append(special[part])
             else:
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += [w.encode("utf-8") for w in _WORDS.findall(plain)]
+                out += [w.encode("utf-8") for w in _split(part)]
         return out
 
     def _learn(self) -> None:

@@ -35,6 +35,14 @@ def words(text: Column) -> Column:
     return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def _coarse(text: Column) -> Column:
+    """All letters in lower case, whatever stands beside them.
+
+    This is faster than changing A-Z alone.  The small sigma at the end of a word is made
+    the usual one, since what counts as an end depends on the text around it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _windows(words: Column, size: int, make, step: int = 1) -> Column:
     """``make(place, run)`` of the runs of ``size`` words that begin every ``step`` words."""
     last = F.size(words) - size + 1
@@ -71,14 +79,14 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not sizes:
         return texts.select("digest", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items")).limit(0)
 
-    # Lower case of all letters is coarser than that of A-Z, so no hit is lost here.
+    # Equal words are equal in this coarser form too, so no hit is lost here.
     def blocks(words: Column, window: int, step: int) -> Column:
         return _windows(words, (window + 1) // 2, lambda i, run: F.xxhash64(run), step)
 
-    known_words = F.split(F.lower("window"), " ")
+    known_words = F.split(_coarse(F.col("window")), " ")
     of_size = [known.where(F.col("size") == n).select(F.explode(blocks(known_words, n, 1)).alias("key")) for n in sizes]
     known_keys = space.keep(reduce(DataFrame.union, of_size).distinct(), "keys")
-    plain = texts.select("digest", _split(F.lower("text")).alias("words"))
+    plain = texts.select("digest", _split(_coarse(F.col("text"))).alias("words"))
     keys = F.concat(*[blocks(F.col("words"), n, (n + 1) // 2) for n in sizes])
     hit = space.keep(plain.select("digest", F.explode(keys).alias("key"))
                      .join(_sized(known_keys, F.lit(16)), "key", "left_semi").select("digest").distinct(), "hit")

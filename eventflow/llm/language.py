@@ -27,7 +27,9 @@ from eventflow.llm.batches import remembered, small_batches
 from eventflow.session import table_path
 
 UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Python counts signs like ½ and ² as word characters, though they are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 _PIECE = 200_000  # characters of a very long text handled at once
 
 

@@ -14,7 +14,9 @@ ODD = ["", None, " \n\t", "aaaaaaa aaaa", "It's THE end's 'S x'll", "ΑΣ Σ Ο
 def test_same_ids_and_texts_as_the_library(spark):
     rng = random.Random(3)
     letters = "abcdeéTHΣs'’.,-!0 9 \n\t#%üßñ中<|>_́ 　"
-    texts = ODD + ["".join(rng.choices(letters, k=rng.randint(1, 80))) for _ in range(1500)]
+    # Letters of recent Unicode versions, some of which have a case.
+    newer = [f"a{chr(c)}B {chr(c)}" for c in (0x1C89, 0xA7CB, 0xA7DA, 0x10D50, 0x105C0, 0x1E5D0, 0x2EBF0, 0x1FAE9, 0x11DE0)]
+    texts = ODD + newer + ["".join(rng.choices(letters, k=rng.randint(1, 80))) for _ in range(1500)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit("clash"))
     got = df.withColumn("ids", bpe.encode(spark, "text")).withColumn("decoded", bpe.decode(spark, "ids")).collect()

@@ -48,6 +48,16 @@ def test_same_as_plain_search(spark, tmp_path):
     assert kept == {i for i, w in want.items() if not w[4]}
 
 
+def test_words_whose_small_letters_depend_on_their_neighbours(spark, tmp_path):
+    items = [(1, "ΟΔΟΣ.ΑΒ"), (2, "ΑΣ'Σ ΣΑΣ"), (3, " ".join(["ΟΔΟΣ.ΑΒ"] * 9)), (4, "İΣ:ΣK")]
+    texts = [t for _, t in items] + ["ΟΔΟΣ ΑΒ", "x ΟΔΟΣ", "οδος.αβ", "ΑΣ Σ.ΣΑΣ.Σ"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: tuple(r)[1:] for r in C.document_contamination(spark, str(tmp_path)).collect()}
+    assert got == {i: expected(t, items) for i, t in enumerate(texts)}
+    assert all(got[i][-1] for i in range(5))
+
+
 def test_empty_benchmark(spark, tmp_path):
     spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
