@@ -27,9 +27,7 @@ from eventflow.llm.batches import remembered, small_batches
 from eventflow.session import table_path
 
 UNKNOWN = "und"
-# Python counts signs like ½ and ² as word characters, though they are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _PIECE = 200_000  # characters of a very long text handled at once
 
 
@@ -94,6 +92,9 @@ class _Costs(dict):
         self.table = np.zeros((2 * self.LIMIT, len(self.bits)))
 
     def __missing__(self, word: str) -> int:
+        if not any(map(str.isalpha, word)):  # signs like ½ and ², which Python counts as word characters
+            self[word] = -1
+            return -1
         marked = f" {word} "
         self[word] = number = len(self)
         self.table[number] = [bits * a.phrases(marked) for a, bits in zip(self.automata, self.bits)]
@@ -108,7 +109,7 @@ class _Costs(dict):
             end = start + _PIECE
             while end < len(text) and text[end].isalpha():  # don't cut words
                 end += 1
-            found = [self[w] for w in _LETTERS.findall(text[start:end].lower())]
+            found = [n for n in map(self.__getitem__, _LETTERS.findall(text[start:end].lower())) if n >= 0]
             if found:
                 cost = self.table[found].sum(axis=0)
                 total = cost if total is None else total + cost
