@@ -74,14 +74,23 @@ def value_gaps(df: DataFrame, keys: Sequence[str], col: str, *,
             .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1))
 
 
+def by_bucket(df: DataFrame, order: str, *, bucket_width: int = 1 << 16) -> DataFrame:
+    """Shuffle rows by ranges of ``order`` that :func:`running_index` can number in place.
+
+    The range is in ``_b``; ``distinct`` keeps the rows where they are, too."""
+    return df.withColumn("_b", _bucket(F.col(order), bucket_width)).repartition("_b")
+
+
 def running_index(df: DataFrame, keys: Sequence[str], order: str, *,
                   bucket_width: int = 1 << 16, name: str = "seq") -> DataFrame:
     """1-based position of each row within its key, ordered by integer ``order``.
 
-    ``order`` must be unique within a key.
+    ``order`` must be unique within a key.  Rows that come from :func:`by_bucket` are
+    not shuffled again; that is for few keys, as a row for each key and bucket is broadcast.
     """
     keys = list(keys)
-    tagged = df.withColumn("_b", _bucket(F.col(order), bucket_width))
+    in_place = "_b" in df.columns
+    tagged = df if in_place else df.withColumn("_b", _bucket(F.col(order), bucket_width))
     sizes = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.withColumn(
         "_before",
@@ -89,7 +98,7 @@ def running_index(df: DataFrame, keys: Sequence[str], order: str, *,
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_n")
     local = Window.partitionBy(*keys, "_b").orderBy(order)
-    return (tagged.join(before, [*keys, "_b"])
+    return (tagged.join(F.broadcast(before) if in_place else before, [*keys, "_b"])
             .withColumn(name, (F.col("_before") + F.row_number().over(local)).cast("bigint"))
             .drop("_b", "_before"))
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow import fs
 from eventflow.functions.binary import be_double
 from eventflow.functions.text import utf8_text
-from eventflow.operators.ordered import running_index
+from eventflow.operators.ordered import by_bucket, running_index
 from eventflow.operators.sketches import rank_quantiles
 from eventflow.plans.topics import latest_commits
 from eventflow.session import configure, materialize, run_folder, table_path
@@ -246,32 +246,54 @@ def delivery_receipts(spark: SparkSession, folder: str) -> DataFrame:
     offset come from the records read back from the topic.
     """
     configure(spark)
-    log = records(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])
+    log = read_archive(spark, folder, STATE_TOPIC, ["key", "value", "timestamp"])
     # Sends of one source partition keep their order.
     sends = log.select((F.col("partition").cast("bigint") * F.lit(1 << 44) + F.col("offset")).alias("send_id"),
                        "key", "value", "timestamp")
     target = f"{run_folder(spark, 'delivery_receipts')}/topic"
-    append_topic(assign_positions(sends, "send_id", partitions=6), target, topic="state-orders-copy")
+    # One shuffle serves both to drop the archive's copies and to give out offsets.
+    once = by_bucket(sends, "send_id").distinct()
+    append_topic(assign_positions(once, "send_id", partitions=6), target, topic="state-orders-copy")
     return receipts(sends.withColumnRenamed("timestamp", "sent_at"), spark.read.parquet(target))
 
 
-def receipts(sends: DataFrame, landed: DataFrame) -> DataFrame:
+def receipts(sends: DataFrame, landed: DataFrame, busy_rows: int = 1_000_000) -> DataFrame:
     """Match sends (``send_id``, key, value, ``sent_at``) to the records of a topic.
 
     The n-th send of a key and value is paired with the n-th landed record that
     holds them, so repeated payloads pair one to one; a send without a partner
-    failed.  Occurrences are numbered by a bucketed scan, so a payload sent very
-    often is still numbered in parallel.
+    failed, and a send listed twice counts once.  Sends and records meet in one shuffle
+    by payload.  Only payloads among those with more than ``busy_rows`` rows are numbered
+    by a bucketed scan, so a payload sent very often is still numbered in parallel.
     """
+    place = F.col("partition").cast("bigint") * F.lit(1 << 44) + F.col("offset")
+    both = (sends.select("key", "value", F.lit(True).alias("sent"), F.col("send_id").alias("place"), "sent_at")
+            .unionByName(landed.select("key", "value", F.lit(False).alias("sent"), place.alias("place")),
+                         allowMissingColumns=True)
+            .withColumn("bin", F.pmod(F.xxhash64("key", "value"), F.lit(1 << 16))))
+    busy = materialize(both.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
+                       .where(F.col("rows") > busy_rows).select("bin"))
+    nth = F.dense_rank().over(Window.partitionBy("key", "value", "sent").orderBy("place"))
+    matched = _paired(both.join(F.broadcast(busy), "bin", "left_anti").drop("bin")
+                      .repartition("key", "value").withColumn("n", nth))
+    if busy.isEmpty():
+        return matched
     payload = F.sha2(F.concat(F.when(F.col("key").isNull(), F.lit("-")).otherwise(F.sha2("key", 256)),
                               F.when(F.col("value").isNull(), F.lit("-")).otherwise(F.sha2("value", 256))), 256)
-    sent = running_index(sends.withColumn("payload", payload), ["payload"], "send_id", name="n")
-    place = F.col("partition").cast("bigint") * F.lit(1 << 44) + F.col("offset")
-    found = running_index(landed.select(payload.alias("payload"), "partition", "offset", place.alias("place")),
-                          ["payload"], "place", name="n")
-    return sent.join(found, ["payload", "n"], "left").select(
-        "send_id", "key", "value", "sent_at", "partition", "offset",
-        F.when(F.col("offset").isNull(), "failed").otherwise("delivered").alias("status"))
+    often = both.join(F.broadcast(busy), "bin", "left_semi").distinct().withColumn("payload", payload)
+    return matched.unionByName(_paired(running_index(often, ["payload", "sent"], "place", name="n")))
+
+
+def _paired(numbered: DataFrame) -> DataFrame:
+    """A receipt for each send, from the sends and records that share a payload and its number ``n``."""
+    at = F.col("at")
+    return (numbered.groupBy("key", "value", "n")
+            .agg(F.max(F.when(F.col("sent"), F.col("place"))).alias("send_id"), F.max("sent_at").alias("sent_at"),
+                 F.max(F.when(~F.col("sent"), F.col("place"))).alias("at"))
+            .where(F.col("send_id").isNotNull())
+            .select("send_id", "key", "value", "sent_at", F.shiftright(at, 44).cast("int").alias("partition"),
+                    at.bitwiseAND(F.lit((1 << 44) - 1)).alias("offset"),
+                    F.when(at.isNull(), "failed").otherwise("delivered").alias("status")))
 
 
 def state_amount_forecast(spark: SparkSession, folder: str) -> DataFrame:

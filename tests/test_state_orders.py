@@ -88,6 +88,26 @@ def test_receipts_tell_lost_records(spark, sf001):
     assert {i for i, status in report.items() if status == "failed"} == {4, 6} and len(report) == 7
 
 
+def test_receipts_shuffle_sends_and_records_once(spark):
+    # Made-up sends: few payloads, some without key or value, and one send listed twice.
+    sends = [(i, None if i % 5 == 0 else b"k", None if i % 7 == 0 else bytes([i % 3]), dt.datetime(2026, 3, 9)) for i in range(200)]
+    sends = spark.createDataFrame(sends + sends[:1], "send_id long, key binary, value binary, sent_at timestamp")
+    landed = spark.createDataFrame([(r.key, r.value, r.send_id % 2, r.send_id) for r in sends.collect()[:200] if r.send_id % 11],
+                                   "key binary, value binary, partition int, offset long")
+    report = S.receipts(sends, landed)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    want = {}
+    for payload in {(r.key, r.value) for r in sends.collect()}:
+        ids = sorted({r.send_id for r in sends.collect() if (r.key, r.value) == payload})
+        places = sorted((r.partition, r.offset) for r in landed.collect() if (r.key, r.value) == payload)
+        want |= dict(zip(ids, places + [(None, None)] * len(ids)))
+    for busy_rows in (1_000_000, 0):  # all payloads rare, all payloads frequent
+        got = S.receipts(sends, landed, busy_rows).collect()
+        assert len(got) == 200 and {r.send_id: (r.partition, r.offset) for r in got} == want
+        assert all((r.status == "failed") == (r.offset is None) for r in got)
+
+
 def test_subscribers_resume_independently(spark, odd):
     from eventflow.session import run_folder
     out = run_folder(spark, "subscribers")
