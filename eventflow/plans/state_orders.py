@@ -69,10 +69,11 @@ def valid_orders(df: DataFrame) -> DataFrame:
                     & ~F.isnan("amount") & (F.abs("amount") != F.lit(float("inf"))))
 
 
-def _run_stream(spark: SparkSession, folder: str, name: str, build) -> str:
+def _run_stream(spark: SparkSession, folder: str, name: str, build, columns=lambda src: src) -> str:
+    """Run ``build`` over the topic's distinct records; ``columns`` computes what it needs of each before that."""
     out = run_folder(spark, name)
     src = read_topic_stream(spark, folder, STATE_TOPIC).select(*RECORD_ID, "key", "value", "timestamp")
-    result = build(first_copies(src))
+    result = build(first_copies(columns(src)))
     drain(result, checkpoint=f"{out}/checkpoint", output_mode="update",
           batch_sink=changelog_sink(f"{out}/changelog"))
     return f"{out}/changelog"
@@ -101,7 +102,8 @@ def state_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-state count, sum, mean, min and max of valid amounts."""
     configure(spark)
     changelog = _run_stream(spark, folder, "state_amount_totals",
-                            lambda src: _totals(valid_orders(decode(src)), ["state"]))
+                            lambda orders: _totals(valid_orders(orders), ["state"]),
+                            lambda src: decode(src).select(*RECORD_ID, "state", "amount"))
     return latest_per_key(read_changelog(spark, changelog), ["state"],
                           ["orders", "total_amount", "avg_amount", "min_amount", "max_amount"])
 
@@ -113,13 +115,14 @@ def state_amount_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
 
-    def build(src):
-        v = valid_orders(decode(src))
+    def build(orders):
+        v = valid_orders(orders)
         return (v.groupBy(F.window(F.col("timestamp").cast("timestamp"), "1 hour").start.alias("window_start"),
                           "state")
                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount")))
 
-    changelog = _run_stream(spark, folder, "state_amount_hourly", build)
+    changelog = _run_stream(spark, folder, "state_amount_hourly", build,
+                            lambda src: decode(src).select(*RECORD_ID, "timestamp", "state", "amount"))
     return latest_per_key(read_changelog(spark, changelog), ["window_start", "state"],
                           ["orders", "total_amount"])
 

@@ -24,6 +24,11 @@ def test_big_endian_double_edge_values(spark):
             assert have == want and math.copysign(1, have) == math.copysign(1, want)
 
 
+def test_doubles_read_their_bytes_once(spark):
+    df = spark.createDataFrame([(struct.pack(">d", 1.5),)], "b binary").select(B.be_double(F.col("b")).alias("x"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 2  # one for each half
+
+
 def test_little_endian_float(spark):
     values = [100.0, -5.0, 1e-40, 3.4e38, float("nan"), 9999.9999]
     df = spark.createDataFrame([(struct.pack("<f", v),) for v in values], "b binary")
