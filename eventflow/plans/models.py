@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.plans.changes import typed_view
+from eventflow.plans.changes import change_view
 from eventflow.session import run_folder
 
 HOLDOUT_MODULUS = 5
@@ -22,10 +22,9 @@ _NUMERIC = ["namespace_f", "minor_f", "len_old", "len_new", "len_delta", "len_ab
 
 
 def change_features(view: DataFrame) -> DataFrame:
-    """Model features of typed changes; the bot flag and user names are not used."""
-    flat = view.where(F.col("is_object"))
+    """Model features of changes; the bot flag and user names are not used."""
     delta = F.col("length_new") - F.col("length_old")
-    return flat.select(
+    return view.select(
         "topic", "partition", "offset", "is_bot",
         F.coalesce(F.col("change_type"), F.lit("none")).alias("change_type_s"),
         F.coalesce(F.col("namespace").cast("double"), F.lit(-1.0)).alias("namespace_f"),
@@ -47,12 +46,12 @@ def bot_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Train a gradient-boosted classifier of the bot flag on changes whose
     offset is not a multiple of 5, score the held-out ones, and save the model
     with its held-out area under the ROC curve."""
-    feats = change_features(typed_view(spark, folder)).where(F.col("is_bot").isNotNull()) \
-        .withColumn("label", F.col("is_bot").cast("double"))
+    feats = change_features(change_view(spark, folder)).withColumn("label", F.col("is_bot").cast("double"))
     holdout = F.col("offset") % HOLDOUT_MODULUS == 0
     out = run_folder(spark, "bot_detector")
+    # Only what the model needs is parsed, and once: a filter before the write would parse again.
     feats.write.mode("overwrite").parquet(f"{out}/features")
-    feats = spark.read.parquet(f"{out}/features")
+    feats = spark.read.parquet(f"{out}/features").where(F.col("is_bot").isNotNull())
     train, test = feats.where(~holdout), feats.where(holdout)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="change_type_s", outputCol="change_type_i", handleInvalid="keep"),

@@ -24,6 +24,16 @@ def test_big_endian_double_edge_values(spark):
             assert have == want and math.copysign(1, have) == math.copysign(1, want)
 
 
+def test_documents_are_parsed_once_and_members_read_together(spark):
+    texts = ['{"a": 1, "b": null, "a": 2}', '{"b": {"c": 1}}', "[1]", "null", "7", '{"a": 1} x', "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(J.parse_exact(F.col("t")).alias("v"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("parse_json") + \
+        df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    got = df.select(J.is_object(F.col("v")), J.members(F.col("v"), ["a", "b"]).alias("m")).select(
+        "*", F.to_json(F.col("m.a")), F.to_json(F.col("m.b"))).collect()
+    assert [(r[0], r[2], r[3]) for r in got] == [(True, "2", "null"), (True, None, '{"c":1}')] + [(False, None, None)] * 6
+
+
 def test_doubles_read_their_bytes_once(spark):
     df = spark.createDataFrame([(struct.pack(">d", 1.5),)], "b binary").select(B.be_double(F.col("b")).alias("x"))
     assert df._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 2  # one for each half
