@@ -4,25 +4,32 @@ A file holds documents in ascending order and their ids as one stream, cut into
 blocks of 1,024 ids.  Each block starts with fresh models and has its own
 checksum, so blocks can be read, or found damaged, one by one.
 
-The coder foresees the next id in two ways: the ids that last followed the previous
-two, and the previous one.  One symbol says which of them is right, or else how many
-bits the id has; the rest of its bits follow.  The odds of that symbol are a mix of an
-order-0, an order-1 and an order-2 model, weighted by how well each has done.  All
-blocks of a file advance together, one numpy lane for each.
-
-Layout, little-endian: the magic ``IDF1``; the numbers of documents and blocks
-(uint32); document ids (int64) and lengths (uint32); per block its number of ids,
-number of 32-bit words and CRC-32 (uint32); then the words of all blocks.
+Ids are coded as ranks: the file's most common id is 0.  The coder foresees the next
+rank in two ways: the ranks that last followed the previous two, and the previous one.
+One symbol says which of them is right, or else which class of ranks it is in; its place
+in the class follows.  The odds of that symbol are a mix of an order-0, an order-1 and an
+order-2 model, weighted by how well each has done.  All blocks of a file advance
+together, one numpy lane for each.
+
+Layout, little-endian: the magic ``IDF2``; the numbers of documents, blocks and
+different ids (uint32); document ids (int64) and lengths (uint32); per block its number
+of ids, number of 32-bit words and CRC-32 (uint32); the odds that blocks start with and
+the ids by rank (uint16); then the words of all blocks.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,173 +39,180 @@ from eventflow.llm.batches import remembered, small_batches
 from eventflow.llm.bpe import Encoder, Vocabulary, vocabulary_text
 from eventflow.session import Workspace, table_path
 
-MAGIC = b"IDF1"
+MAGIC = b"IDF2"
 BLOCK = 1024
 FILE_IDS = 2_000_000  # a file ends after the document that reaches this many ids
 END_ID = 2
-_PIECES = 2000  # pieces of text that the library encodes at once
+_PIECES = 500  # words that the library encodes at once
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+_CUT = r"([a-zß-öø-ÿ])([!-/:-@\[-`{-~])"
 
 _TOTAL_BITS = 12      # the odds of a symbol add up to 4096
-_SYMBOLS = 16         # right by order 2, right by order 1, or 3 to 16 bits long
+_SYMBOLS = 8          # right by order 2, right by order 1, or one of six classes of ranks
 _RATE = 5             # how slowly models follow the symbols seen
-_WEIGH = 8            # ids between two changes of the models' weights
-_SLOTS1, _SLOTS2, _SLOTS_ID = 64, 256, 1024
+_FOLLOW = 2           # ids between two changes of the models' odds
+_WEIGH = 32           # and of the models' weights
+_SLOTS1, _SLOTS2, _GUESSES = 16, 16, 256
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 # Lower edges of all symbols' odds once one symbol is certain, but for one part each.
 _CERTAIN = np.array([[i + (i > s) * ((1 << _TOTAL_BITS) - _SYMBOLS) for i in range(_SYMBOLS)]
                      for s in range(_SYMBOLS)], np.int16)
+# How many bits tell the ranks of a class apart, its first rank, and the class of every rank.
+_BITS = np.array([0, 0, 3, 5, 7, 9, 12, 16], np.uint64)
+_FIRST = np.array([0, 0, 0, 8, 40, 168, 680, 4776])
+_CLASS = np.searchsorted(_FIRST[2:], np.arange(1 << 16), side="right") + 1
+_MASK = (np.uint64(1) << _BITS) - np.uint64(1)
+_REST = (np.arange(1 << 16) - _FIRST[_CLASS]).astype(np.uint64)  # a rank's place in its class
 
 
 class _Lanes:
-    """Models of many blocks, in step."""
-
-    def __init__(self, n: int):
-        even = (np.arange(_SYMBOLS) << _TOTAL_BITS - 4).astype(np.int16)
-        self.order0 = np.tile(even, (n, 1))
-        self.order1 = np.tile(even, (n * _SLOTS1, 1))
-        self.order2 = np.tile(even, (n * _SLOTS2, 1))
-        self.next1 = np.zeros(n * _SLOTS_ID, np.int32)
-        self.next2 = np.zeros(n * _SLOTS_ID, np.int32)
+    """Models of many blocks, in step.
+
+    The eight odds of a symbol fill 16 bytes.  They are stored as one complex number,
+    which numpy looks up and puts back many times faster than a row.  All blocks' entries
+    for one context lie together, so that those for common ids stay in the cache."""
+
+    def __init__(self, n: int, odds: np.ndarray):
+        self.odds = np.full(n * (1 + _SLOTS1 + _SLOTS2), odds.astype(np.int16).view(np.complex128))
+        self.next = np.zeros(n * 2 * _GUESSES, np.uint16)
         self.merit = np.full((3, n), 1 << 8, np.int32)
-        self.weights = np.full((3, n, 1), 2, np.int16)
-        self.one = np.zeros(n, np.int64)  # the previous id of each block, hashed
+        self.weights = np.repeat(np.array([4, 2, 2], np.int16), n * _SYMBOLS).reshape(3, n, _SYMBOLS)
+        self.one = np.zeros(n, np.int64)  # the previous rank of each block
         self.two = np.zeros(n, np.int64)  # and the one before it
         self.lane = np.arange(n)
         self.step = 0
 
     def look(self, n: int) -> np.ndarray:
         """Lower edges of the mixed odds for the next symbol of the first ``n`` blocks."""
-        one, lane = self.one[:n], self.lane[:n]
-        both = one + self.two[:n] * 5
-        self.at1 = lane * _SLOTS1 + (one >> 20 & _SLOTS1 - 1)
-        self.at2 = lane * _SLOTS2 + (both >> 20 & _SLOTS2 - 1)
-        self.id1 = lane * _SLOTS_ID + (one >> 16 & _SLOTS_ID - 1)
-        self.id2 = lane * _SLOTS_ID + (both >> 16 & _SLOTS_ID - 1)
-        self.guess1, self.guess2 = self.next1.take(self.id1), self.next2.take(self.id2)
-        self.seen = self.order0[:n], self.order1.take(self.at1, axis=0), self.order2.take(self.at2, axis=0)
-        mixed = self.seen[0] * self.weights[0, :n]
-        mixed += self.seen[1] * self.weights[1, :n]
-        mixed += self.seen[2] * self.weights[2, :n]
+        one, two = self.one[:n], self.two[:n]
+        both = one * 421 + two
+        self.at, self.known = np.zeros((3, n), np.int64), np.empty((2, n), np.int64)
+        np.add(one & _SLOTS1 - 1, 1, out=self.at[1])
+        np.add(both & _SLOTS2 - 1, 1 + _SLOTS1, out=self.at[2])
+        np.bitwise_and(both, _GUESSES - 1, out=self.known[0])
+        np.add(one & _GUESSES - 1, _GUESSES, out=self.known[1])
+        for place in self.at, self.known:
+            place *= len(self.lane)
+            place += self.lane[:n]
+        self.guess = self.next.take(self.known)
+        self.seen = self.odds.take(self.at).view(np.int16).reshape(3, n, _SYMBOLS)
+        parts = self.seen * self.weights[:, :n]
+        mixed = parts[0]
+        mixed += parts[1]
+        mixed += parts[2]
         mixed >>= 3
         return mixed
 
-    def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        n = len(ids)
+    def learn(self, ranks: np.ndarray, symbol: np.ndarray) -> None:
+        n = len(ranks)
         if self.step % _WEIGH == 0:
             for k, edges in enumerate(self.seen):
                 self.merit[k, :n] += (_edges(edges, symbol)[1].astype(np.int32) - self.merit[k, :n] >> 2) + 1
             part = 7 * self.merit[1:] // self.merit.sum(axis=0)
-            self.weights[1:, :, 0] = part
-            self.weights[0, :, 0] = 8 - part.sum(axis=0)
-        self.step += 1
-        certain = _CERTAIN.take(symbol, axis=0)
-        for k, edges in enumerate(self.seen):
-            move = certain - edges
+            weights = np.stack([8 - part.sum(axis=0), *part]).astype(np.int16)
+            self.weights = np.repeat(weights, _SYMBOLS, axis=1).reshape(3, -1, _SYMBOLS)
+        if self.step % _FOLLOW == 0:
+            move = _CERTAIN.take(symbol, axis=0) - self.seen
             move >>= _RATE
-            move += edges
-            if k == 0:
-                self.order0[:n] = move
-            elif k == 1:
-                self.order1[self.at1] = move
-            else:
-                self.order2[self.at2] = move
-        self.next1[self.id1] = ids
-        self.next2[self.id2] = ids
+            move += self.seen
+            self.odds[self.at.reshape(-1)] = move.reshape(-1).view(np.complex128)
+        self.step += 1
+        self.next[self.known] = ranks.astype(np.uint16)
         self.two[:n] = self.one[:n]
-        self.one[:n] = ids * np.int64(0x9E3779B1)
+        self.one[:n] = ranks
 
 
 def _edges(mixed: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower edge and width of a symbol's share of the odds."""
     at = np.arange(0, mixed.size, _SYMBOLS) + symbol
-    flat = np.append(mixed.ravel(), np.int16(0))
-    low, high = flat.take(at), flat.take(at + 1)
-    high[symbol == _SYMBOLS - 1] = 1 << _TOTAL_BITS
-    return low.astype(np.uint64), (high - low).astype(np.uint64)
+    low, high = mixed.take(at), mixed.take(at + 1, mode="wrap")  # rows start with 0, which also ends the row before
+    return low.astype(np.uint64), (high - low & (1 << _TOTAL_BITS) - 1).astype(np.uint64)
 
 
-def _settle(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Which blocks have a 32-bit word ready; narrows spans that straddle two words."""
-    ready = span <= _LOW
-    straddles = ready & ((low ^ (low + (span - np.uint64(1)))) >> _WORD != 0)
-    span[straddles] = np.uint64(1 << 32) - (low[straddles] & _LOW)
-    return ready
+def _settle(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks that have a 32-bit word ready, and these words; makes room for the next.
 
+    A span that straddles two words is cut at the border."""
+    ready = np.flatnonzero(span <= _LOW)
+    words = low[ready]
+    span[ready] = np.minimum(span[ready], np.uint64(1 << 32) - (words & _LOW)) << _WORD
+    low[ready] = words << _WORD
+    return ready, words >> _WORD
 
-def pack_blocks(ids: np.ndarray) -> list[np.ndarray]:
-    """Compress a stream of ids below 65,536 into the words of its blocks."""
-    if len(ids) and not 0 <= ids.min() <= ids.max() < 1 << 16:
-        raise ValueError("token ids must lie between 0 and 65535")
-    n = -(-len(ids) // BLOCK)
-    table = np.zeros(n * BLOCK, np.int32)
-    table[:len(ids)] = ids
+
+def _first_odds(ranks: np.ndarray) -> np.ndarray:
+    """Lower edges of the odds that all blocks start with: how common each class is in the file."""
+    counts = np.bincount(_CLASS[ranks], minlength=_SYMBOLS)
+    counts[:2] = len(ranks) // 16 + 1
+    shares = 1 + counts * ((1 << _TOTAL_BITS) - _SYMBOLS) // counts.sum()
+    return np.cumsum(shares) - shares
+
+
+def pack_blocks(ranks: np.ndarray, odds: np.ndarray) -> list[np.ndarray]:
+    """Compress a stream of ranks below 65,536 into the words of its blocks."""
+    n = -(-len(ranks) // BLOCK)
+    if not n:
+        return []
+    table = np.zeros(n * BLOCK, np.uint16)
+    table[:len(ranks)] = ranks
     steps = np.ascontiguousarray(table.reshape(n, BLOCK).T)
-    bits = np.zeros(1 << 16, np.int64)
-    bits[1:] = np.floor(np.log2(np.arange(1, 1 << 16))).astype(np.int64) + 1
-    last = len(ids) - (n - 1) * BLOCK  # only the last block can be short
-    lanes = _Lanes(n)
+    last = len(ranks) - (n - 1) * BLOCK  # only the last block can be short
+    lanes = _Lanes(n, odds)
     low, span = np.zeros(n, np.uint64), np.full(n, np.iinfo(np.uint64).max)
-    words, owners = [], []
-    for step in range(min(BLOCK, len(ids))):
+    words = np.zeros((n, BLOCK + 2), np.uint32)  # a step completes one word at most
+    first = np.arange(n) * (BLOCK + 2)
+    flat, end = words.reshape(-1), first.copy()
+    for step in range(min(BLOCK, len(ranks))):
         m = n if step < last else n - 1
-        now = steps[step, :m]
+        now = steps[step, :m].astype(np.int64)
         mixed = lanes.look(m)
-        size = np.maximum(bits[now], 3)
-        symbol = np.where(now == lanes.guess2, 0, np.where(now == lanes.guess1, 1, size - 1))
-        free = np.where(symbol < 2, 0, np.where(size == 3, 3, size - 1)).astype(np.uint64)
+        symbol = np.where(now == lanes.guess[0], 0, np.where(now == lanes.guess[1], 1, _CLASS.take(now)))
         start, width = _edges(mixed, symbol)
         lo, sp = low[:m], span[:m]
         sp >>= np.uint64(_TOTAL_BITS)
         lo += sp * start
         sp *= width
-        sp >>= free
-        lo += sp * (now.astype(np.uint64) & ((np.uint64(1) << free) - np.uint64(1)))
-        ready = np.flatnonzero(_settle(lo, sp))
-        words.append((lo[ready] >> _WORD).astype(np.uint32))
-        owners.append(ready)
-        lo[ready] <<= _WORD
-        sp[ready] <<= _WORD
+        sp >>= _BITS.take(symbol)
+        lo += sp * (_REST.take(now) & _MASK.take(symbol))
+        ready, done = _settle(lo, sp)
+        flat[end[ready]] = done
+        end[ready] += 1
         lanes.learn(now, symbol)
-    for part in (low >> _WORD, low & _LOW):  # the exact place that each block ended at
-        words.append(part.astype(np.uint32))
-        owners.append(np.arange(n))
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.split(np.concatenate(words)[order], np.cumsum(np.bincount(owner, minlength=n))[:-1]) if n else []
+    flat[end], flat[end + 1] = low >> _WORD, low & _LOW  # the exact place that each block ended at
+    return [block[:size].copy() for block, size in zip(words, end + 2 - first)]
 
 
-def unpack_blocks(blocks: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
-    """The ids of blocks; ``counts`` says how many each has (all full but the last)."""
+def unpack_blocks(blocks: list[np.ndarray], counts: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The ranks in blocks; ``counts`` says how many each has (all full but the last)."""
     n = len(blocks)
     if not n:
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.int64)
     data = np.concatenate([*blocks, np.zeros(2, np.uint32)]).astype(np.uint64)
     at = np.cumsum([0, *map(len, blocks)])[:-1]
     code = data[at] << _WORD | data[at + 1]
     at += 2
     low, span = np.zeros(n, np.uint64), np.full(n, np.iinfo(np.uint64).max)
-    steps, lanes = np.zeros((int(counts[0]), n), np.int32), _Lanes(n)
+    steps, lanes = np.zeros((int(counts[0]), n), np.uint16), _Lanes(n, odds)
     for step in range(len(steps)):
         m = n if step < counts[-1] else n - 1
         mixed = lanes.look(m)
         lo, sp, co = low[:m], span[:m], code[:m]
         sp >>= np.uint64(_TOTAL_BITS)
         place = np.minimum((co - lo) // sp, np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int16)
-        symbol = (mixed <= place[:, None]).sum(axis=1) - 1
-        size = symbol + 1
-        free = np.where(symbol < 2, 0, np.where(size == 3, 3, size - 1)).astype(np.uint64)
+        # The edges up to the place are counted by adding the eight bytes of each row of comparisons.
+        below = (mixed <= np.repeat(place, _SYMBOLS).reshape(m, _SYMBOLS)).view(np.uint64)[:, 0]
+        symbol = (below * np.uint64(0x0101010101010101) >> np.uint64(56)).astype(np.int64) - 1
         start, width = _edges(mixed, symbol)
         lo += sp * start
         sp *= width
-        sp >>= free
-        rest = np.minimum((co - lo) // sp, (np.uint64(1) << free) - np.uint64(1))
+        bits = _BITS.take(symbol)
+        sp >>= bits
+        rest = np.minimum((co - lo) // sp, _MASK.take(symbol))
         lo += sp * rest
-        high = np.where(size == 3, 0, np.int64(1) << np.maximum(size - 1, 0))
-        now = np.where(symbol == 0, lanes.guess2, np.where(symbol == 1, lanes.guess1, high + rest.astype(np.int64)))
-        ready = np.flatnonzero(_settle(lo, sp))
-        lo[ready] <<= _WORD
-        sp[ready] <<= _WORD
+        now = np.where(symbol == 0, lanes.guess[0],
+                       np.where(symbol == 1, lanes.guess[1], _FIRST.take(symbol) + rest.astype(np.int64)))
+        ready, _ = _settle(lo, sp)
         co[ready] = co[ready] << _WORD | data[np.minimum(at[ready], len(data) - 1)]
         at[ready] += 1
         steps[step, :m] = now
@@ -207,50 +221,110 @@ def unpack_blocks(blocks: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
 
 
 def pack_file(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
-    blocks = pack_blocks(ids)
+    if len(ids) and not 0 <= ids.min() <= ids.max() < 1 << 16:
+        raise ValueError("token ids must lie between 0 and 65535")
+    common = np.bincount(ids, minlength=1 << 16)
+    ranked = np.argsort(-common, kind="stable")[:np.count_nonzero(common)]
+    rank_of = np.zeros(1 << 16, np.uint16)
+    rank_of[ranked] = np.arange(len(ranked))
+    ranks = rank_of[ids]
+    odds = _first_odds(ranks)
+    blocks = pack_blocks(ranks, odds)
     counts = np.full(len(blocks), BLOCK)
     if len(blocks):
         counts[-1] = len(ids) - BLOCK * (len(blocks) - 1)
-    table = np.array([[c, len(b), zlib.crc32(b.tobytes())] for c, b in zip(counts, blocks)], "<u4").reshape(-1, 3)
-    return b"".join([MAGIC, np.array([len(doc_ids), len(blocks)], "<u4").tobytes(), doc_ids.astype("<i8").tobytes(),
-                     lengths.astype("<u4").tobytes(), table.tobytes(), *(b.astype("<u4").tobytes() for b in blocks)])
+    table = np.array([[c, len(b), zlib.crc32(b)] for c, b in zip(counts, blocks)], "<u4").reshape(-1, 3)
+    return b"".join([MAGIC, np.array([len(doc_ids), len(blocks), len(ranked)], "<u4").tobytes(),
+                     doc_ids.astype("<i8").tobytes(), lengths.astype("<u4").tobytes(), table.tobytes(),
+                     odds.astype("<u2").tobytes(), ranked.astype("<u2").tobytes(),
+                     *(b.astype("<u4").tobytes() for b in blocks)])
 
 
 def unpack_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids, lengths and the ids of all; raises ValueError on damaged data."""
     if data[:4] != MAGIC:
         raise ValueError("not a file of token ids")
-    docs, n = np.frombuffer(data, "<u4", 2, 4)
-    doc_ids = np.frombuffer(data, "<i8", docs, 12)
-    lengths = np.frombuffer(data, "<u4", docs, 12 + 8 * docs)
-    table = np.frombuffer(data, "<u4", 3 * n, 12 + 12 * docs).reshape(-1, 3)
-    words = np.frombuffer(data, "<u4", -1, 12 + 12 * docs + 12 * n)
+    at = 4
+
+    def part(kind: str, size: int) -> np.ndarray:
+        nonlocal at
+        found = np.frombuffer(data, kind, size, at)
+        at += found.nbytes
+        return found
+
+    docs, n, known = map(int, part("<u4", 3))
+    doc_ids, lengths, table = part("<i8", docs), part("<u4", docs), part("<u4", 3 * n).reshape(-1, 3)
+    odds, ranked = part("<u2", _SYMBOLS), part("<u2", known)
+    words = np.frombuffer(data[at:], "<u4")
     blocks = np.split(words, np.cumsum(table[:, 1])[:-1]) if n else []
     for i, (block, (_, size, checksum)) in enumerate(zip(blocks, table)):
-        if len(block) != size or zlib.crc32(block.tobytes()) != checksum:
+        if len(block) != size or zlib.crc32(block) != checksum:
             raise ValueError(f"block {i} is damaged")
-    return doc_ids, lengths, unpack_blocks(blocks, table[:, 0].astype(np.int64))
+    return doc_ids, lengths, ranked[unpack_blocks(blocks, table[:, 0].astype(np.int64), odds)].astype(np.int32)
 
 
 class LibraryEncoder(Encoder):
-    """Distinct pieces of text encoded by the ``tokenizers`` library."""
+    """Distinct words encoded by the ``tokenizers`` library.
+
+    Arrow cuts texts at white space and between a letter and a punctuation mark, where
+    the library always ends a word, and numbers their distinct words."""
+
+    LIMIT = 500_000
 
     def __init__(self, text: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         super().__init__(Vocabulary(text))
         self.tokenizer = Tokenizer.from_str(text)
+        # Lower-case words of composed letters are already as the library's first steps leave them.
+        steps = [{"type": "WhitespaceSplit"},
+                 {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        spec = json.loads(text)
+        self.plain = Tokenizer.from_str(json.dumps(
+            spec | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}))
+        suffix = spec["model"]["end_of_word_suffix"]
+        self.closes = np.array([(token or "").endswith(suffix) for token in self.vocabulary.tokens])
+        # Where lower case or a cut could change the result: special tokens, and letters with a separate accent.
+        self.delicate = "|".join([r"[A-Z]\pM", *("(?i:" + re.escape(token) + ")" for token in self.vocabulary.special)])
 
     def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, ids = [], []
-        for at in range(0, len(pieces), _PIECES):
-            part = pieces[at:at + _PIECES]
-            found = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(p) + 1 for p in part)])
-            owner = np.searchsorted(starts, np.array([start for start, _ in found.offsets], np.int64), side="right") - 1
-            lengths.append(np.bincount(owner, minlength=len(part)))
-            ids.append(np.array(found.ids, np.int32))
-        return np.concatenate(lengths), np.concatenate(ids)
+        simple = np.array([_PLAIN.fullmatch(piece) is not None for piece in pieces], bool)
+        lengths, found = np.zeros(len(pieces), np.int64), [np.zeros(0, np.int32)] * 2
+        words = [piece for piece, is_simple in zip(pieces, simple) if is_simple]
+        if words:
+            joined = [" ".join(words[at:at + _PIECES]) for at in range(0, len(words), _PIECES)]
+            found[0] = np.concatenate([np.array(self.plain.encode_batch_fast([part], add_special_tokens=False)[0].ids, np.int32)
+                                       for part in joined])
+            lengths[simple] = np.diff(np.flatnonzero(self.closes[found[0]]), prepend=-1)
+        others = [piece for piece, is_simple in zip(pieces, simple) if not is_simple]
+        if others:
+            codes = [code.ids for at in range(0, len(others), _PIECES) for code in
+                     self.tokenizer.encode_batch_fast(others[at:at + _PIECES], add_special_tokens=False)]
+            lengths[~simple] = [len(ids) for ids in codes]
+            found[1] = np.fromiter(chain.from_iterable(codes), np.int32)
+        ids, owner = np.empty(lengths.sum(), np.int32), np.repeat(simple, lengths)
+        ids[owner], ids[~owner] = found
+        return lengths, ids
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if len(self) > self.LIMIT:
+            self._reset()
+        texts = pc.fill_null(texts, "")
+        if not pc.any(pc.match_substring_regex(texts, self.delicate)).as_py():
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), _CUT, r"\1 \2")
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))
+        self._learn()
+        found = numbers[words.indices.to_numpy()]
+        lengths = self.lengths[found]
+        ends = np.r_[0, np.cumsum(lengths)]
+        places = np.repeat(self.starts[found] - ends[:-1], lengths)
+        places += np.arange(len(places))
+        offsets = lists.offsets.to_numpy()
+        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(self.ids[places]))
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None) -> DataFrame:

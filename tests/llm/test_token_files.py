@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -28,6 +29,23 @@ def test_predictable_ids_shrink_and_damage_is_found():
         T.unpack_file(bytes(broken))
 
 
+def test_common_ids_take_less_room_than_with_zlib():
+    ids = (np.random.default_rng(3).zipf(1.2, 200_000) * 7919 % 40_009).astype(np.int32)
+    data = T.pack_file(np.array([5]), np.array([len(ids)]), ids)
+    assert np.array_equal(T.unpack_file(data)[2], ids)
+    assert len(data) < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
+def test_each_word_goes_to_the_library_once():
+    vocabulary = bpe.vocabulary_text()
+    encoder, library = T.LibraryEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    # Made up for this test: words that differ in case and punctuation only, and letters with separate accents.
+    for texts in (["The end. the END, it's 'the' end's.", None, "", "the\x85end\x1c. É é 12a ß"],
+                  ["J\u030c j\u030c. E\u0301 <|endoftext|>x. <|ENDOFTEXT|> The"]):
+        assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert {"the", "end"} <= set(encoder) and not {"end.", "END,"} & set(encoder)
+
+
 def test_documents_read_back_in_order(spark, tmp_path):
     texts = ["", None, "One two, THREE's 12 é", "x\x1cy <|endoftext|>z", "#", "word " * 30_000, " \n"] * 5
     rows = [(i * 7 % 35, t, 1) for i, t in enumerate(texts)] + [(None, "not written", 1)]
