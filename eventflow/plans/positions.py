restore_topics: move group positions by runs of offsets

Symptom: Restoring read the archived record ids a second time only to count them, then read the restored topics again twice to move the groups' positions.
Evidence: On 5.0 million records, 24.9 million rows were read and 235 MB shuffled; 669 task seconds a GB.
Fix: The pass over record ids now keeps runs of consecutive offsets, a small table that gives both the number of earlier records and the new positions. It grows with the gaps of a topic.
Effect: at 1 GB of input CPU 656 -> 583 s, shuffle 2.39 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 2593 -> 2060 s, shuffle 14.36 -> 11.42 GB, spill 1.49 -> 1.33 GB, read 19.68 -> 14.87 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1342 -> 1343 MB; with hot keys, at 1 GB of input CPU 599 -> 558 s, shuffle 2.39 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from eventflow.operators.ordered import least_beyond
 from eventflow.plans.topics import latest_commits
-from eventflow.session import configure, run_folder, table_path
+from eventflow.session import configure, materialize, run_folder, table_path
 from eventflow.sources.archive import RECORD_ID, all_archives, distinct_records
 
 PARTITION = ["topic", "partition"]
@@ -41,34 +41,60 @@ def processing_delay(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"), "max_delay"))
 
 
-def renumbered(archive: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def record_runs(archive: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Runs of consecutive offsets in an archive, each with its first ``old_offset``, its
+    number of ``records`` and the ``place`` of its first record within its offset bucket.
+
+    Copies change nothing.  There is a row per gap and per bucket, not per record, and
+    only record ids are read."""
+    inside = Window.partitionBy(*PARTITION, "_b").orderBy("offset")
+    placed = _in_buckets(archive.select(*RECORD_ID), bucket_width).withColumn("_place", F.dense_rank().over(inside))
+    # Along consecutive offsets the place grows by one as well.
+    return (placed.groupBy(*PARTITION, "_b", (F.col("offset") - F.col("_place")).alias("_run"))
+            .agg(F.min("offset").alias("old_offset"), F.min("_place").alias("place"),
+                 (F.max("offset") - F.min("offset") + 1).alias("records")).drop("_run"))
+
+
+def _in_buckets(records: DataFrame, bucket_width: int) -> DataFrame:
+    return records.withColumn("_b", F.floor(F.col("offset") / bucket_width))
+
+
+def _before_buckets(runs: DataFrame) -> DataFrame:
+    """The number of records in all earlier buckets of the partition, for each bucket."""
+    earlier = Window.partitionBy(*PARTITION).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = runs.groupBy(*PARTITION, "_b").agg(F.sum("records").alias("_n"))
+    return sizes.select(*PARTITION, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+
+
+def renumbered(archive: DataFrame, runs: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     """Each archived record once, with ``offset`` counted from 0 without gaps in the order
     of its ``old_offset``.
 
     Records are numbered within offset buckets, after the number of records in earlier
-    buckets, which comes from record ids alone.  Payloads are shuffled once, and a
-    partition that holds most of a topic is numbered by many tasks."""
-    tagged = archive.withColumn("_b", F.floor(F.col("offset") / bucket_width))
-    sizes = tagged.groupBy(*PARTITION, "_b").agg(F.count_distinct("offset").alias("_n"))
-    earlier = Window.partitionBy(*PARTITION).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*PARTITION, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    buckets, which comes from the archive's :func:`record_runs`.  Payloads are shuffled
+    once, and a partition that holds most of a topic is numbered by many tasks."""
     inside = Window.partitionBy(*PARTITION, "_b").orderBy("offset")
-    return (tagged.withColumn("_place", F.dense_rank().over(inside))
+    return (_in_buckets(archive, bucket_width).withColumn("_place", F.dense_rank().over(inside))
             .withColumn("_before_it", F.lag("offset").over(inside))
-            .where("_before_it is null or _before_it <> offset").join(before, [*PARTITION, "_b"])
+            .where("_before_it is null or _before_it <> offset").join(_before_buckets(runs), [*PARTITION, "_b"])
             .select(*PARTITION, (F.col("_before") + F.col("_place") - 1).cast("long").alias("offset"),
                     F.col("offset").alias("old_offset"), "key", "value", "timestamp", "timestampType"))
 
 
-def moved_positions(commits: DataFrame, restored: DataFrame) -> DataFrame:
+def moved_positions(commits: DataFrame, runs: DataFrame) -> DataFrame:
     """Each group's latest position per partition in terms of the new offsets.
 
-    The new position follows the last restored record below the old one, so the group
-    goes on with exactly the records that it had not read."""
+    The new position is the number of records below the old one, so the group goes on with
+    exactly the records that it had not read.  It lies in or behind the last run that
+    starts below the old position."""
     latest = latest_commits(commits).withColumn("_old", -F.col("committed_offset"))
-    steps = restored.select(*PARTITION, (-F.col("old_offset")).alias("_old"), (-F.col("offset") - 1).alias("_new"))
-    return least_beyond(latest, steps, PARTITION, "_old", "_new").select(
-        "group_id", *PARTITION, F.coalesce(-F.col("_new"), F.lit(0)).cast("long").alias("committed_offset"))
+    starts = (runs.join(_before_buckets(runs), [*PARTITION, "_b"])
+              .select(*PARTITION, "old_offset", "records", (F.col("_before") + F.col("place") - 1).alias("_start")))
+    steps = starts.select(*PARTITION, (-F.col("old_offset")).alias("_old"), (-F.col("_start")).alias("_last"))
+    followed = least_beyond(latest, steps, PARTITION, "_old", "_last").withColumn("_start", -F.col("_last"))
+    read = F.least(F.col("committed_offset") - F.col("old_offset"), F.col("records"))
+    return followed.join(starts, [*PARTITION, "_start"], "left").select(
+        "group_id", *PARTITION, F.coalesce(F.col("_start") + read, F.lit(0)).cast("long").alias("committed_offset"))
 
 
 def run_restore(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
@@ -78,9 +104,10 @@ def run_restore(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     configure(spark)
     paths = {"topics": f"{out}/topics", "positions": f"{out}/positions"}
     archive = all_archives(spark, folder, ["key", "value", "timestamp", "timestampType"])
-    renumbered(archive).write.mode("overwrite").parquet(paths["topics"])
+    runs = materialize(record_runs(archive))
+    renumbered(archive, runs).write.mode("overwrite").parquet(paths["topics"])
     commits = spark.read.parquet(table_path(folder, "subscriber_offsets"))
-    moved_positions(commits, spark.read.parquet(paths["topics"])).write.mode("overwrite").parquet(paths["positions"])
+    moved_positions(commits, runs).write.mode("overwrite").parquet(paths["positions"])
     return paths
 
 

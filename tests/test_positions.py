@@ -75,6 +75,26 @@ def test_groups_go_on_with_the_same_records_after_a_restore(spark, odd):
     assert source.exceptAll(first.select("topic", "partition", "old_offset", "key", "value")).isEmpty()
 
 
+def test_positions_move_by_runs_of_offsets_and_not_by_records(spark):
+    offsets = {0: [*range(5, 40), *range(50, 90), 200], 1: [-3, -2, 7]}
+    rows = [("t", p, o, b"k", None, 0, 0) for p, places in offsets.items() for o in places]
+    odd_rows = [(None, 0, 6, b"k", None, 0, 0), ("t", None, 6, b"k", None, 0, 0), ("t", 0, None, b"k", None, 0, 0)]
+    archive = spark.createDataFrame(rows + rows[10:60] + rows[:3] + odd_rows,
+                                    "topic string, partition int, offset long, key binary, value binary, timestamp long, timestampType int")
+    runs = positions.record_runs(archive, bucket_width=32)
+    known = runs.where("topic is not null and partition is not null and old_offset is not null")
+    assert sorted((r.partition, r.old_offset, r.records) for r in known.collect()) == [
+        (0, 5, 27), (0, 32, 8), (0, 50, 14), (0, 64, 26), (0, 200, 1), (1, -3, 2), (1, 7, 1)]
+    restored = positions.renumbered(archive, runs, bucket_width=32).select("partition", "old_offset", "offset").collect()
+    assert sorted(map(tuple, restored)) == sorted((p, o, i) for p, places in offsets.items() for i, o in enumerate(places))
+    asked = [(p, o) for p in (0, 1, 2) for o in (-9, -3, -2, -1, 5, 6, 31, 32, 33, 39, 40, 45, 50, 51, 89, 90, 91, 200, 201, 999)]
+    commits = spark.createDataFrame([(f"g{o}", "t", p, o, 1) for p, o in asked] + [("g", None, 0, 7, 1)],
+                                    "group_id string, topic string, partition int, committed_offset long, committed_at long")
+    commits = commits.withColumn("committed_at", F.timestamp_seconds("committed_at"))
+    moved = positions.moved_positions(commits, runs).select("partition", "group_id", "committed_offset").collect()
+    assert sorted(map(tuple, moved)) == sorted((p, f"g{o}", sum(x < o for x in offsets.get(p, []))) for p, o in asked)
+
+
 def test_a_new_indexer_stores_only_what_arrives_after_it_joined(spark, odd):
     joined = "2026-03-09T00:00:00Z"
     source = spark.read.parquet(table_path(odd, "change_records"))
