@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow import fs
-from eventflow.functions.binary import be_double
+from eventflow.functions.binary import be_double, be_int64
 from eventflow.functions.text import utf8_text
 from eventflow.operators.ordered import by_bucket, running_index
 from eventflow.operators.sketches import rank_quantiles
@@ -38,10 +38,10 @@ def decode(df: DataFrame) -> DataFrame:
     value = F.col("value")
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.length(value) != 8, F.lit("bad_length")))
-    return df.select(
+    return df.withColumn("_bits", be_int64(value)).select(
         *df.columns,
         utf8_text(F.col("key")).alias("state"),
-        F.when(reason.isNull(), be_double(value, 1)).alias("amount"),
+        F.when(reason.isNull(), be_double(value, 1, F.col("_bits"))).alias("amount"),
         reason.alias("reject_reason"))
 
 

@@ -31,6 +31,18 @@ def test_decode_state_amounts(spark, odd):
         assert (amount is None and g[1] is None) or (math.isnan(amount) and math.isnan(g[1])) or g[1] == amount
 
 
+def test_amounts_are_decoded_by_compiled_code_that_reads_their_bytes_once(spark):
+    numbers = [1.5, -2.75, 0.0, -0.0, 5e-324, -2.2250738585072009e-308, 2.2250738585072014e-308, 1.7976931348623157e308,
+               float("inf"), float("-inf"), float("nan"), 0.1]
+    values = [struct.pack(">d", n) for n in numbers] + [None, b"", b"\xff" * 7, b"\xff" * 9]
+    decoded = S.decode(spark.createDataFrame([(i, b"NY", v) for i, v in enumerate(values)], "id int, key binary, value binary"))
+    plan = decoded.select("id", "amount")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("conv(") == 2 and "lambda" not in plan  # once for each half, and nothing is interpreted
+    assert decoded.columns == ["id", "key", "value", "state", "amount", "reject_reason"]
+    got = [r.amount for r in decoded.orderBy("id").collect()]
+    assert [struct.pack(">d", x) for x in got[:12]] == values[:12] and got[12:] == [None] * 4
+
+
 def test_relay_positions_and_log_lines(spark, sf001):
     commits = defaultdict(list)
     for c in rows(sf001, "subscriber_offsets"):
